@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from immunolake.operators import fact as fact_ops
 from immunolake.operators import serving
+from immunolake.operators import series as series_ops
 from immunolake.operators.staging import stage_observations as _stage
 from immunolake.session import checkpoint_root
 from immunolake.sources.catalog import replace_table
@@ -74,3 +75,66 @@ def vaccine_for_disease(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def country_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.country_summaries(fact_frame(spark, tables_dir))
+
+
+# --- yearly series and analytics ------------------------------------------------------
+
+def _series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series_ops.country_year_series(fact_frame(spark, tables_dir))
+
+
+def country_year_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _series(spark, tables_dir)
+
+
+def coverage_cases_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series_ops.coverage_cases_correlation(_series(spark, tables_dir))
+
+
+def yoy_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series_ops.yoy_change(_series(spark, tables_dir))
+
+
+def rolling_coverage_3y(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series_ops.rolling_coverage_3y(_series(spark, tables_dir))
+
+
+def regional_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series_ops.regional_rollup(_series(spark, tables_dir),
+                                      load_tables(spark, tables_dir).countries)
+
+
+def coverage_rank_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series_ops.coverage_rank_by_year(_series(spark, tables_dir))
+
+
+def top_case_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series_ops.top_case_countries(_series(spark, tables_dir))
+
+
+def first_year_reaching_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series_ops.first_year_reaching_target(_series(spark, tables_dir))
+
+
+def zero_case_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series_ops.zero_case_streaks(_series(spark, tables_dir))
+
+
+def coverage_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series_ops.coverage_gap_fill(_series(spark, tables_dir))
+
+
+def coverage_trend_slope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series_ops.coverage_trend_slope(_series(spark, tables_dir))
+
+
+def coverage_cases_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series_ops.coverage_cases_regression(_series(spark, tables_dir))
+
+
+def series_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series_ops.series_completeness(_series(spark, tables_dir))
+
+
+def approx_coverage_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series_ops.approx_coverage_quantiles(_series(spark, tables_dir))
