@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from immunolake.operators import fact as fact_ops
+from immunolake.operators import requests as request_ops
 from immunolake.operators import serving
 from immunolake.operators import series as series_ops
 from immunolake.operators.staging import stage_observations as _stage
@@ -138,3 +139,25 @@ def series_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_coverage_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series_ops.approx_coverage_quantiles(_series(spark, tables_dir))
+
+
+# --- dashboard request log ------------------------------------------------------------
+
+def resolve_view_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return request_ops.resolve_view_requests(_fact(t), t.view_requests)
+
+
+def request_timelines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return request_ops.request_timelines(_fact(t), t.view_requests)
+
+
+def request_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return request_ops.request_summaries(_fact(t), t.view_requests)
+
+
+def request_map_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return request_ops.request_map_rows(_fact(t), t.view_requests)
