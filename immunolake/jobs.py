@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from immunolake.operators import fact as fact_ops
+from immunolake.operators import profiling, quality
 from immunolake.operators import requests as request_ops
 from immunolake.operators import serving
 from immunolake.operators import series as series_ops
@@ -161,3 +162,82 @@ def request_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def request_map_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     return request_ops.request_map_rows(_fact(t), t.view_requests)
+
+
+# --- data quality -----------------------------------------------------------------------
+
+def _obs_and_dims(spark: SparkSession, tables_dir: str):
+    t = load_tables(spark, tables_dir)
+    return _stage(t.raw_observations), t.indicators, t.countries, t.pairings
+
+
+def dropped_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.dropped_rows_report(*_obs_and_dims(spark, tables_dir))
+
+
+def cases_without_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.cases_without_coverage(*_obs_and_dims(spark, tables_dir))
+
+
+def coverage_without_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.coverage_without_cases(*_obs_and_dims(spark, tables_dir))
+
+
+def fanout_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.fanout_cells(*_obs_and_dims(spark, tables_dir))
+
+
+def unmatched_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return quality.unmatched_places(t.raw_observations, t.indicators, t.countries)
+
+
+def coverage_out_of_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return quality.coverage_out_of_range(t.raw_observations, t.indicators)
+
+
+def pairing_rule_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return quality.pairing_rule_check(t.pairings, t.indicators)
+
+
+def breakdown_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return quality.breakdown_consistency(t.raw_observations, t.indicators)
+
+
+def subnational_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return quality.subnational_rollup(t.raw_observations, t.indicators)
+
+
+def robust_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.robust_outliers(_stage(load_tables(spark, tables_dir).raw_observations))
+
+
+# --- bronze profiling -------------------------------------------------------------------
+
+def approx_distinct_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.approx_distinct_places(load_tables(spark, tables_dir).raw_observations)
+
+
+def approx_heavy_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.approx_heavy_places(load_tables(spark, tables_dir).raw_observations)
+
+
+def indicator_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return profiling.indicator_load_summary(t.raw_observations, t.indicators)
+
+
+def duplicate_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.duplicate_rows_report(load_tables(spark, tables_dir).raw_observations)
+
+
+def latest_record_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.latest_record_versions(load_tables(spark, tables_dir).raw_observations)
+
+
+def revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.revision_history(load_tables(spark, tables_dir).raw_observations)
