@@ -1,0 +1,83 @@
+"""Column expressions over feed responses: ``{"value": [record, ...]}``.
+
+Everything here runs in the JVM: ``from_json`` reads the envelope and each
+record, and ``try_parse_json`` (VARIANT) is used only to tell malformed text
+from valid JSON that is not an object, and to see whether a numeric field
+arrived as a JSON string. Numbers are kept as text as the body writes them.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from immunolake.functions.numeric import is_decimal_text
+from immunolake.schemas import FEED_FIELDS, NUMERIC_FEED_FIELDS
+
+# Reasons a response is invalid, in the order they are tested.
+BODY_REASONS = ["status", "blank", "malformed", "not_object", "value_null", "value_not_array"]
+
+_TOP_LEVEL = "map<string,string>"
+_RECORD_ARRAY = "struct<value: array<string>>"
+_RECORD_MAP = "map<string,string>"
+_RECORD_TYPES = "struct<" + ", ".join(f"{f}: variant" for f in NUMERIC_FEED_FIELDS) + ">"
+
+
+def top_level(body: Column) -> Column:
+    """The body's top-level object as text values; NULL when the body is not
+    a JSON object (or not JSON)."""
+    return F.from_json(body, _TOP_LEVEL)
+
+
+def record_texts(body: Column) -> Column:
+    """The ``value`` array with each record as its JSON text; NULL when the
+    key is absent, NULL, or not an array."""
+    return F.from_json(body, _RECORD_ARRAY)["value"]
+
+
+def body_reason(http_status: Column, body: Column) -> Column:
+    """First reason the response is invalid, or NULL for a valid response."""
+    top = top_level(body)
+    has_value = F.coalesce(F.map_contains_key(top, F.lit("value")), F.lit(False))
+    blank = body.isNull() | F.coalesce(body.rlike(r"^\s*$"), F.lit(False))
+    return (
+        F.when(F.coalesce(http_status != 200, F.lit(True)), F.lit("status"))
+        .when(blank, F.lit("blank"))
+        .when(top.isNull() & F.try_parse_json(body).isNull(), F.lit("malformed"))
+        .when(top.isNull(), F.lit("not_object"))
+        .when(has_value & top["value"].isNull(), F.lit("value_null"))
+        .when(has_value & record_texts(body).isNull(), F.lit("value_not_array")))
+
+
+def record_count(body: Column) -> Column:
+    """Length of a valid body's ``value`` array, 0 when the key is absent."""
+    return F.coalesce(F.size(record_texts(body)).cast("bigint"), F.lit(0).cast("bigint"))
+
+
+def verdict(reason: Column, n_records: Column) -> Column:
+    return F.when(reason.isNotNull(), "invalid").when(n_records == 0, "empty").otherwise("ok")
+
+
+def record_fields(record_text: Column) -> list[Column]:
+    """The 25 feed fields of a record as text, named after the feed keys."""
+    m = F.from_json(record_text, _RECORD_MAP)
+    return [m[f].alias(f) for f in FEED_FIELDS]
+
+
+def record_extra(record_text: Column) -> Column:
+    """Every key outside the 25 feed fields, with its value as text."""
+    m = F.from_json(record_text, _RECORD_MAP)
+    known = F.array(*[F.lit(f) for f in FEED_FIELDS])
+    extra = F.map_filter(m, lambda k, v: ~F.array_contains(known, k))
+    return F.coalesce(extra, F.create_map().cast("map<string,string>"))
+
+
+def field_is_text(record_text: Column, field: str) -> Column:
+    """True when the record gives ``field`` as a JSON string."""
+    types = F.from_json(record_text, _RECORD_TYPES)
+    return F.coalesce(F.schema_of_variant(types[field]) == "STRING", F.lit(False))
+
+
+def field_is_bad_text(record_text: Column, field: str, text: Column) -> Column:
+    """True when ``field`` is a JSON string that is not a decimal number."""
+    return field_is_text(record_text, field) & ~is_decimal_text(text)

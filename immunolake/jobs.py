@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from immunolake.operators import fact as fact_ops
+from immunolake.operators import feeds
 from immunolake.operators import profiling, quality
 from immunolake.operators import requests as request_ops
 from immunolake.operators import serving
@@ -241,3 +242,53 @@ def latest_record_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.revision_history(load_tables(spark, tables_dir).raw_observations)
+
+
+# --- landed feed responses --------------------------------------------------------------
+
+def validate_feed_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.validate_feed_bodies(load_tables(spark, tables_dir).feed_bodies)
+
+
+def parse_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return feeds.parse_envelopes(t.feed_bodies, t.fetch_runs)
+
+
+def ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return feeds.ingest_counts(t.fetch_runs, t.feed_bodies)
+
+
+def ingest_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return feeds.ingest_run_report(t.fetch_runs, t.feed_bodies)
+
+
+def resume_stopped_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return feeds.resume_stopped_runs(t.fetch_runs, t.feed_bodies)
+
+
+def quarantined_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.quarantined_records(load_tables(spark, tables_dir).feed_bodies)
+
+
+def record_type_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.record_type_drift(load_tables(spark, tables_dir).feed_bodies)
+
+
+def extra_keys_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return feeds.extra_keys_profile(feeds.parse_envelopes(t.feed_bodies, t.fetch_runs),
+                                    t.feed_bodies)
+
+
+def late_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.late_landings(load_tables(spark, tables_dir).feed_bodies)
+
+
+def feed_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return feeds.feed_diff(t.raw_observations, feeds.parse_envelopes(t.feed_bodies, t.fetch_runs),
+                           t.feed_bodies)
