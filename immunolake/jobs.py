@@ -10,6 +10,7 @@ or into the session catalog.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from immunolake.operators import fact as fact_ops
 from immunolake.operators import feeds
@@ -18,9 +19,12 @@ from immunolake.operators import requests as request_ops
 from immunolake.operators import serving
 from immunolake.operators import series as series_ops
 from immunolake.operators.staging import stage_observations as _stage
-from immunolake.session import checkpoint_root
+from immunolake.plans import merge as merge_plan
+from immunolake.plans import refresh as refresh_plan
+from immunolake.session import checkpoint_root, scratch_path
+from immunolake.sources import bronze as bronze_io
 from immunolake.sources.catalog import replace_table
-from immunolake.sources.tables import HealthTables, load_tables
+from immunolake.sources.tables import HealthTables, load_tables, table_path
 
 # Catalog name of the gold fact table.
 FACT_TABLE = "gold.fct_cases_vs_coverage"
@@ -292,3 +296,36 @@ def feed_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     return feeds.feed_diff(t.raw_observations, feeds.parse_envelopes(t.feed_bodies, t.fetch_runs),
                            t.feed_bodies)
+
+
+# --- bronze, refresh and merge ------------------------------------------------------------
+
+def scan_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bronze_io.scan_bronze(spark, table_path(tables_dir, "raw_observations"))
+
+
+def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register bronze over its files, load the dimensions, publish silver and
+    rebuild gold in full; the serving extract is refreshed afterwards."""
+    t = load_tables(spark, tables_dir)
+    serving_cache = serving.ServingCache(spark, refresh_plan.TableNames().gold)
+    return refresh_plan.full_refresh(
+        spark, table_path(tables_dir, "raw_observations"), t.indicators, t.countries,
+        t.pairings, f"{checkpoint_root(spark)}/warehouse", serving=serving_cache)
+
+
+# Catalog name of the per-Id current-record table.
+RECORD_TABLE = "silver.current_records"
+
+
+def merge_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the per-Id table from bronze's latest versions, then upsert the
+    newest feed record of every Id into it in place."""
+    t = load_tables(spark, tables_dir)
+    current = profiling.latest_record_versions(t.raw_observations).withColumn(
+        "record_source", F.lit("bronze"))
+    merge_plan.write_record_table(spark, current, RECORD_TABLE,
+                                  scratch_path(spark, "current_records"))
+    source = merge_plan.latest_feed_records(feeds.parse_envelopes(t.feed_bodies, t.fetch_runs),
+                                            t.feed_bodies)
+    return merge_plan.merge_records(spark, RECORD_TABLE, source)

@@ -79,13 +79,13 @@ def records_to_bronze(records: DataFrame, stamp: Column) -> DataFrame:
         elif f in ("Id", "TimeDim"):
             cols.append(text_to_long(F.col(f)).alias(f))
         elif f in ("NumericValue", "Low", "High"):
-            cols.append(_text_to_value(F.col(f)).alias(f))
+            cols.append(text_to_value(F.col(f)).alias(f))
         else:
             cols.append(F.col(f).alias(f))
     return records.select(*cols)
 
 
-def _text_to_value(text: Column) -> Column:
+def text_to_value(text: Column) -> Column:
     """Numeric text to double; the text NaN, which the feed writes for a
     missing measurement, stays NaN."""
     return F.when(F.trim(text) == "NaN", F.lit(float("nan"))).otherwise(text_to_double(text))
@@ -287,7 +287,7 @@ def feed_diff(bronze: DataFrame, envelopes: DataFrame, bodies: DataFrame) -> Dat
     chosen = latest_valid_bodies(bodies)
     new = envelopes.join(chosen, ["indicator_code", "fetch_id"]).select(
         "indicator_code", integer_id(F.col("Id")).alias("Id"),
-        value_token(_text_to_value(F.col("NumericValue"))).alias("_tok")
+        value_token(text_to_value(F.col("NumericValue"))).alias("_tok")
     ).where(F.col("Id").isNotNull()).groupBy("indicator_code", "Id").agg(
         F.array_sort(F.collect_set("_tok")).alias("_new"))
     old = bronze.join(chosen.select("indicator_code"), "indicator_code").select(
