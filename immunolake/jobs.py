@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immunolake.operators import fact as fact_ops
-from immunolake.operators import feeds
+from immunolake.operators import feeds, models
 from immunolake.operators import profiling, quality
 from immunolake.operators import requests as request_ops
 from immunolake.operators import serving
@@ -329,3 +329,14 @@ def merge_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = merge_plan.latest_feed_records(feeds.parse_envelopes(t.feed_bodies, t.fetch_runs),
                                             t.feed_bodies)
     return merge_plan.merge_records(spark, RECORD_TABLE, source)
+
+
+# --- models -------------------------------------------------------------------------------
+
+def country_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    return models.country_clustering(_series(spark, tables_dir))
+
+
+def cases_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.cases_forecast(_series(spark, tables_dir))
