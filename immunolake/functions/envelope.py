@@ -1,9 +1,10 @@
 """Column expressions over feed responses: ``{"value": [record, ...]}``.
 
-Everything here runs in the JVM: ``from_json`` reads the envelope and each
-record, and ``try_parse_json`` (VARIANT) is used only to tell malformed text
-from valid JSON that is not an object, and to see whether a numeric field
-arrived as a JSON string. Numbers are kept as text as the body writes them.
+Everything here runs in the JVM: ``json_object_keys`` checks the envelope,
+``from_json`` reads the record array and each record, and VARIANT parsing is
+used only to tell malformed text from valid JSON that is not an object, and to
+see whether a numeric field arrived as a JSON string. Numbers are kept as text
+as the body writes them.
 """
 
 from __future__ import annotations
@@ -17,41 +18,49 @@ from immunolake.schemas import FEED_FIELDS, NUMERIC_FEED_FIELDS
 # Reasons a response is invalid, in the order they are tested.
 BODY_REASONS = ["status", "blank", "malformed", "not_object", "value_null", "value_not_array"]
 
-_TOP_LEVEL = "map<string,string>"
 _RECORD_ARRAY = "struct<value: array<string>>"
 _RECORD_MAP = "map<string,string>"
 _RECORD_TYPES = "struct<" + ", ".join(f"{f}: variant" for f in NUMERIC_FEED_FIELDS) + ">"
 
 
-def top_level(body: Column) -> Column:
-    """The body's top-level object as text values; NULL when the body is not
-    a JSON object (or not JSON)."""
-    return F.from_json(body, _TOP_LEVEL)
-
-
 def record_texts(body: Column) -> Column:
     """The ``value`` array with each record as its JSON text; NULL when the
     key is absent, NULL, or not an array."""
     return F.from_json(body, _RECORD_ARRAY)["value"]
 
 
-def body_reason(http_status: Column, body: Column) -> Column:
-    """First reason the response is invalid, or NULL for a valid response."""
-    top = top_level(body)
-    has_value = F.coalesce(F.map_contains_key(top, F.lit("value")), F.lit(False))
+def object_keys(body: Column) -> Column:
+    """Keys of the body's top-level object; NULL when the body is not a JSON
+    object (or not JSON). Reads the body without copying its values."""
+    return F.json_object_keys(body)
+
+
+def body_reason(http_status: Column, body: Column, keys: Column | None = None,
+                records: Column | None = None) -> Column:
+    """First reason the response is invalid, or NULL for a valid response.
+
+    ``keys`` and ``records`` may pass already computed ``object_keys`` and
+    ``record_texts`` of the body so that it is parsed once; the remaining
+    checks parse it again only for bodies that are already known to be bad.
+    """
+    keys = object_keys(body) if keys is None else keys
+    records = record_texts(body) if records is None else records
+    has_value = F.coalesce(F.array_contains(keys, F.lit("value")), F.lit(False))
     blank = body.isNull() | F.coalesce(body.rlike(r"^\s*$"), F.lit(False))
+    value_is_null = F.from_json(body, "struct<value: string>")["value"].isNull()
     return (
         F.when(F.coalesce(http_status != 200, F.lit(True)), F.lit("status"))
         .when(blank, F.lit("blank"))
-        .when(top.isNull() & F.try_parse_json(body).isNull(), F.lit("malformed"))
-        .when(top.isNull(), F.lit("not_object"))
-        .when(has_value & top["value"].isNull(), F.lit("value_null"))
-        .when(has_value & record_texts(body).isNull(), F.lit("value_not_array")))
+        .when(keys.isNull() & F.try_parse_json(body).isNull(), F.lit("malformed"))
+        .when(keys.isNull(), F.lit("not_object"))
+        .when(has_value & records.isNull() & value_is_null, F.lit("value_null"))
+        .when(has_value & records.isNull(), F.lit("value_not_array")))
 
 
-def record_count(body: Column) -> Column:
+def record_count(body: Column, records: Column | None = None) -> Column:
     """Length of a valid body's ``value`` array, 0 when the key is absent."""
-    return F.coalesce(F.size(record_texts(body)).cast("bigint"), F.lit(0).cast("bigint"))
+    records = record_texts(body) if records is None else records
+    return F.coalesce(F.size(records).cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def verdict(reason: Column, n_records: Column) -> Column:

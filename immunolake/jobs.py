@@ -149,24 +149,31 @@ def approx_coverage_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # --- dashboard request log ------------------------------------------------------------
 
+def _materialized_fact(t: HealthTables) -> DataFrame:
+    """The fact computed once and checkpointed to the shared folder: the
+    request jobs read it several times (defaults, validity lists, joins)."""
+    checkpoint_root(t.spark)
+    return _fact(t).checkpoint()
+
+
 def resolve_view_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
-    return request_ops.resolve_view_requests(_fact(t), t.view_requests)
+    return request_ops.resolve_view_requests(_materialized_fact(t), t.view_requests)
 
 
 def request_timelines(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
-    return request_ops.request_timelines(_fact(t), t.view_requests)
+    return request_ops.request_timelines(_materialized_fact(t), t.view_requests)
 
 
 def request_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
-    return request_ops.request_summaries(_fact(t), t.view_requests)
+    return request_ops.request_summaries(_materialized_fact(t), t.view_requests)
 
 
 def request_map_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
-    return request_ops.request_map_rows(_fact(t), t.view_requests)
+    return request_ops.request_map_rows(_materialized_fact(t), t.view_requests)
 
 
 # --- data quality -----------------------------------------------------------------------
@@ -294,8 +301,7 @@ def late_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
-    return feeds.feed_diff(t.raw_observations, feeds.parse_envelopes(t.feed_bodies, t.fetch_runs),
-                           t.feed_bodies)
+    return feeds.feed_diff(t.raw_observations, t.feed_bodies)
 
 
 # --- bronze, refresh and merge ------------------------------------------------------------

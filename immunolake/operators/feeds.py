@@ -23,32 +23,34 @@ from immunolake.schemas import (
 VALID_VERDICTS = ["ok", "empty"]
 
 
+def checked_bodies(bodies: DataFrame) -> DataFrame:
+    """Bodies with ``reason``, ``n_records``, ``verdict`` and the parsed record
+    array ``_records`` beside every column; each body is parsed once."""
+    body = F.col("body")
+    b = bodies.withColumn("_records", envelope.record_texts(body)).withColumn(
+        "_keys", envelope.object_keys(body))
+    b = b.withColumn("reason", envelope.body_reason(F.col("http_status"), body,
+                                                    F.col("_keys"), F.col("_records")))
+    n = F.when(F.col("reason").isNull(), envelope.record_count(body, F.col("_records")))
+    return b.withColumn("n_records", n).withColumn(
+        "verdict", envelope.verdict(F.col("reason"), F.col("n_records"))).drop("_keys")
+
+
 def validate_feed_bodies(bodies: DataFrame) -> DataFrame:
     """Classify every response as ok, empty or invalid, with the first failing
     reason and its record count (NULL when invalid)."""
-    reason = envelope.body_reason(F.col("http_status"), F.col("body"))
-    checked = bodies.select("fetch_id", "run_id", "indicator_code", "body",
-                            reason.alias("reason"))
-    n = F.when(F.col("reason").isNull(), envelope.record_count(F.col("body")))
-    return checked.select(
-        "fetch_id", "run_id", "indicator_code",
-        envelope.verdict(F.col("reason"), n).alias("verdict"), "reason",
-        n.alias("n_records"))
-
-
-def checked_bodies(bodies: DataFrame) -> DataFrame:
-    """Bodies with their verdict and record count beside every column."""
-    reason = envelope.body_reason(F.col("http_status"), F.col("body"))
-    b = bodies.withColumn("reason", reason)
-    n = F.when(F.col("reason").isNull(), envelope.record_count(F.col("body")))
-    return b.withColumn("n_records", n).withColumn("verdict", envelope.verdict(F.col("reason"), n))
+    return checked_bodies(bodies).select(
+        "fetch_id", "run_id", "indicator_code", "verdict", "reason", "n_records")
 
 
 def body_records(bodies: DataFrame) -> DataFrame:
     """One row per record of the given bodies: fetch_id, ordinal, the record's
-    JSON text, and every other body column except the body itself."""
-    keep = [c for c in bodies.columns if c != "body"]
-    return bodies.select(*keep, F.posexplode(envelope.record_texts(F.col("body"))).alias(
+    JSON text, and every other body column except the body itself. Uses the
+    parsed ``_records`` column when the bodies carry it."""
+    records = F.col("_records") if "_records" in bodies.columns else \
+        envelope.record_texts(F.col("body"))
+    keep = [c for c in bodies.columns if c not in ("body", "_records")]
+    return bodies.select(*keep, F.posexplode(records).alias(
         "ordinal", "_record")).withColumn("ordinal", F.col("ordinal").cast("int"))
 
 
@@ -60,7 +62,7 @@ def parse_envelopes(bodies: DataFrame, runs: DataFrame) -> DataFrame:
     ``ingestion_timestamp`` the start of the fetch's run.
     """
     ok = checked_bodies(bodies).where(F.col("verdict") == "ok").select(
-        "fetch_id", "run_id", "indicator_code", "body")
+        "fetch_id", "run_id", "indicator_code", "_records")
     started = runs.select("run_id", F.col("started_at").alias("ingestion_timestamp"))
     recs = body_records(ok).join(started, "run_id", "left")
     rec = F.col("_record")
@@ -105,7 +107,7 @@ def quarantined_records(bodies: DataFrame) -> DataFrame:
     """Records of ok responses whose Id, TimeDim or NumericValue is a JSON
     string that is not a decimal number: one row per record and field."""
     ok = checked_bodies(bodies).where(F.col("verdict") == "ok").select(
-        "fetch_id", "indicator_code", "body")
+        "fetch_id", "indicator_code", "_records")
     rec = F.col("_record")
     recs = body_records(ok).select("fetch_id", "ordinal", "indicator_code", "_record",
                                    *envelope.record_fields(rec))
@@ -123,7 +125,7 @@ def quarantined_records(bodies: DataFrame) -> DataFrame:
 def record_type_drift(bodies: DataFrame) -> DataFrame:
     """Per ok response and numeric field: records giving it as a JSON string,
     and how many of those strings are not numbers."""
-    ok = checked_bodies(bodies).where(F.col("verdict") == "ok").select("fetch_id", "body")
+    ok = checked_bodies(bodies).where(F.col("verdict") == "ok").select("fetch_id", "_records")
     rec = F.col("_record")
     recs = body_records(ok).select("fetch_id", "_record", *envelope.record_fields(rec))
     per_field = [
@@ -281,13 +283,22 @@ def value_token(value: Column) -> Column:
             .otherwise(F.format_string("%.17g", value)))
 
 
-def feed_diff(bronze: DataFrame, envelopes: DataFrame, bodies: DataFrame) -> DataFrame:
+def feed_diff(bronze: DataFrame, bodies: DataFrame) -> DataFrame:
     """What each indicator's newest valid response would change in bronze:
-    added, removed, changed and unchanged record Ids."""
-    chosen = latest_valid_bodies(bodies)
-    new = envelopes.join(chosen, ["indicator_code", "fetch_id"]).select(
-        "indicator_code", integer_id(F.col("Id")).alias("Id"),
-        value_token(text_to_value(F.col("NumericValue"))).alias("_tok")
+    added, removed, changed and unchanged record Ids.
+
+    Bodies are parsed once: the newest valid response per indicator is picked
+    together with its parsed record array, and only its records are read.
+    """
+    checked = checked_bodies(bodies).where(F.col("verdict").isin(*VALID_VERDICTS))
+    chosen = checked.groupBy("indicator_code").agg(
+        F.max_by(F.struct("fetch_id", "_records"), F.struct("fetched_at", "fetch_id")).alias("_c")
+    ).select("indicator_code", F.col("_c.fetch_id").alias("fetch_id"),
+             F.col("_c._records").alias("_records"))
+    fields = F.from_json(F.col("_record"), "struct<Id: string, NumericValue: string>")
+    new = chosen.select("indicator_code", F.explode("_records").alias("_record")).select(
+        "indicator_code", integer_id(fields["Id"]).alias("Id"),
+        value_token(text_to_value(fields["NumericValue"])).alias("_tok")
     ).where(F.col("Id").isNotNull()).groupBy("indicator_code", "Id").agg(
         F.array_sort(F.collect_set("_tok")).alias("_new"))
     old = bronze.join(chosen.select("indicator_code"), "indicator_code").select(
@@ -299,7 +310,7 @@ def feed_diff(bronze: DataFrame, envelopes: DataFrame, bodies: DataFrame) -> Dat
     counts = both.groupBy("indicator_code").agg(*[
         F.count(F.when(status == s, 1)).alias(f"n_{s}")
         for s in ["added", "removed", "changed", "unchanged"]])
-    return chosen.join(counts, "indicator_code", "left").select(
+    return chosen.select("indicator_code", "fetch_id").join(counts, "indicator_code", "left").select(
         "indicator_code", "fetch_id",
         *[F.coalesce(F.col(f"n_{s}"), F.lit(0).cast("bigint")).alias(f"n_{s}")
           for s in ["added", "removed", "changed", "unchanged"]])

@@ -6,6 +6,7 @@ import json
 import re
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from immunolake import jobs
@@ -142,3 +143,51 @@ def test_run_reports(spark, tables_dir):
             if run.status in ("stopped", "failed"):
                 assert ((run.run_id, pos) in resume) == (not good)
     assert len(counts) == sum(len(x) for x in runs.indicators)
+
+
+def _token(v):
+    if v is None:
+        return "null"
+    if isinstance(v, str):
+        t = v.strip()
+        if t == "NaN":
+            return "nan"
+        return float(t) if DECIMAL.match(t) else "null"
+    if isinstance(v, float) and v != v:
+        return "nan"
+    return float(v)
+
+
+@pytest.mark.parametrize("which", ["tables_dir", "odd_tables_dir"])
+def test_feed_diff_matches_python(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    raw = pq.read_table(f"{tables_dir}/raw_observations.parquet",
+                        columns=["Id", "NumericValue", "indicator_code"]).to_pylist()
+    best = {}
+    for b in _bodies(tables_dir).itertuples():
+        reason, n, records = _classify(b.http_status, b.body)
+        if reason:
+            continue
+        key = (b.fetched_at, b.fetch_id)
+        if b.indicator_code not in best or key > best[b.indicator_code][0]:
+            best[b.indicator_code] = (key, b.fetch_id, json.loads(b.body).get("value", []))
+    expected = {}
+    for code, (_, fetch_id, records) in best.items():
+        new = {}
+        for rec in records:
+            rid = rec.get("Id")
+            text = str(rid).strip() if rid is not None else ""
+            if not re.match(r"^[+-]?[0-9]+$", text):
+                continue
+            new.setdefault(int(text), set()).add(_token(rec.get("NumericValue")))
+        old = {}
+        for r in raw:
+            if r["indicator_code"] == code:
+                old.setdefault(int(r["Id"]), set()).add(_token(r["NumericValue"]))
+        shared = set(new) & set(old)
+        changed = sum(1 for i in shared if new[i] != old[i])
+        expected[code] = (fetch_id, len(set(new) - set(old)), len(set(old) - set(new)), changed,
+                          len(shared) - changed)
+    got = {r.indicator_code: (r.fetch_id, r.n_added, r.n_removed, r.n_changed, r.n_unchanged)
+           for r in jobs.feed_diff(spark, tables_dir).collect()}
+    assert got == expected
