@@ -48,7 +48,7 @@ def stage_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coverage_vs_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the fact and replace the gold table with it in full."""
-    location = f"{checkpoint_root(spark)}/warehouse/gold/fct_cases_vs_coverage"
+    location = scratch_path(spark, "gold/fct_cases_vs_coverage")
     return replace_table(spark, fact_frame(spark, tables_dir), FACT_TABLE, location)
 
 
@@ -317,7 +317,7 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     serving_cache = serving.ServingCache(spark, refresh_plan.TableNames().gold)
     return refresh_plan.full_refresh(
         spark, table_path(tables_dir, "raw_observations"), t.indicators, t.countries,
-        t.pairings, f"{checkpoint_root(spark)}/warehouse", serving=serving_cache)
+        t.pairings, scratch_path(spark, "warehouse"), serving=serving_cache)
 
 
 # Catalog name of the per-Id current-record table.

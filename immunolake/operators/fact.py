@@ -92,7 +92,8 @@ def pairing_rules(pairings: DataFrame, indicators: DataFrame) -> DataFrame:
 
 def case_cells(observations: DataFrame, indicators: DataFrame, countries: DataFrame,
                pairings: DataFrame) -> DataFrame:
-    """Case values summed per country, year, vaccine and disease group.
+    """Case values summed per country, year and disease, labelled with each
+    paired vaccine and the disease group.
 
     Only rows with a year can pair, so NULL years are dropped first.
     Columns: country_code, country_name, year, vax_code, disease_name, cases_sum.
@@ -101,9 +102,10 @@ def case_cells(observations: DataFrame, indicators: DataFrame, countries: DataFr
     per_disease = cases.groupBy("country_code", "country_name", "year", "disease_code").agg(
         F.sum("reported_cases").alias("cases_sum"))
     rules = pairing_rules(pairings, indicators)
-    return per_disease.join(rules, "disease_code").groupBy(
-        "country_code", "country_name", "year", "vax_code", "disease_name"
-    ).agg(F.sum("cases_sum").alias("cases_sum"))
+    # Diseases sharing a group stay separate rows here; the fact's final
+    # aggregate sums them, so no second shuffle is spent on it.
+    return per_disease.join(rules, "disease_code").select(
+        "country_code", "country_name", "year", "vax_code", "disease_name", "cases_sum")
 
 
 def coverage_cells(observations: DataFrame, indicators: DataFrame) -> DataFrame:

@@ -100,27 +100,31 @@ def latest_record_versions(bronze: DataFrame) -> DataFrame:
 
 def revision_history(bronze: DataFrame) -> DataFrame:
     """Ids with several distinct rows, with earliest and latest value by
-    update instant."""
+    update instant.
+
+    One pass per Id over its distinct rows: ``min_by``/``max_by`` on keys
+    ordered by (readable instant, instant, is-a-number, value) pick the value
+    at the first and last instant, NULL and NaN ranking below numbers.
+    """
     distinct_rows = bronze.dropDuplicates(BRONZE_COLUMNS).select(
         "Id", "indicator_code", "NumericValue", record_instant(F.col("Date")).alias("_at"))
     v = F.col("NumericValue")
+    at = F.col("_at")
     number = ~(v.isNull() | F.isnan(v))
-    # Rank for picking values: non-numbers first, then numbers ascending.
-    low_first = F.struct(number.alias("a"), F.when(number, v).alias("b"))
+    value_key = F.when(number, v)
+    first_key = F.struct(at.isNull().alias("a"), at.alias("b"), number.alias("c"),
+                         value_key.alias("d"))
+    last_key = F.struct(at.isNotNull().alias("a"), at.alias("b"), number.alias("c"),
+                        value_key.alias("d"))
     g = distinct_rows.groupBy("Id").agg(
         F.count(F.lit(1)).alias("n_versions"),
         F.min("_at").alias("first_date"), F.max("_at").alias("last_date"),
-        F.min("indicator_code").alias("indicator_code"))
-    g = g.where(F.col("n_versions") > 1)
-    at_first = distinct_rows.join(g.select("Id", "first_date"), "Id").where(
-        F.col("_at") == F.col("first_date")).groupBy("Id").agg(
-        F.min_by(v, low_first).alias("first_value"))
-    at_last = distinct_rows.join(g.select("Id", "last_date"), "Id").where(
-        F.col("_at") == F.col("last_date")).groupBy("Id").agg(
-        F.max_by(v, low_first).alias("last_value"))
-    return g.join(at_first, "Id", "left").join(at_last, "Id", "left").select(
-        "Id", "indicator_code", "n_versions", "first_date", "last_date", "first_value",
-        "last_value")
+        F.min("indicator_code").alias("indicator_code"),
+        F.min_by(v, first_key).alias("_first"), F.max_by(v, last_key).alias("_last"))
+    return g.where(F.col("n_versions") > 1).select(
+        "Id", "indicator_code", "n_versions", "first_date", "last_date",
+        F.when(F.col("first_date").isNotNull(), F.col("_first")).alias("first_value"),
+        F.when(F.col("last_date").isNotNull(), F.col("_last")).alias("last_value"))
 
 
 # Reference SQL ----------------------------------------------------------------------------
