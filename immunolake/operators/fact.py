@@ -28,6 +28,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from immunolake.plans.sizing import broadcast_if_small
 from immunolake.schemas import FACT_COLUMNS
 
 
@@ -46,11 +47,10 @@ def vaccine_indicators(indicators: DataFrame) -> DataFrame:
 
 
 def country_names(countries: DataFrame) -> DataFrame:
-    """alpha-3 code and name; the dimension is a fixed list of about 250 rows,
-    so it is always broadcast."""
-    return F.broadcast(
-        countries.select(F.col("alpha_3").alias("_alpha_3"), F.col("name").alias("country_name"))
-    )
+    """alpha-3 code and name. The country list is a fixed dimension of about
+    250 rows; it is broadcast after its estimated size is checked."""
+    return broadcast_if_small(
+        countries.select(F.col("alpha_3").alias("_alpha_3"), F.col("name").alias("country_name")))
 
 
 def case_rows(observations: DataFrame, indicators: DataFrame, countries: DataFrame) -> DataFrame:

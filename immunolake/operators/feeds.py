@@ -205,8 +205,7 @@ def ingest_run_report(runs: DataFrame, bodies: DataFrame) -> DataFrame:
         F.count(F.when(F.col("verdict") == "empty", 1)).alias("n_empty"),
         F.count(F.when(F.col("verdict") == "invalid", 1)).alias("n_invalid"),
         F.sum(F.when(F.col("verdict") == "ok", F.col("n_records"))).alias("_records"))
-    duration = (F.unix_micros(F.col("finished_at").cast("timestamp"))
-                - F.unix_micros(F.col("started_at").cast("timestamp"))) / 1e6
+    duration = F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("finished_at")) / 1e6
     r = runs.join(per_run, "run_id", "left").join(applicable_runs(runs, checked), "run_id")
     zero = F.lit(0).cast("bigint")
     return r.select(
@@ -243,7 +242,12 @@ def late_landings(bodies: DataFrame, bucket_seconds: int = LANDING_BUCKET_SECOND
     join on that interval instead of comparing every pair of responses.
     """
     meta = bodies.select("fetch_id", "indicator_code", "fetched_at", "landed_at")
-    secs = lambda c: F.floor(F.unix_micros(F.col(c).cast("timestamp")) / (bucket_seconds * 1e6))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+    def secs(c: str) -> Column:
+        micros = F.timestamp_diff("MICROSECOND", epoch, F.col(c))
+        return F.floor(micros / (bucket_seconds * 1e6))
+
     late = meta.select(
         F.col("fetch_id").alias("r_id"), F.col("fetched_at").alias("r_fetched"),
         F.explode(F.sequence(secs("fetched_at"), F.greatest(secs("fetched_at"), secs("landed_at"))))
@@ -253,8 +257,7 @@ def late_landings(bodies: DataFrame, bucket_seconds: int = LANDING_BUCKET_SECOND
     pairs = late.join(early, "bucket").where(
         (F.col("s_id") < F.col("r_id")) & (F.col("s_fetched") > F.col("r_fetched")))
     counts = pairs.groupBy("r_id").agg(F.countDistinct("s_id").alias("n_overtaken"))
-    delay = (F.unix_micros(F.col("landed_at").cast("timestamp"))
-             - F.unix_micros(F.col("fetched_at").cast("timestamp"))) / 1e6
+    delay = F.timestamp_diff("MICROSECOND", F.col("fetched_at"), F.col("landed_at")) / 1e6
     return meta.join(counts, meta.fetch_id == counts.r_id).select(
         "fetch_id", "indicator_code", "fetched_at", "landed_at", "n_overtaken",
         delay.alias("delay_seconds"))

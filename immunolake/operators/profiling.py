@@ -77,9 +77,13 @@ def duplicate_rows_report(bronze: DataFrame) -> DataFrame:
 
 
 def record_instant(date_text: F.Column) -> F.Column:
-    """ISO update time with a UTC offset as a UTC ``timestamp_ntz``; NULL when
+    """ISO update time with a UTC offset as a UTC ``timestamp_ntz``, whatever
+    the session time zone; text without an offset is read as UTC. NULL when
     the text cannot be read."""
-    return F.try_to_timestamp(date_text).cast("timestamp_ntz")
+    has_offset = date_text.rlike(r"(Z|[+-][0-9]{2}:?[0-9]{2})$")
+    text = F.when(has_offset, date_text).otherwise(F.concat(date_text, F.lit("Z")))
+    instant = F.try_to_timestamp(text)
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), instant.cast("timestamp_ntz"))
 
 
 def latest_record_versions(bronze: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from immunolake.functions.numeric import nan_to_null
 from immunolake.operators.fact import with_fact
+from immunolake.plans.sizing import broadcast_if_small
 
 SERIES_KEY = ["country_code", "disease_name", "vax_name"]
 # Coverage, in percent, that counts as reaching the target.
@@ -78,7 +79,7 @@ def rolling_coverage_3y(series: DataFrame) -> DataFrame:
 def regional_rollup(series: DataFrame, countries: DataFrame) -> DataFrame:
     """Cases and mean coverage per year and group at world, region and
     sub-region level, in one grouping-sets aggregate."""
-    regions = F.broadcast(countries.select(
+    regions = broadcast_if_small(countries.select(
         F.col("alpha_3").alias("_alpha_3"), "region", "sub_region"))
     s = series.join(regions, series.country_code == regions._alpha_3, "left")
     keys = ["year", "disease_name", "vax_name"]

@@ -191,3 +191,45 @@ def test_feed_diff_matches_python(spark, request, which):
     got = {r.indicator_code: (r.fetch_id, r.n_added, r.n_removed, r.n_changed, r.n_unchanged)
            for r in jobs.feed_diff(spark, tables_dir).collect()}
     assert got == expected
+
+
+def test_late_landings_brute_force(spark):
+    import datetime as dt
+    import random
+    rnd = random.Random(7)
+    t0 = dt.datetime(2026, 10, 1)
+    rows = []
+    landed = t0
+    for fid in range(1, 80):
+        # Made-up landing log: landing order is fetch_id; a few land days late.
+        landed = landed + dt.timedelta(minutes=rnd.randint(1, 90))
+        late = rnd.random() < 0.1
+        fetched = landed - dt.timedelta(days=rnd.randint(1, 3) if late else 0,
+                                        seconds=rnd.randint(1, 50))
+        rows.append((fid, 1, "A", fetched, landed, 200, "{}"))
+    df = spark.createDataFrame(rows, "fetch_id bigint, run_id bigint, indicator_code string, "
+                                     "fetched_at timestamp_ntz, landed_at timestamp_ntz, "
+                                     "http_status int, body string")
+    expected = {}
+    for fid, _, _, fetched, landed_at, _, _ in rows:
+        n = sum(1 for f2, _, _, fe2, _, _, _ in rows if f2 < fid and fe2 > fetched)
+        if n:
+            expected[fid] = (n, (landed_at - fetched).total_seconds())
+    got = {r.fetch_id: (r.n_overtaken, r.delay_seconds) for r in feeds.late_landings(df).collect()}
+    assert got == expected and expected
+
+
+def test_times_do_not_depend_on_session_zone(spark):
+    from immunolake.operators.profiling import record_instant
+    from pyspark.sql import functions as F
+    import datetime as dt
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        df = spark.createDataFrame([("2025-09-18T11:52:00.5+02:00",), ("2026-04-05T01:19:25",)],
+                                   "d string")
+        got = [r[0] for r in df.select(record_instant(F.col("d"))).collect()]
+        assert got == [dt.datetime(2025, 9, 18, 9, 52, 0, 500000),
+                       dt.datetime(2026, 4, 5, 1, 19, 25)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
