@@ -88,9 +88,9 @@ def records_to_bronze(records: DataFrame, stamp: Column) -> DataFrame:
 
 
 def text_to_value(text: Column) -> Column:
-    """Numeric text to double; the text NaN, which the feed writes for a
-    missing measurement, stays NaN."""
-    return F.when(F.trim(text) == "NaN", F.lit(float("nan"))).otherwise(text_to_double(text))
+    """A measurement's text to double: decimal numbers (numbers in the body
+    or numeric strings) convert, anything else is NULL."""
+    return text_to_double(text)
 
 
 def bad_record_fields(records: DataFrame) -> DataFrame:

@@ -20,40 +20,41 @@ def scan_bronze(spark: SparkSession, path: str, schema: StructType = BRONZE_SCHE
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def _list_parquet_files(spark: SparkSession, root: str) -> list[str]:
-    """Parquet data files below ``root`` (Hadoop file listing on the driver,
-    the same listing every Parquet scan does)."""
+def _list_children(spark: SparkSession, root: str) -> list[str]:
+    """Folders and Parquet files directly under ``root`` (one Hadoop listing
+    call on the driver, as any Parquet scan makes)."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(conf)
-    files = []
-    it = fs.listFiles(path, True)
-    while it.hasNext():
-        name = it.next().getPath().toString()
-        base = name.rsplit("/", 1)[-1]
-        if base.endswith(".parquet") and not base.startswith(("_", ".")):
-            files.append(name)
-    return sorted(files)
+    children = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
+        if status.isDirectory() or name.endswith(".parquet"):
+            children.append(status.getPath().toString())
+    return sorted(children)
 
 
 def read_drifted_bronze(spark: SparkSession, root: str,
                         schema: StructType = BRONZE_SCHEMA) -> DataFrame:
-    """Bronze written one file per indicator, each with its own inferred types.
-
-    A column that is all NULL in one file may be stored as an integer, and a
-    measure may be an integer in one file and a double in another; neither
-    ``mergeSchema`` nor one declared read schema accepts that. Files are
-    grouped by their stored schema, each group is read as one relation and
-    cast to the declared schema, and the groups are unioned by name.
+    """Bronze written one folder (or file) per indicator, each with its own
+    inferred types.
+
+    A column that is all NULL for one indicator may be stored as an integer,
+    and a measure may be an integer for one indicator and a double for
+    another; neither ``mergeSchema`` nor one declared read schema accepts
+    that. Each indicator's stored schema is read once (one footer), folders
+    with the same stored schema are read as one relation and cast to the
+    declared schema, and the groups are unioned by name.
     """
-    files = _list_parquet_files(spark, root)
     groups: dict[str, list[str]] = {}
     schemas: dict[str, StructType] = {}
-    for f in files:
-        stored = spark.read.parquet(f).schema
+    for child in _list_children(spark, root):
+        stored = spark.read.parquet(child).schema
         key = stored.json()
-        groups.setdefault(key, []).append(f)
+        groups.setdefault(key, []).append(child)
         schemas[key] = stored
     parts = []
     for key, paths in groups.items():

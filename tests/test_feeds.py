@@ -150,8 +150,6 @@ def _token(v):
         return "null"
     if isinstance(v, str):
         t = v.strip()
-        if t == "NaN":
-            return "nan"
         return float(t) if DECIMAL.match(t) else "null"
     if isinstance(v, float) and v != v:
         return "nan"
