@@ -231,3 +231,36 @@ def test_times_do_not_depend_on_session_zone(spark):
                        dt.datetime(2026, 4, 5, 1, 19, 25)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_merge_feed_records_against_python(spark, tables_dir):
+    raw = pq.read_table(f"{tables_dir}/raw_observations.parquet",
+                        columns=["Id"]).to_pylist()
+    runs = pd.read_parquet(f"{tables_dir}/fetch_runs.parquet")
+    latest = {}
+    for b in _bodies(tables_dir).itertuples():
+        reason, n, records = _classify(b.http_status, b.body)
+        if reason or not n:
+            continue
+        for i, rec in enumerate(json.loads(b.body)["value"]):
+            rid = rec.get("Id")
+            text = str(rid).strip() if rid is not None else ""
+            if not re.match(r"^[+-]?[0-9]+$", text):
+                continue
+            key = (b.fetched_at, b.fetch_id, i)
+            if int(text) not in latest or key > latest[int(text)][0]:
+                latest[int(text)] = (key, b.indicator_code, b.fetched_at, rec)
+    got = {r.Id: r for r in jobs.merge_feed_records(spark, tables_dir).collect()}
+    assert set(got) == {r["Id"] for r in raw} | set(latest)
+    for rid, row in got.items():
+        if rid in latest:
+            _, code, fetched_at, rec = latest[rid]
+            assert row.record_source == "feed"
+            assert row.indicator_code == code and row.ingestion_timestamp == fetched_at
+            v = rec.get("NumericValue")
+            want = float(v.strip()) if isinstance(v, str) and DECIMAL.match(v.strip()) else (
+                None if v is None or isinstance(v, str) else float(v))
+            assert row.NumericValue == want or (want is None and row.NumericValue is None)
+        else:
+            assert row.record_source == "bronze"
+    assert len(runs) > 0
