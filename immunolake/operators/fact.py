@@ -98,14 +98,21 @@ def case_cells(observations: DataFrame, indicators: DataFrame, countries: DataFr
     Only rows with a year can pair, so NULL years are dropped first.
     Columns: country_code, country_name, year, vax_code, disease_name, cases_sum.
     """
-    cases = case_rows(observations.where(F.col("year").isNotNull()), indicators, countries)
-    per_disease = cases.groupBy("country_code", "country_name", "year", "disease_code").agg(
-        F.sum("reported_cases").alias("cases_sum"))
-    rules = pairing_rules(pairings, indicators)
-    # Diseases sharing a group stay separate rows here; the fact's final
-    # aggregate sums them, so no second shuffle is spent on it.
-    return per_disease.join(rules, "disease_code").select(
-        "country_code", "country_name", "year", "vax_code", "disease_name", "cases_sum")
+    diseases = disease_indicators(indicators)
+    names = country_names(countries)
+    obs = observations.where(F.col("year").isNotNull())
+    cases = obs.join(diseases, obs.indicator_code == diseases.disease_code).join(
+        names, F.col("country_code") == names._alpha_3)
+    per_disease = cases.groupBy(
+        "country_code", "country_name", "year", "disease_code", "disease_indicator_name"
+    ).agg(F.sum("value").alias("cases_sum"))
+    # The disease's own name rides along from its lookup, so the rules need no
+    # second indicator join. Diseases sharing a group stay separate rows here;
+    # the fact's final aggregate sums them, so no shuffle is spent on it.
+    return per_disease.join(pairings.select("disease_code", "vax_code", "group_label"),
+                            "disease_code").select(
+        "country_code", "country_name", "year", "vax_code",
+        F.coalesce("group_label", "disease_indicator_name").alias("disease_name"), "cases_sum")
 
 
 def coverage_cells(observations: DataFrame, indicators: DataFrame) -> DataFrame:
