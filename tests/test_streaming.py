@@ -88,11 +88,15 @@ def test_streamed_fact_equals_batch_fact(spark, small_tables_dir):
     landing = fresh(spark, "bronze_land")
     # Land in a scrambled order: coverage before or after its cases.
     chunks = raw.withColumn("_c", F.pmod(F.xxhash64(*BRONZE_COLUMNS), F.lit(3)))
-    for i in range(3):
+    for i in range(2):
         land(spark, landing, i, chunks.where(F.col("_c") == 2 - i).drop("_c"))
     table = f"tests.fact_stream_{uuid.uuid4().hex[:8]}"
-    ckpt = fresh(spark, "ckpt")
-    start_fact_stream(spark, landing, ind, countries, pairs, table, fresh(spark, "tbl"),
+    ckpt, location = fresh(spark, "ckpt"), fresh(spark, "tbl")
+    start_fact_stream(spark, landing, ind, countries, pairs, table, location,
+                      ckpt).awaitTermination()
+    # Restart on the same checkpoint after more rows land: nothing is counted twice.
+    land(spark, landing, 3, chunks.where(F.col("_c") == 0).drop("_c"))
+    start_fact_stream(spark, landing, ind, countries, pairs, table, location,
                       ckpt).awaitTermination()
     spark.catalog.refreshTable(table)
     got = sorted(map(tuple, spark.table(table).collect()), key=repr)
