@@ -187,6 +187,10 @@ def dropped_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.dropped_rows_report(*_obs_and_dims(spark, tables_dir))
 
 
+def fact_case_inflation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.fact_case_inflation(*_obs_and_dims(spark, tables_dir))
+
+
 def cases_without_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.cases_without_coverage(*_obs_and_dims(spark, tables_dir))
 

@@ -48,6 +48,7 @@ ORACLES = {
     "cases_without_coverage": (jobs.cases_without_coverage, quality.CASES_WITHOUT_COVERAGE_SQL),
     "coverage_without_cases": (jobs.coverage_without_cases, quality.COVERAGE_WITHOUT_CASES_SQL),
     "fanout_cells": (jobs.fanout_cells, quality.FANOUT_CELLS_SQL),
+    "fact_case_inflation": (jobs.fact_case_inflation, quality.FACT_CASE_INFLATION_SQL),
     "unmatched_places": (jobs.unmatched_places, quality.UNMATCHED_PLACES_SQL),
     "coverage_out_of_range": (jobs.coverage_out_of_range, quality.COVERAGE_OUT_OF_RANGE_SQL),
     "pairing_rule_check": (jobs.pairing_rule_check, quality.PAIRING_RULE_CHECK_SQL),
