@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from immunolake.functions.numeric import double_rank_key
+from immunolake.functions.rows import row_fingerprint
 from immunolake.schemas import BRONZE_COLUMNS
 
 # log2 of the number of HLL buckets: 2^14 buckets give about 0.8% relative
@@ -62,10 +63,14 @@ def indicator_load_summary(bronze: DataFrame, indicators: DataFrame) -> DataFram
 def duplicate_rows_report(bronze: DataFrame) -> DataFrame:
     """Exact repeated rows and revised record Ids per loaded indicator.
 
-    Rows are grouped on all 27 columns once (NULL equals NULL, NaN equals
-    NaN); the counts then roll up per (indicator, Id) and per indicator.
+    Rows are compared on all 27 columns (NULL equals NULL, NaN equals NaN)
+    through a fingerprint of the whole row, so only the indicator, Id and a
+    32-byte digest are shuffled; the counts then roll up per (indicator, Id)
+    and per indicator.
     """
-    versions = bronze.groupBy(*BRONZE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    fingerprint = row_fingerprint(bronze, BRONZE_COLUMNS)
+    versions = bronze.select("indicator_code", "Id", fingerprint.alias("_fp")).groupBy(
+        "indicator_code", "Id", "_fp").agg(F.count(F.lit(1)).alias("_copies"))
     per_id = versions.groupBy("indicator_code", "Id").agg(
         F.count(F.lit(1)).alias("_versions"), F.sum("_copies").alias("_rows"))
     g = per_id.groupBy("indicator_code").agg(
@@ -110,8 +115,14 @@ def revision_history(bronze: DataFrame) -> DataFrame:
     ordered by (readable instant, instant, is-a-number, value) pick the value
     at the first and last instant, NULL and NaN ranking below numbers.
     """
-    distinct_rows = bronze.dropDuplicates(BRONZE_COLUMNS).select(
-        "Id", "indicator_code", "NumericValue", record_instant(F.col("Date")).alias("_at"))
+    fingerprint = row_fingerprint(bronze, BRONZE_COLUMNS)
+    distinct_rows = bronze.select(
+        "Id", fingerprint.alias("_fp"), "indicator_code", "NumericValue", "Date"
+    ).groupBy("Id", "_fp").agg(
+        F.first("indicator_code").alias("indicator_code"),
+        F.first("NumericValue").alias("NumericValue"), F.first("Date").alias("Date")
+    ).select("Id", "indicator_code", "NumericValue",
+             record_instant(F.col("Date")).alias("_at"))
     v = F.col("NumericValue")
     at = F.col("_at")
     number = ~(v.isNull() | F.isnan(v))
