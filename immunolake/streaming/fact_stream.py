@@ -5,10 +5,13 @@ The fact is a function of two pre-aggregated cell tables (see
 and coverage row counts per (country, year, vaccine, coverage value). Both are
 maintained by one streaming aggregation over the union of the two sides, so
 the pairing state is the aggregate state itself: a coverage row arriving
-before or after its case rows, or years late, lands in the same cell. Each
-micro-batch republishes the fact from the complete cell table; the state
-store and the query checkpoint make restarts exactly-once, and the published
-table is replaced in full, so a replayed batch rewrites the same result.
+before or after its case rows, or years late, lands in the same cell. The
+aggregation runs in update mode: each micro-batch sees only the cells whose
+totals changed, merges them into a cell table split into hash buckets of
+(country, year), and rewrites only the touched buckets of the cell table and
+of the published fact. The state store and the query checkpoint make restarts
+exactly-once, and every write replaces whole buckets with values that do not
+depend on how often a batch ran.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from immunolake.operators import fact as fact_ops
 from immunolake.operators.staging import stage_observations
 from immunolake.schemas import BRONZE_SCHEMA
+from immunolake.session import checkpoint_root
 from immunolake.sources.catalog import replace_table
 
 
@@ -67,19 +71,82 @@ def fact_from_state(cells: DataFrame) -> DataFrame:
     return fact_ops.fact_from_cells(cases, cover)
 
 
+# Buckets of (country, year) that cells and the published fact are split into;
+# a micro-batch rewrites only the buckets its rows touched.
+DEFAULT_BUCKETS = 64
+CELL_KEY = ["side", "country_code", "country_name", "year", "vax_code", "name", "vax_coverage"]
+CELL_SCHEMA = ("side string, country_code string, country_name string, year bigint, "
+               "vax_code string, name string, vax_coverage double, cases_sum double, "
+               "n_rows bigint, bucket int")
+
+
+def cell_bucket(n_buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64("country_code", "year"), F.lit(n_buckets)).cast("int")
+
+
+class FactPublisher:
+    """foreachBatch handler: merge updated cells, republish touched buckets.
+
+    Update mode hands each batch the cells whose totals changed, with their
+    full new totals, so applying a batch twice gives the same table. The
+    touched buckets of the cell table are rebuilt (current cells minus the
+    updated keys, plus the updated cells), checkpointed, and written back;
+    the fact rows of those buckets are recomputed from them. Cells only grow,
+    so a bucket never loses all its fact rows.
+    """
+
+    def __init__(self, spark: SparkSession, cells_path: str, fact_table: str, n_buckets: int):
+        self.spark = spark
+        self.cells_path = cells_path
+        self.fact_table = fact_table
+        self.n_buckets = n_buckets
+
+    def _current_cells(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(CELL_SCHEMA).parquet(self.cells_path)
+        except Exception:
+            return self.spark.createDataFrame([], CELL_SCHEMA)
+
+    def __call__(self, updated: DataFrame, batch_id: int) -> None:
+        spark = self.spark
+        upd = updated.withColumn("bucket", cell_bucket(self.n_buckets)).persist()
+        buckets = upd.select("bucket").distinct()
+        current = self._current_cells().join(buckets, "bucket", "left_semi")
+        keys = upd.select(*[F.col(k).alias(f"_k_{k}") for k in CELL_KEY])
+        kept = current.join(keys, [current[k].eqNullSafe(keys[f"_k_{k}"]) for k in CELL_KEY],
+                            "left_anti")
+        cols = [c.split(" ")[0] for c in CELL_SCHEMA.split(", ")]
+        merged = kept.select(*cols).unionByName(upd.select(*cols)).checkpoint()
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("bucket").parquet(self.cells_path)
+        fact = fact_from_state(merged).withColumn("bucket", cell_bucket(self.n_buckets))
+        table_cols = spark.table(self.fact_table).columns
+        fact.select(*table_cols).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").insertInto(self.fact_table)
+        upd.unpersist()
+
+
 def start_fact_stream(spark: SparkSession, landing_dir: str, indicators: DataFrame,
                       countries: DataFrame, pairings: DataFrame, fact_table: str,
-                      table_location: str, checkpoint_dir: str,
-                      available_now: bool = True) -> StreamingQuery:
-    """Maintain and publish the fact while bronze files land in ``landing_dir``."""
-
-    def publish(cells: DataFrame, batch_id: int) -> None:
-        replace_table(spark, fact_from_state(cells), fact_table, table_location)
+                      table_location: str, checkpoint_dir: str, available_now: bool = True,
+                      n_buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+    """Maintain and publish the fact while bronze files land in ``landing_dir``.
 
+    ``checkpoint_dir`` holds the query checkpoint (with the aggregate state)
+    and the bucketed cell table; reuse it, with the same ``table_location``,
+    to restart where the last run stopped.
+    """
+    root = checkpoint_dir.rstrip("/")
+    if not spark.catalog.tableExists(fact_table):
+        empty = spark.createDataFrame([], fact_from_state(spark.createDataFrame(
+            [], CELL_SCHEMA)).schema).withColumn("bucket", F.lit(None).cast("int"))
+        replace_table(spark, empty, fact_table, table_location, partition_by=["bucket"])
+    checkpoint_root(spark)
+    publisher = FactPublisher(spark, f"{root}/cells", fact_table, n_buckets)
     state = cell_state(cell_contributions(read_bronze_stream(spark, landing_dir), indicators,
                                           countries, pairings))
-    writer = (state.writeStream.outputMode("complete").foreachBatch(publish)
-              .option("checkpointLocation", checkpoint_dir))
+    writer = (state.writeStream.outputMode("update").foreachBatch(publisher)
+              .option("checkpointLocation", f"{root}/query"))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
