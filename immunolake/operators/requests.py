@@ -76,7 +76,8 @@ def _request_roles(fact: DataFrame, requests: DataFrame) -> DataFrame:
 
 def request_timelines(fact: DataFrame, requests: DataFrame) -> DataFrame:
     """Cases and coverage by year for each request's primary and comparison
-    country; ordered by request, role and year."""
+    country. Each request's rows sit in one partition, ordered by role and
+    year; no global sort is needed for that order."""
     roles = _request_roles(fact, requests)
     rows = roles.join(fact.select("country_name", "disease_name", "year", "reported_cases",
                                   "vax_coverage", "vax_name"),
@@ -87,7 +88,7 @@ def request_timelines(fact: DataFrame, requests: DataFrame) -> DataFrame:
         "vax_name",
         cases_series_label(country).alias("cases_label"),
         coverage_series_label(country, F.col("request_vax_name")).alias("coverage_label"),
-    ).orderBy("request_id", F.col("role").desc(), "year")
+    ).repartition("request_id").sortWithinPartitions("request_id", F.col("role").desc(), "year")
 
 
 def request_summaries(fact: DataFrame, requests: DataFrame) -> DataFrame:

@@ -62,3 +62,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write a (small, aggregated) relation once to the shared checkpoint
+    folder and return a reader of it, so several branches of one plan reuse
+    it instead of each recomputing it from the source scan."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -195,3 +195,13 @@ def test_requests_on_fixture(spark, fixture_fact):
             for r in requests.request_summaries(fixture_fact, reqs).collect()}
     assert sums[(1, "primary")] == ("1,240 Peak", "80.2%")
     assert (3, "primary") not in sums
+
+
+def test_timeline_rows_are_ordered_within_request(spark, tables_dir):
+    from immunolake import jobs
+    rows = jobs.request_timelines(spark, tables_dir).collect()
+    seen = {}
+    for r in rows:
+        key = (r.request_id, r.role)
+        assert seen.get(key, -1) <= r.year
+        seen[key] = r.year
