@@ -122,3 +122,19 @@ def test_fact_plan_prunes_columns_and_broadcasts_countries(spark, tables_dir):
 def test_filters_reach_the_parquet_scan(spark, tables_dir):
     plan = _plan(jobs.coverage_out_of_range(spark, tables_dir))
     assert "PushedFilters: [IsNotNull(NumericValue)" in plan or "PushedFilters" in plan
+
+
+def test_exact_median_matches_numpy(spark):
+    import random
+    from immunolake.operators.stats import exact_median
+    rnd = random.Random(3)
+    rows = []
+    for g in ["a", "b", None, "c"]:
+        n = rnd.randint(1, 40)
+        rows += [(g, float(rnd.choice([1, 2, 2, 3, 5, 8, 13, rnd.random() * 100]))) for _ in range(n)]
+    rows.append(("c", None))
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v").collect()}
+    for g in ["a", "b", None, "c"]:
+        vals = [v for k, v in rows if k == g and v is not None]
+        assert got[g] == pytest.approx(float(np.median(vals)), rel=1e-12)
