@@ -42,7 +42,7 @@ def test_forecast_matches_numpy_least_squares(spark, tables_dir, series_pdf):
         assert r.forecast_year == r.last_year + 1
 
 
-def test_forecast_beats_nothing_worse_than_persistence_on_held_out_year(spark, tables_dir):
+def test_forecast_held_out_year_against_persistence(spark, tables_dir):
     """Held-out check: fit without each series' last year, forecast it, and
     compare the log error with repeating the previous year's cases."""
     s = jobs.country_year_series(spark, tables_dir)
@@ -121,7 +121,9 @@ def test_fact_plan_prunes_columns_and_broadcasts_countries(spark, tables_dir):
 
 def test_filters_reach_the_parquet_scan(spark, tables_dir):
     plan = _plan(jobs.coverage_out_of_range(spark, tables_dir))
-    assert "PushedFilters: [IsNotNull(NumericValue)" in plan or "PushedFilters" in plan
+    scan = [line for line in plan.splitlines() if "raw_observations" in line][0]
+    assert "GreaterThan(NumericValue,100.0)" in scan
+    assert "ReadSchema: struct<IndicatorCode:string,SpatialDim:string,NumericValue:double>" in scan
 
 
 def test_exact_median_matches_numpy(spark):
