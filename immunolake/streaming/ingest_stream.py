@@ -62,6 +62,11 @@ class StreamIngest:
             F.col("_code").isNull()
             | (F.struct("fetched_at", "fetch_id") > F.struct("_at", "_id"))
         ).select("indicator_code", "fetched_at", "fetch_id").persist()
+        if wins.isEmpty():
+            # Nothing newer than what is applied: no write, no new state version.
+            valid.unpersist()
+            wins.unpersist()
+            return
 
         chosen = wins.select("fetch_id", "indicator_code", F.col("fetched_at").alias("stamp"))
         records, quarantine = split_records(valid.select("fetch_id", "body"), chosen,
