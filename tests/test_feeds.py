@@ -264,3 +264,43 @@ def test_merge_feed_records_against_python(spark, tables_dir):
         else:
             assert row.record_source == "bronze"
     assert len(runs) > 0
+
+
+def test_run_report_and_extra_keys_against_python(spark, tables_dir):
+    runs = pd.read_parquet(f"{tables_dir}/fetch_runs.parquet")
+    bodies = _bodies(tables_dir)
+    verdict = {}
+    for b in bodies.itertuples():
+        reason, n, _ = _classify(b.http_status, b.body)
+        verdict[b.fetch_id] = ("invalid" if reason else ("empty" if n == 0 else "ok"), n)
+    got = {r.run_id: r for r in jobs.ingest_run_report(spark, tables_dir).collect()}
+    for run in runs.itertuples():
+        mine = bodies[bodies.run_id == run.run_id]
+        vs = [verdict[f] for f in mine.fetch_id]
+        r = got[run.run_id]
+        assert (r.n_requested, r.n_fetched) == (len(run.indicators), len(mine))
+        assert (r.n_ok, r.n_empty, r.n_invalid) == tuple(
+            sum(1 for v, _ in vs if v == k) for k in ("ok", "empty", "invalid"))
+        assert r.n_records == sum(n for v, n in vs if v == "ok")
+        good = {c for c, f in zip(mine.indicator_code, mine.fetch_id) if verdict[f][0] != "invalid"}
+        assert r.applicable == all(c in good for c in run.indicators)
+        if pd.isna(run.finished_at):
+            assert r.duration_seconds is None
+        else:
+            assert r.duration_seconds == pytest.approx(
+                (run.finished_at - run.started_at).total_seconds())
+    extra = {}
+    for b in bodies.itertuples():
+        reason, n, records = _classify(b.http_status, b.body)
+        if reason or not n:
+            continue
+        for rec in records:
+            for k in rec:
+                if k not in FEED_FIELDS:
+                    e = extra.setdefault((b.indicator_code, k), [0, set(), None])
+                    e[0] += 1
+                    e[1].add(b.fetch_id)
+                    e[2] = b.fetched_at if e[2] is None else min(e[2], b.fetched_at)
+    got_e = {(r.indicator_code, r.field): (r.n_records, r.n_bodies, r.first_fetched)
+             for r in jobs.extra_keys_profile(spark, tables_dir).collect()}
+    assert got_e == {k: (v[0], len(v[1]), v[2].to_pydatetime()) for k, v in extra.items()}
