@@ -67,10 +67,21 @@ def verdict(reason: Column, n_records: Column) -> Column:
     return F.when(reason.isNotNull(), "invalid").when(n_records == 0, "empty").otherwise("ok")
 
 
-def record_fields(record_text: Column) -> list[Column]:
-    """The 25 feed fields of a record as text, named after the feed keys."""
+def record_fields(record_text: Column, number_text: bool = False) -> list[Column]:
+    """The 25 feed fields of a record as text, named after the feed keys.
+
+    With ``number_text``, numeric fields that arrived as JSON numbers are
+    given in the shortest float text (``shortest_float_text``), so they read
+    as the body wrote them.
+    """
     m = F.from_json(record_text, _RECORD_MAP)
-    return [m[f].alias(f) for f in FEED_FIELDS]
+    cols = []
+    for f in FEED_FIELDS:
+        text = m[f]
+        if number_text and f in NUMERIC_FEED_FIELDS:
+            text = F.when(field_is_text(record_text, f), text).otherwise(shortest_float_text(text))
+        cols.append(text.alias(f))
+    return cols
 
 
 def record_extra(record_text: Column) -> Column:
@@ -90,3 +101,34 @@ def field_is_text(record_text: Column, field: str) -> Column:
 def field_is_bad_text(record_text: Column, field: str, text: Column) -> Column:
     """True when ``field`` is a JSON string that is not a decimal number."""
     return field_is_text(record_text, field) & ~is_decimal_text(text)
+
+
+# A double as the JSON reader renders it in exponent form (Java style).
+_JAVA_EXPONENT = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+
+
+def shortest_float_text(text: Column) -> Column:
+    """Rewrite a number the JSON reader rendered in exponent form ("1.2E7")
+    into the usual shortest text of a float ("12000000.0"): fixed notation
+    from 1e-4 up to 1e16, otherwise "1.2e+20" style. Other text is returned
+    unchanged; the digits are kept as they are.
+    """
+    def part(i: int) -> Column:
+        return F.regexp_extract(text, _JAVA_EXPONENT, i)
+
+    sign, first, frac = part(1), part(2), part(3)
+    exp = part(4).cast("int")
+    rest = F.regexp_replace(frac, "0+$", "")
+    digits = F.concat(first, rest)
+    n = F.length(digits)
+    int_part = F.when(n > exp + 1, digits.substr(F.lit(1), exp + 1)).otherwise(
+        F.concat(digits, F.repeat(F.lit("0"), exp + 1 - n)))
+    frac_part = F.when(n > exp + 1, digits.substr(exp + 2, n)).otherwise(F.lit("0"))
+    positive = F.concat(int_part, F.lit("."), frac_part)
+    negative = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    scientific = F.concat(
+        first, F.when(rest != "", F.concat(F.lit("."), rest)).otherwise(F.lit("")), F.lit("e"),
+        F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")), F.lpad(F.abs(exp).cast("string"), 2, "0"))
+    fixed = F.when(exp >= 0, positive).otherwise(negative)
+    body = F.when(exp.between(-4, 15), fixed).otherwise(scientific)
+    return F.when(text.rlike(_JAVA_EXPONENT), F.concat(sign, body)).otherwise(text)

@@ -57,8 +57,8 @@ def body_records(bodies: DataFrame) -> DataFrame:
 def parse_envelopes(bodies: DataFrame, runs: DataFrame) -> DataFrame:
     """Flatten every ok response into one row per record.
 
-    The 25 feed keys become text columns as written, unknown keys go to
-    ``extra``; ``indicator_code`` is the requested code and
+    The 25 feed keys become text columns as written (numbers in their
+    shortest float text), unknown keys go to ``extra``; ``indicator_code`` is the requested code and
     ``ingestion_timestamp`` the start of the fetch's run.
     """
     ok = checked_bodies(bodies).where(F.col("verdict") == "ok").select(
@@ -67,7 +67,7 @@ def parse_envelopes(bodies: DataFrame, runs: DataFrame) -> DataFrame:
     recs = body_records(ok).join(started, "run_id", "left")
     rec = F.col("_record")
     return recs.select(
-        "fetch_id", "ordinal", *envelope.record_fields(rec),
+        "fetch_id", "ordinal", *envelope.record_fields(rec, number_text=True),
         envelope.record_extra(rec).alias("extra"), "indicator_code", "ingestion_timestamp")
 
 

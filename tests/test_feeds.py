@@ -304,3 +304,20 @@ def test_run_report_and_extra_keys_against_python(spark, tables_dir):
     got_e = {(r.indicator_code, r.field): (r.n_records, r.n_bodies, r.first_fetched)
              for r in jobs.extra_keys_profile(spark, tables_dir).collect()}
     assert got_e == {k: (v[0], len(v[1]), v[2].to_pydatetime()) for k, v in extra.items()}
+
+
+def test_parse_envelopes_keeps_large_and_small_numbers_as_written(spark):
+    # Made-up response whose numbers need exponent handling.
+    values = [12345678.5, 1e7, 5e-4, 1.5e-05, 93.0, 1e20]
+    text = json.dumps({"value": [{"Id": i, "NumericValue": v, "Value": "1.5E7"}
+                                 for i, v in enumerate(values)]})
+    bodies = spark.createDataFrame(
+        [(1, 1, "X", None, None, 200, text)],
+        "fetch_id bigint, run_id bigint, indicator_code string, fetched_at timestamp_ntz, "
+        "landed_at timestamp_ntz, http_status int, body string")
+    runs = spark.createDataFrame([(1, None, None, "succeeded", ["X"])],
+                                 "run_id bigint, started_at timestamp_ntz, "
+                                 "finished_at timestamp_ntz, status string, "
+                                 "indicators array<string>")
+    got = {r.ordinal: (r.NumericValue, r.Value) for r in feeds.parse_envelopes(bodies, runs).collect()}
+    assert got == {i: (repr(v), "1.5E7") for i, v in enumerate(values)}
