@@ -168,18 +168,20 @@ def _good_codes(checked: DataFrame) -> DataFrame:
 def ingest_counts(runs: DataFrame, bodies: DataFrame) -> DataFrame:
     """Records fetched per requested indicator of each run, zero included.
 
-    When a run has several responses for one code, the latest fetch counts;
-    an invalid latest response gives NULL.
+    ``fetched`` says whether the run has any response for the code;
+    ``n_records`` comes from its latest ok or empty response (0 for empty),
+    NULL when the run has none or only invalid ones.
     """
     checked = validate_feed_bodies(bodies)
-    latest = checked.groupBy("run_id", "indicator_code").agg(
-        F.max_by(F.struct("verdict", "n_records"), F.col("fetch_id")).alias("_b"))
+    fetched = checked.select("run_id", "indicator_code").distinct().withColumn(
+        "_fetched", F.lit(True))
+    latest = checked.where(F.col("verdict").isin(*VALID_VERDICTS)).groupBy(
+        "run_id", "indicator_code").agg(F.max_by("n_records", "fetch_id").alias("n_records"))
     req = _requested(runs)
-    j = req.join(latest, ["run_id", "indicator_code"], "left")
-    return j.select(
-        "run_id", "pos", "indicator_code", F.col("_b").isNotNull().alias("fetched"),
-        F.when(F.col("_b.verdict").isin(*VALID_VERDICTS), F.col("_b.n_records"))
-        .alias("n_records"))
+    j = req.join(fetched, ["run_id", "indicator_code"], "left").join(
+        latest, ["run_id", "indicator_code"], "left")
+    return j.select("run_id", "pos", "indicator_code",
+                    F.coalesce(F.col("_fetched"), F.lit(False)).alias("fetched"), "n_records")
 
 
 def applicable_runs(runs: DataFrame, checked: DataFrame) -> DataFrame:

@@ -134,10 +134,8 @@ def test_run_reports(spark, tables_dir):
         mine = bodies[bodies.run_id == run.run_id]
         for pos, code in enumerate(run.indicators):
             hits = mine[mine.indicator_code == code].sort_values("fetch_id")
-            n = None
-            if len(hits):
-                v, cnt = verdicts[hits.fetch_id.iloc[-1]]
-                n = cnt if v != "invalid" else None
+            valid = [f for f in hits.fetch_id if verdicts[f][0] != "invalid"]
+            n = verdicts[max(valid)][1] if valid else None
             assert counts[(run.run_id, pos)] == (code, len(hits) > 0, n)
             good = any(verdicts[f][0] != "invalid" for f in hits.fetch_id)
             if run.status in ("stopped", "failed"):
