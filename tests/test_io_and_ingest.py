@@ -12,7 +12,6 @@ import uuid
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from immunolake.operators import fact, profiling
@@ -241,3 +240,17 @@ def test_fetch_from_files_lands_each_indicator_once(spark):
     assert got["A"] == (200, body(record(1)))
     assert got["MISSING"][0] != 200
     assert landed.count() == 2
+
+
+def test_write_bronze_replaces_only_reloaded_indicators(spark):
+    root = fresh(spark, "bronze_write")
+
+    def rows(code, ids):
+        return spark.createDataFrame(
+            [tuple({"Id": i, "indicator_code": code}.get(c) for c in BRONZE_COLUMNS) for i in ids],
+            BRONZE_SCHEMA)
+
+    bronze_io.write_bronze(rows("A", [1, 2]).unionByName(rows("B", [3])), root)
+    bronze_io.write_bronze(rows("A", [9]), root)
+    got = sorted((r.indicator_code, r.Id) for r in bronze_io.scan_bronze(spark, root).collect())
+    assert got == [("A", 9), ("B", 3)]
