@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from immunolake.functions.numeric import double_rank_key
 from immunolake.functions.rows import row_fingerprint
+from immunolake.plans.sizing import partitions_for
 from immunolake.schemas import BRONZE_COLUMNS
 
 # log2 of the number of HLL buckets: 2^14 buckets give about 0.8% relative
@@ -103,7 +104,9 @@ def latest_record_versions(bronze: DataFrame) -> DataFrame:
         F.col("ingestion_timestamp").alias("k3"), value_key.isNotNull().alias("k4"),
         value_key.alias("k5"))
     row = F.struct(*[F.col(c) for c in BRONZE_COLUMNS])
-    picked = bronze.groupBy("Id").agg(F.max_by(row, order).alias("_row"))
+    # Whole rows cross the shuffle here, so its width is sized from the input.
+    by_id = bronze.repartition(partitions_for(bronze), "Id")
+    picked = by_id.groupBy("Id").agg(F.max_by(row, order).alias("_row"))
     return picked.select(*[F.col("_row")[c].alias(c) for c in BRONZE_COLUMNS])
 
 

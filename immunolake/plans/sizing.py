@@ -25,3 +25,17 @@ def estimated_bytes(df: DataFrame) -> int:
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """``F.broadcast(df)`` when its estimated size is within ``limit``."""
     return F.broadcast(df) if estimated_bytes(df) <= limit else df
+
+
+# Bytes of input per shuffle partition aimed at when a job shuffles whole rows.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def partitions_for(df: DataFrame, target: int = TARGET_PARTITION_BYTES) -> int:
+    """Shuffle partitions for repartitioning ``df`` by a key: enough for about
+    ``target`` bytes each by the optimizer's size estimate, and never fewer
+    than the session's setting. Adaptive execution can merge partitions that
+    turn out small but cannot split a large one, so the count is sized up
+    front."""
+    base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(base, -(-estimated_bytes(df) // target))
