@@ -79,7 +79,10 @@ def record_fields(record_text: Column, number_text: bool = False) -> list[Column
     for f in FEED_FIELDS:
         text = m[f]
         if number_text and f in NUMERIC_FEED_FIELDS:
-            text = F.when(field_is_text(record_text, f), text).otherwise(shortest_float_text(text))
+            # Only exponent-form text needs rewriting, and only when it came
+            # from a JSON number; the type check runs just for that text.
+            exponent_number = text.rlike(_JAVA_EXPONENT) & ~field_is_text(record_text, f)
+            text = F.when(exponent_number, shortest_float_text(text)).otherwise(text)
         cols.append(text.alias(f))
     return cols
 
