@@ -27,8 +27,12 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> Dat
     return F.broadcast(df) if estimated_bytes(df) <= limit else df
 
 
-# Bytes of input per shuffle partition aimed at when a job shuffles whole rows.
+# Bytes of input per shuffle partition aimed at when a job shuffles whole rows,
+# the most partitions asked for, and the estimate the optimizer reports when
+# it does not know a relation's size.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+MAX_PARTITIONS = 200_000
+UNKNOWN_SIZE = 2 ** 62
 
 
 def partitions_for(df: DataFrame, target: int = TARGET_PARTITION_BYTES) -> int:
@@ -38,4 +42,7 @@ def partitions_for(df: DataFrame, target: int = TARGET_PARTITION_BYTES) -> int:
     turn out small but cannot split a large one, so the count is sized up
     front."""
     base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(base, -(-estimated_bytes(df) // target))
+    size = estimated_bytes(df)
+    if size >= UNKNOWN_SIZE:
+        return base
+    return int(min(MAX_PARTITIONS, max(base, -(-size // target))))
