@@ -43,6 +43,7 @@ def fact_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- staging and the fact -------------------------------------------------------------
 
 def stage_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver observations: ten typed columns, row for row."""
     return _stage(load_tables(spark, tables_dir).raw_observations)
 
 
@@ -55,32 +56,39 @@ def coverage_vs_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- dashboard questions --------------------------------------------------------------
 
 def serving_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild gold and return the cached serving extract, sorted by year."""
     cache = serving.ServingCache(spark, FACT_TABLE)
     coverage_vs_cases(spark, tables_dir)
     return cache.refresh()
 
 
 def year_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Smallest and largest fact year."""
     return serving.year_bounds(fact_frame(spark, tables_dir))
 
 
 def disease_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Disease groups in code-point order with their positions."""
     return serving.disease_list(fact_frame(spark, tables_dir))
 
 
 def country_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country names in code-point order with their positions."""
     return serving.country_list(fact_frame(spark, tables_dir))
 
 
 def default_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The country the dashboard opens on."""
     return serving.default_country(fact_frame(spark, tables_dir))
 
 
 def vaccine_for_disease(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vaccine shown for each disease group."""
     return serving.vaccine_for_disease(fact_frame(spark, tables_dir))
 
 
 def country_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Peak cases and mean coverage, with labels, per country and group."""
     return serving.country_summaries(fact_frame(spark, tables_dir))
 
 
@@ -91,59 +99,73 @@ def _series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def country_year_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One value pair per country, group, vaccine and year."""
     return _series(spark, tables_dir)
 
 
 def coverage_cases_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of coverage and cases per series."""
     return series_ops.coverage_cases_correlation(_series(spark, tables_dir))
 
 
 def yoy_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change since the previous reported year of each series."""
     return series_ops.yoy_change(_series(spark, tables_dir))
 
 
 def rolling_coverage_3y(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three-calendar-year moving average of coverage."""
     return series_ops.rolling_coverage_3y(_series(spark, tables_dir))
 
 
 def regional_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases and mean coverage at world, region and sub-region level."""
     return series_ops.regional_rollup(_series(spark, tables_dir),
                                       load_tables(spark, tables_dir).countries)
 
 
 def coverage_rank_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coverage rank of each country within year, group and vaccine."""
     return series_ops.coverage_rank_by_year(_series(spark, tables_dir))
 
 
 def top_case_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten countries with most cases per year and group."""
     return series_ops.top_case_countries(_series(spark, tables_dir))
 
 
 def first_year_reaching_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First year each series reached 90 percent coverage."""
     return series_ops.first_year_reaching_target(_series(spark, tables_dir))
 
 
 def zero_case_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest run of zero-case years per series."""
     return series_ops.zero_case_streaks(_series(spark, tables_dir))
 
 
 def coverage_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly coverage with missing years interpolated."""
     return series_ops.coverage_gap_fill(_series(spark, tables_dir))
 
 
 def coverage_trend_slope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares coverage trend per series."""
     return series_ops.coverage_trend_slope(_series(spark, tables_dir))
 
 
 def coverage_cases_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log cases on coverage, per group and vaccine."""
     return series_ops.coverage_cases_regression(_series(spark, tables_dir))
 
 
 def series_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reported and missing years and the longest gap per series."""
     return series_ops.series_completeness(_series(spark, tables_dir))
 
 
 def approx_coverage_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate coverage quartiles and 90th percentile."""
     return series_ops.approx_coverage_quantiles(_series(spark, tables_dir))
 
 
@@ -157,21 +179,25 @@ def _materialized_fact(t: HealthTables) -> DataFrame:
 
 
 def resolve_view_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each logged dashboard request's resolved parameters."""
     t = load_tables(spark, tables_dir)
     return request_ops.resolve_view_requests(_materialized_fact(t), t.view_requests)
 
 
 def request_timelines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Timeline rows for every logged request and role."""
     t = load_tables(spark, tables_dir)
     return request_ops.request_timelines(_materialized_fact(t), t.view_requests)
 
 
 def request_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summary labels for every logged request and role."""
     t = load_tables(spark, tables_dir)
     return request_ops.request_summaries(_materialized_fact(t), t.view_requests)
 
 
 def request_map_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """World-map rows for every logged request."""
     t = load_tables(spark, tables_dir)
     return request_ops.request_map_rows(_materialized_fact(t), t.view_requests)
 
@@ -184,126 +210,153 @@ def _obs_and_dims(spark: SparkSession, tables_dir: str):
 
 
 def dropped_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows that never reach the fact, by first reason."""
     return quality.dropped_rows_report(*_obs_and_dims(spark, tables_dir))
 
 
 def fact_case_inflation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reported cases against the totals the fact carries after fan-out."""
     return quality.fact_case_inflation(*_obs_and_dims(spark, tables_dir))
 
 
 def cases_without_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Case cells with no paired coverage in their country and year."""
     return quality.cases_without_coverage(*_obs_and_dims(spark, tables_dir))
 
 
 def coverage_without_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coverage cells with no paired cases in their country and year."""
     return quality.coverage_without_cases(*_obs_and_dims(spark, tables_dir))
 
 
 def fanout_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells whose several coverage rows multiply or split case totals."""
     return quality.fanout_cells(*_obs_and_dims(spark, tables_dir))
 
 
 def unmatched_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Disease-row places that match no country code exactly."""
     t = load_tables(spark, tables_dir)
     return quality.unmatched_places(t.raw_observations, t.indicators, t.countries)
 
 
 def coverage_out_of_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coverage values below 0 or above 100."""
     t = load_tables(spark, tables_dir)
     return quality.coverage_out_of_range(t.raw_observations, t.indicators)
 
 
 def pairing_rule_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairing rules checked against the indicator catalog."""
     t = load_tables(spark, tables_dir)
     return quality.pairing_rule_check(t.pairings, t.indicators)
 
 
 def breakdown_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both-sexes totals against their male and female parts."""
     t = load_tables(spark, tables_dir)
     return quality.breakdown_consistency(t.raw_observations, t.indicators)
 
 
 def subnational_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sub-national case rows rolled up beside national rows."""
     t = load_tables(spark, tables_dir)
     return quality.subnational_rollup(t.raw_observations, t.indicators)
 
 
 def robust_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observations far from their group median, in MADs."""
     return quality.robust_outliers(_stage(load_tables(spark, tables_dir).raw_observations))
 
 
 # --- bronze profiling -------------------------------------------------------------------
 
 def approx_distinct_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and approximate distinct places per loaded indicator."""
     return profiling.approx_distinct_places(load_tables(spark, tables_dir).raw_observations)
 
 
 def approx_heavy_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places holding a large share of bronze rows."""
     return profiling.approx_heavy_places(load_tables(spark, tables_dir).raw_observations)
 
 
 def indicator_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size, loads, years and freshness per loaded indicator."""
     t = load_tables(spark, tables_dir)
     return profiling.indicator_load_summary(t.raw_observations, t.indicators)
 
 
 def duplicate_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact repeats and revised Ids per loaded indicator."""
     return profiling.duplicate_rows_report(load_tables(spark, tables_dir).raw_observations)
 
 
 def latest_record_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current version of every feed record."""
     return profiling.latest_record_versions(load_tables(spark, tables_dir).raw_observations)
 
 
 def revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records that changed while landing, first and last values."""
     return profiling.revision_history(load_tables(spark, tables_dir).raw_observations)
 
 
 # --- landed feed responses --------------------------------------------------------------
 
 def validate_feed_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed response classified as ok, empty or invalid."""
     return feeds.validate_feed_bodies(load_tables(spark, tables_dir).feed_bodies)
 
 
 def parse_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ok response flattened to one row per record."""
     t = load_tables(spark, tables_dir)
     return feeds.parse_envelopes(t.feed_bodies, t.fetch_runs)
 
 
 def ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records fetched per requested indicator of each run."""
     t = load_tables(spark, tables_dir)
     return feeds.ingest_counts(t.fetch_runs, t.feed_bodies)
 
 
 def ingest_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Operational report per ingest run."""
     t = load_tables(spark, tables_dir)
     return feeds.ingest_run_report(t.fetch_runs, t.feed_bodies)
 
 
 def resume_stopped_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested indicators of unfinished runs still lacking a good response."""
     t = load_tables(spark, tables_dir)
     return feeds.resume_stopped_runs(t.fetch_runs, t.feed_bodies)
 
 
 def quarantined_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records held out of bronze for non-numeric text."""
     return feeds.quarantined_records(load_tables(spark, tables_dir).feed_bodies)
 
 
 def record_type_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numeric feed fields that arrive as JSON strings."""
     return feeds.record_type_drift(load_tables(spark, tables_dir).feed_bodies)
 
 
 def extra_keys_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record keys outside the known feed fields."""
     t = load_tables(spark, tables_dir)
     return feeds.extra_keys_profile(feeds.parse_envelopes(t.feed_bodies, t.fetch_runs),
                                     t.feed_bodies)
 
 
 def late_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Responses overtaken by later fetches that landed first."""
     return feeds.late_landings(load_tables(spark, tables_dir).feed_bodies)
 
 
 def feed_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each indicator's newest valid response would change in bronze."""
     t = load_tables(spark, tables_dir)
     return feeds.feed_diff(t.raw_observations, t.feed_bodies)
 
@@ -311,6 +364,7 @@ def feed_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- bronze, refresh and merge ------------------------------------------------------------
 
 def scan_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All bronze rows under the declared schema."""
     return bronze_io.scan_bronze(spark, table_path(tables_dir, "raw_observations"))
 
 
@@ -344,9 +398,11 @@ def merge_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- models -------------------------------------------------------------------------------
 
 def country_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """k-means groups of countries by coverage trajectory shape."""
     checkpoint_root(spark)
     return models.country_clustering(_series(spark, tables_dir))
 
 
 def cases_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next year's cases per series from the group's fitted model."""
     return models.cases_forecast(_series(spark, tables_dir))
