@@ -4,9 +4,10 @@ Landed responses stream in landing order; the event time is ``fetched_at``.
 Each valid (ok or empty) response adds one body and its record count to the
 hour it was fetched in. The aggregate keeps every (indicator, hour) window in
 the state store -- one small row per window -- so a response that lands days
-after later fetches still updates its own hour. The full result is
-republished on every micro-batch, which makes the sink idempotent when a
-batch is replayed after a restart.
+after later fetches still updates its own hour. In update mode each
+micro-batch sees only the windows whose totals changed, with their full new
+totals, and rewrites only the days they fall on; replaying a batch after a
+restart writes the same rows.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from immunolake.functions import envelope
 from immunolake.schemas import FEED_BODY_SCHEMA
+from immunolake.session import checkpoint_root
 
 
 def read_landed_bodies(spark: SparkSession, landing_dir: str,
@@ -39,15 +41,48 @@ def hourly_counts(bodies: DataFrame) -> DataFrame:
         "n_bodies", F.col("n_records").cast("bigint").alias("n_records"))
 
 
-def start_hourly_counts(spark: SparkSession, landing_dir: str, output_path: str,
-                        checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Run the hourly count over a landing folder, publishing to Parquet."""
+COUNT_SCHEMA = ("indicator_code string, hour_start timestamp_ntz, n_bodies bigint, "
+                "n_records bigint, day date")
+COUNT_KEY = ["indicator_code", "hour_start"]
+
+
+def read_hourly_counts(spark: SparkSession, output_path: str) -> DataFrame:
+    """The published hourly counts (empty before the first micro-batch)."""
+    try:
+        df = spark.read.schema(COUNT_SCHEMA).parquet(output_path)
+    except Exception:
+        df = spark.createDataFrame([], COUNT_SCHEMA)
+    return df.select("indicator_code", "hour_start", "n_bodies", "n_records")
+
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_path)
+class HourlyPublisher:
+    """foreachBatch handler: the windows whose totals changed (update mode)
+    replace their old rows; only the days they fall on are rewritten, after
+    the new content of those days is checkpointed."""
 
+    def __init__(self, spark: SparkSession, output_path: str):
+        self.spark = spark
+        self.output_path = output_path
+
+    def __call__(self, updated: DataFrame, batch_id: int) -> None:
+        upd = updated.withColumn("day", F.to_date("hour_start"))
+        days = upd.select("day").distinct()
+        current = read_hourly_counts(self.spark, self.output_path).withColumn(
+            "day", F.to_date("hour_start")).join(days, "day", "left_semi")
+        kept = current.join(upd.select(*COUNT_KEY), COUNT_KEY, "left_anti")
+        cols = [c.split(" ")[0] for c in COUNT_SCHEMA.split(", ")]
+        merged = kept.select(*cols).unionByName(upd.select(*cols)).checkpoint()
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("day").parquet(self.output_path)
+
+
+def start_hourly_counts(spark: SparkSession, landing_dir: str, output_path: str,
+                        checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Run the hourly count over a landing folder, publishing to Parquet
+    partitioned by day; read the result with ``read_hourly_counts``."""
+    checkpoint_root(spark)
     writer = (hourly_counts(read_landed_bodies(spark, landing_dir)).writeStream
-              .outputMode("complete").foreachBatch(publish)
+              .outputMode("update").foreachBatch(HourlyPublisher(spark, output_path))
               .option("checkpointLocation", checkpoint_dir))
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -15,7 +15,7 @@ from immunolake.schemas import BRONZE_COLUMNS
 from immunolake.session import checkpoint_root
 from immunolake.streaming.fact_stream import start_fact_stream
 from immunolake.streaming.ingest_stream import start_stream_ingest
-from immunolake.streaming.landed_counts import start_hourly_counts
+from immunolake.streaming.landed_counts import read_hourly_counts, start_hourly_counts
 
 from test_io_and_ingest import body, record, starting_bronze
 
@@ -55,7 +55,7 @@ def test_hourly_counts_include_late_landings_and_survive_restart(spark):
     land(spark, landing, 1, bodies_df(spark, late))
     start_hourly_counts(spark, landing, out, ckpt).awaitTermination()
     got = {(r.indicator_code, r.hour_start): (r.n_bodies, r.n_records)
-           for r in spark.read.parquet(out).collect()}
+           for r in read_hourly_counts(spark, out).collect()}
     assert got == {("A", T0): (2, 3), ("A", T0 + dt.timedelta(hours=3)): (1, 1),
                    ("B", T0): (1, 0)}
 
