@@ -95,3 +95,7 @@ def empty_partitions(spark: SparkSession, table: str, codes: list[str]) -> None:
             f"INSERT OVERWRITE TABLE {table} PARTITION ({PARTITION_COLUMN} = '{literal}') "
             f"SELECT * FROM {view}")
     spark.catalog.dropTempView(view)
+
+
+# Every bronze row under the declared schema, as reference SQL over the table.
+SCAN_BRONZE_SQL = "SELECT " + ", ".join(BRONZE_SCHEMA.fieldNames()) + " FROM raw_observations"

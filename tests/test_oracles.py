@@ -12,6 +12,7 @@ import pytest
 from conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from immunolake import jobs
 from immunolake.operators import fact, profiling, quality, requests, series, serving, staging
+from immunolake.sources import bronze
 
 ORACLES = {
     "stage_observations": (jobs.stage_observations, staging.STAGE_OBSERVATIONS_SQL),
@@ -59,7 +60,7 @@ ORACLES = {
                                profiling.INDICATOR_LOAD_SUMMARY_SQL),
     "duplicate_rows_report": (jobs.duplicate_rows_report, profiling.DUPLICATE_ROWS_REPORT_SQL),
     "revision_history": (jobs.revision_history, profiling.REVISION_HISTORY_SQL),
-    "scan_bronze": (jobs.scan_bronze, "SELECT * FROM raw_observations"),
+    "scan_bronze": (jobs.scan_bronze, bronze.SCAN_BRONZE_SQL),
 }
 
 
