@@ -26,7 +26,8 @@ SESSION_CONF = {
 def build_session(app_name: str = "immunolake", master: str | None = None,
                   conf: dict | None = None) -> SparkSession:
     """Create or reuse a session with the library's settings applied."""
-    builder = SparkSession.builder.appName(app_name)
+    # The web UI is a server of its own; it stays off unless asked for.
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
     for key, value in {**SESSION_CONF, **(conf or {})}.items():
