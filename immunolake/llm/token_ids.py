@@ -7,7 +7,7 @@ import os
 import numpy as np
 
 # Words remembered by a Python worker before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -66,6 +66,9 @@ class TokenIds:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text, each as one byte string."""
+        return [ids for i in range(0, len(texts), 100) for ids in self._encode(texts[i:i + 100])]
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
         words, out = self.words, [b""] * len(texts)
