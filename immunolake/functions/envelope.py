@@ -18,6 +18,8 @@ from immunolake.schemas import FEED_FIELDS, NUMERIC_FEED_FIELDS
 # Reasons a response is invalid, in the order they are tested.
 BODY_REASONS = ["status", "blank", "malformed", "not_object", "value_null", "value_not_array"]
 
+VARIANT_BYTES = 15 * 1024 * 1024  # a VARIANT may hold 16 MB
+
 _RECORD_ARRAY = "struct<value: array<string>>"
 _RECORD_MAP = "map<string,string>"
 _RECORD_TYPES = "struct<" + ", ".join(f"{f}: variant" for f in NUMERIC_FEED_FIELDS) + ">"
@@ -35,6 +37,13 @@ def object_keys(body: Column) -> Column:
     return F.json_object_keys(body)
 
 
+def _is_one_json_text(body: Column) -> Column:
+    """False for JSON followed by other text, or with quotes or control characters
+    that only lenient readers take. Bodies too large for a VARIANT pass."""
+    inside = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}")))
+    return (F.octet_length(body) > VARIANT_BYTES) | inside.isNotNull()
+
+
 def body_reason(http_status: Column, body: Column, keys: Column | None = None,
                 records: Column | None = None) -> Column:
     """First reason the response is invalid, or NULL for a valid response.
@@ -51,7 +60,7 @@ def body_reason(http_status: Column, body: Column, keys: Column | None = None,
     return (
         F.when(F.coalesce(http_status != 200, F.lit(True)), F.lit("status"))
         .when(blank, F.lit("blank"))
-        .when(keys.isNull() & F.try_parse_json(body).isNull(), F.lit("malformed"))
+        .when((keys.isNull() & F.try_parse_json(body).isNull()) | ~_is_one_json_text(body), F.lit("malformed"))
         .when(keys.isNull(), F.lit("not_object"))
         .when(has_value & records.isNull() & value_is_null, F.lit("value_null"))
         .when(has_value & records.isNull(), F.lit("value_not_array")))

@@ -16,19 +16,24 @@ def nan_to_null(col: Column | str) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
+def trimmed(col: Column) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.regexp_replace(col, r"^\s+|\s+$", "")
+
+
 def is_decimal_text(col: Column) -> Column:
     """True when the text, trimmed of white space, is a decimal number."""
-    return F.coalesce(F.trim(col).rlike(DECIMAL_TEXT_PATTERN), F.lit(False))
+    return F.coalesce(trimmed(col).rlike(DECIMAL_TEXT_PATTERN), F.lit(False))
 
 
 def text_to_double(col: Column) -> Column:
     """Numeric text to double; NULL for NULL or non-numeric text."""
-    return F.when(is_decimal_text(col), F.trim(col).try_cast("double"))
+    return F.when(is_decimal_text(col), trimmed(col).try_cast("double"))
 
 
 def text_to_long(col: Column) -> Column:
     """Numeric text to bigint, truncating a fraction; NULL when not numeric."""
-    t = F.trim(col)
+    t = trimmed(col)
     return F.when(
         is_decimal_text(col),
         F.coalesce(t.try_cast("bigint"), t.try_cast("decimal(38,10)").try_cast("bigint")),

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 
 def row_fingerprint(df: DataFrame, columns: list[str]) -> Column:
     """SHA-256 of a canonical JSON text of the given columns.
@@ -23,5 +25,6 @@ def row_fingerprint(df: DataFrame, columns: list[str]) -> Column:
         if isinstance(types[c], (DoubleType, FloatType)):
             col = F.when(col == 0, F.lit(0.0)).otherwise(col)
         parts.append(col.alias(c))
-    text = F.to_json(F.struct(*parts), {"ignoreNullFields": "false"})
+    text = F.to_json(F.struct(*parts), {
+        "ignoreNullFields": "false", "timestampFormat": MICROSECONDS, "timestampNTZFormat": MICROSECONDS})
     return F.sha2(text, 256)

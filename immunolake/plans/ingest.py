@@ -25,6 +25,7 @@ from immunolake.functions import envelope
 from immunolake.operators import feeds
 from immunolake.schemas import BRONZE_WITH_EXTRA_SCHEMA
 from immunolake.sources.bronze import PARTITION_COLUMN, empty_partitions
+from immunolake.sources.catalog import overwrite_partitions
 
 
 @dataclass
@@ -109,9 +110,7 @@ def apply_feed_ingest(spark: SparkSession, plan: IngestPlan, bronze_table: str,
     records per fetch. Returns a fresh reader of the bronze table."""
     plan.quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("fetch_id").parquet(quarantine_path)
-    table_cols = spark.table(bronze_table).columns
-    plan.records.select(*table_cols).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").insertInto(bronze_table)
+    overwrite_partitions(plan.records, bronze_table)
     written = plan.records.select(PARTITION_COLUMN).distinct()
     # The codes emptied by this ingest: one per replaced indicator at most.
     emptied = [r[0] for r in plan.chosen.select(PARTITION_COLUMN)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from immunolake.functions.numeric import text_to_long
 from immunolake.operators import feeds
-from immunolake.sources.catalog import replace_table
+from immunolake.sources.catalog import overwrite_partitions, replace_table
 from immunolake.schemas import BRONZE_COLUMNS
 
 BUCKET_COLUMN = "id_bucket"
@@ -69,8 +69,4 @@ def merge_records(spark: SparkSession, table: str, source: DataFrame,
     kept = target.join(src.select("Id"), "Id", "left_anti")
     merged = kept.select(*RECORD_COLUMNS, BUCKET_COLUMN).unionByName(
         src.select(*RECORD_COLUMNS, BUCKET_COLUMN)).checkpoint()
-    table_cols = spark.table(table).columns
-    merged.select(*table_cols).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").insertInto(table)
-    spark.catalog.refreshTable(table)
-    return spark.table(table).select(*RECORD_COLUMNS)
+    return overwrite_partitions(merged, table).select(*RECORD_COLUMNS)

@@ -22,7 +22,8 @@ from immunolake.operators import fact as fact_ops
 from immunolake.operators.serving import ServingCache
 from immunolake.operators.staging import STAGE_OBSERVATIONS_SQL, stage_observations
 from immunolake.schemas import BRONZE_SCHEMA, FACT_COLUMNS
-from immunolake.sources.catalog import ensure_database, register_external_table, replace_table
+from immunolake.sources.catalog import (ensure_database, overwrite_partitions, register_external_table,
+                                           replace_table)
 
 
 @dataclass
@@ -89,13 +90,9 @@ def incremental_fact_refresh(spark: SparkSession, fact_table: str, new_bronze: D
     current = spark.table(fact_table).join(years, "year", "left_semi")
     kept = current.join(cells, ["country_code", "year"], "left_anti")
     rebuilt = kept.select(*FACT_COLUMNS).unionByName(fresh.select(*FACT_COLUMNS)).checkpoint()
-    table_cols = spark.table(fact_table).columns
     # An affected year whose rows all disappear keeps no partition to overwrite,
     # so such years are cleared first.
     emptied = years.join(rebuilt.select("year").distinct(), "year", "left_anti")
     for (year,) in emptied.collect():
         spark.sql(f"ALTER TABLE {fact_table} DROP IF EXISTS PARTITION (year = {int(year)})")
-    rebuilt.select(*table_cols).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").insertInto(fact_table)
-    spark.catalog.refreshTable(fact_table)
-    return spark.table(fact_table).select(*FACT_COLUMNS)
+    return overwrite_partitions(rebuilt, fact_table).select(*FACT_COLUMNS)

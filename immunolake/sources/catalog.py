@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -24,12 +25,40 @@ def register_external_table(spark: SparkSession, name: str, location: str,
     """
     ensure_database(spark, name)
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-    spark.catalog.createTable(name, path=location, source="parquet", schema=schema)
     if partition_by:
+        # The catalog's own call cannot name partition columns.
+        parts = ", ".join(f"`{c}`" for c in partition_by)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        place = location.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"CREATE TABLE {_quote(name)} ({columns}) USING parquet PARTITIONED BY ({parts}) "
+                  f"LOCATION '{place}'")
         spark.catalog.recoverPartitions(name)
+    else:
+        spark.catalog.createTable(name, path=location, source="parquet", schema=schema)
     return spark.table(name)
 
 
+def overwrite_partitions(df: DataFrame, name: str) -> DataFrame:
+    """Replace only the table partitions that ``df`` has rows for.
+
+    The files are written to the table's own folder, where the writer's option
+    holds; an insert into the table would follow the session's overwrite mode,
+    which by default replaces every partition."""
+    spark = df.sparkSession
+    partitions = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    about = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").where("col_name = 'Location'")
+    (df.select(*spark.table(name).columns).write.mode("overwrite").format("parquet")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).save(about.first().data_type))
+    spark.catalog.recoverPartitions(name)
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
+def path_missing(error: Exception) -> bool:
+    """Whether a read failed only because nothing was written there yet."""
+    return isinstance(error, AnalysisException) and error.getCondition() == "PATH_NOT_FOUND"
+
+
 def publish_view(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Publish a lazy relation under a stable name (a view, not a copy)."""
     df.createOrReplaceTempView(name)

@@ -58,7 +58,7 @@ class _FeedReader(DataSourceReader):
             status = err.code
             body = err.read().decode("utf-8", errors="replace") if err.fp else None
         except (urllib.error.URLError, OSError):
-            status, body = 404, None
+            status, body = 0, None  # no answer came
         landed_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         yield (code, fetched_at, landed_at, status, body)
 

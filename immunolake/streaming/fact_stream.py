@@ -16,6 +16,7 @@ depend on how often a batch ran.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,7 +25,7 @@ from immunolake.operators import fact as fact_ops
 from immunolake.operators.staging import stage_observations
 from immunolake.schemas import BRONZE_SCHEMA
 from immunolake.session import checkpoint_root
-from immunolake.sources.catalog import replace_table
+from immunolake.sources.catalog import overwrite_partitions, path_missing, replace_table
 
 
 def read_bronze_stream(spark: SparkSession, landing_dir: str,
@@ -104,7 +105,9 @@ class FactPublisher:
     def _current_cells(self) -> DataFrame:
         try:
             return self.spark.read.schema(CELL_SCHEMA).parquet(self.cells_path)
-        except Exception:
+        except AnalysisException as error:
+            if not path_missing(error):
+                raise
             return self.spark.createDataFrame([], CELL_SCHEMA)
 
     def __call__(self, updated: DataFrame, batch_id: int) -> None:
@@ -120,9 +123,7 @@ class FactPublisher:
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("bucket").parquet(self.cells_path)
         fact = fact_from_state(merged).withColumn("bucket", cell_bucket(self.n_buckets))
-        table_cols = spark.table(self.fact_table).columns
-        fact.select(*table_cols).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").insertInto(self.fact_table)
+        overwrite_partitions(fact, self.fact_table)
         upd.unpersist()
 
 

@@ -13,6 +13,7 @@ and the Structured Streaming checkpoint makes sure no landed file is skipped.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +22,7 @@ from immunolake.functions import envelope
 from immunolake.plans.ingest import split_records
 from immunolake.sources.bronze import PARTITION_COLUMN, empty_partitions
 from immunolake.streaming.landed_counts import read_landed_bodies
+from immunolake.sources.catalog import overwrite_partitions, path_missing
 
 STATE_SCHEMA = "indicator_code string, fetched_at timestamp_ntz, fetch_id bigint, batch_id bigint"
 
@@ -38,7 +40,9 @@ class StreamIngest:
     def _prior_state(self, batch_id: int) -> DataFrame:
         try:
             state = self.spark.read.schema(STATE_SCHEMA).parquet(self.state_path)
-        except Exception:
+        except AnalysisException as error:
+            if not path_missing(error):
+                raise
             return self.spark.createDataFrame([], STATE_SCHEMA).drop("batch_id")
         prior = state.where(F.col("batch_id") < batch_id)
         # Newest state version written before this batch.
@@ -73,9 +77,7 @@ class StreamIngest:
                                             F.col("stamp"))
         quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("fetch_id").parquet(self.quarantine_path)
-        cols = spark.table(self.bronze_table).columns
-        records.select(*cols).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").insertInto(self.bronze_table)
+        overwrite_partitions(records, self.bronze_table)
         written = records.select(PARTITION_COLUMN).distinct()
         # Indicators replaced by an empty response: one per indicator at most.
         emptied = [r[0] for r in wins.select(PARTITION_COLUMN)

@@ -12,6 +12,7 @@ restart writes the same rows.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from immunolake.functions import envelope
 from immunolake.schemas import FEED_BODY_SCHEMA
 from immunolake.session import checkpoint_root
+from immunolake.sources.catalog import path_missing
 
 
 def read_landed_bodies(spark: SparkSession, landing_dir: str,
@@ -50,7 +52,9 @@ def read_hourly_counts(spark: SparkSession, output_path: str) -> DataFrame:
     """The published hourly counts (empty before the first micro-batch)."""
     try:
         df = spark.read.schema(COUNT_SCHEMA).parquet(output_path)
-    except Exception:
+    except AnalysisException as error:
+        if not path_missing(error):
+            raise
         df = spark.createDataFrame([], COUNT_SCHEMA)
     return df.select("indicator_code", "hour_start", "n_bodies", "n_records")
 

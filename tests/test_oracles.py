@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
+from comparing import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from immunolake import jobs
 from immunolake.operators import fact, profiling, quality, requests, series, serving, staging
 from immunolake.sources import bronze
