@@ -40,7 +40,8 @@ def text_to_long(col: Column) -> Column:
     )
 
 
-def double_rank_key(col: Column | str) -> Column:
-    """Order key for doubles where NULL and NaN rank below every number."""
+def double_rank(col: Column | str) -> Column:
+    """Order key for doubles: NULL below NaN, and NaN below every number."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.isNull() | F.isnan(c), F.lit(None).cast("double")).otherwise(c)
+    return F.struct(c.isNotNull().alias("known"), (~F.isnan(c)).alias("number"),
+                    F.when(~F.isnan(c), c).alias("value"))

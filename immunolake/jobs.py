@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from immunolake.operators import cohorts
 from immunolake.operators import fact as fact_ops
 from immunolake.operators import feeds, models
 from immunolake.operators import profiling, quality
@@ -19,11 +20,12 @@ from immunolake.operators import requests as request_ops
 from immunolake.operators import serving
 from immunolake.operators import series as series_ops
 from immunolake.operators.staging import stage_observations as _stage
+from immunolake.plans import ingest as ingest_plan
 from immunolake.plans import merge as merge_plan
 from immunolake.plans import refresh as refresh_plan
 from immunolake.session import checkpoint_root, scratch_path
 from immunolake.sources import bronze as bronze_io
-from immunolake.sources.catalog import replace_table
+from immunolake.sources.catalog import replace_table, warehouse_path
 from immunolake.sources.tables import HealthTables, load_tables, table_path
 
 # Catalog name of the gold fact table.
@@ -49,17 +51,18 @@ def stage_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coverage_vs_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the fact and replace the gold table with it in full."""
-    location = scratch_path(spark, "gold/fct_cases_vs_coverage")
-    return replace_table(spark, fact_frame(spark, tables_dir), FACT_TABLE, location)
+    location = f"{warehouse_path(spark)}/{FACT_TABLE.replace('.', '/')}"
+    published = replace_table(spark, fact_frame(spark, tables_dir), FACT_TABLE, location)
+    serving.ServingCache.of(spark, FACT_TABLE).release()
+    return published
 
 
 # --- dashboard questions --------------------------------------------------------------
 
 def serving_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild gold and return the cached serving extract, sorted by year."""
-    cache = serving.ServingCache(spark, FACT_TABLE)
     coverage_vs_cases(spark, tables_dir)
-    return cache.refresh()
+    return serving.ServingCache.of(spark, FACT_TABLE).frame
 
 
 def year_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,6 +172,26 @@ def approx_coverage_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
     return series_ops.approx_coverage_quantiles(_series(spark, tables_dir))
 
 
+# --- children concerned -----------------------------------------------------------------
+
+def dose_dropout_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Children with a vaccine's first dose but not its third, in percent."""
+    t = load_tables(spark, tables_dir)
+    return cohorts.dose_dropout_rate(t.raw_observations, t.countries, t.vaccine_doses)
+
+
+def cases_per_birth_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reported cases per thousand live births."""
+    t = load_tables(spark, tables_dir)
+    return cohorts.cases_per_birth_cohort(t.raw_observations, t.indicators, t.countries)
+
+
+def coverage_gap_to_target_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Countries and regions furthest below the coverage target."""
+    t = load_tables(spark, tables_dir)
+    return cohorts.coverage_gap_to_target_by_region(t.raw_observations, t.indicators, t.countries)
+
+
 # --- dashboard request log ------------------------------------------------------------
 
 def _materialized_fact(t: HealthTables) -> DataFrame:
@@ -361,6 +384,15 @@ def feed_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.feed_diff(t.raw_observations, t.feed_bodies)
 
 
+def refresh_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard series that applying the landed responses would change; writes nothing."""
+    t = load_tables(spark, tables_dir)
+    plan = ingest_plan.plan_feed_ingest(t.feed_bodies, t.fetch_runs)
+    bronze = ingest_plan.replaced_bronze(t.raw_observations, plan)
+    fact = fact_ops.coverage_vs_cases(_stage(bronze), t.indicators, t.countries, t.pairings)
+    return series_ops.series_changes(_series(spark, tables_dir), series_ops.country_year_series(fact))
+
+
 # --- bronze, refresh and merge ------------------------------------------------------------
 
 def scan_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -372,10 +404,10 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register bronze over its files, load the dimensions, publish silver and
     rebuild gold in full; the serving extract is refreshed afterwards."""
     t = load_tables(spark, tables_dir)
-    serving_cache = serving.ServingCache(spark, refresh_plan.TableNames().gold)
+    serving_cache = serving.ServingCache.of(spark, refresh_plan.TableNames().gold)
     return refresh_plan.full_refresh(
         spark, table_path(tables_dir, "raw_observations"), t.indicators, t.countries,
-        t.pairings, scratch_path(spark, "warehouse"), serving=serving_cache)
+        t.pairings, warehouse_path(spark), serving=serving_cache)
 
 
 # Catalog name of the per-Id current-record table.

@@ -8,6 +8,8 @@ record rows that come out are spread over tasks like any other rows.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -229,38 +231,76 @@ def resume_stopped_runs(runs: DataFrame, bodies: DataFrame) -> DataFrame:
 
 # --- landing order ------------------------------------------------------------------------
 
-# Width of the time buckets used to find responses fetched while another was
-# in flight.
-LANDING_BUCKET_SECONDS = 3600
-
-
-def late_landings(bodies: DataFrame, bucket_seconds: int = LANDING_BUCKET_SECONDS) -> DataFrame:
+# Tiles that the log is cut into, by fetch_id and by fetch time.
+LANDING_TILES = 128
+
+
+def _earlier_below(keys: np.ndarray, times: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each row, the total weight of rows with a smaller key and a later time.
+
+    Rows are taken from the latest time on; blocks of twice the width each turn
+    add what their first half holds below the keys of their second half."""
+    order = np.lexsort((-keys, -times))
+    rank, weight = np.unique(keys[order], return_inverse=True)[1], weights[order]
+    place, total, width = np.arange(len(order)), np.zeros(len(order), np.int64), 1
+    while width < len(order):
+        block, second = place // (2 * width), place // width % 2 == 1
+        at = block * len(order) + rank
+        first = np.flatnonzero(~second)
+        first = first[np.argsort(at[first], kind="stable")]
+        below = np.concatenate([[0], np.cumsum(weight[first])])
+        ends = np.searchsorted(at[first], at[second])
+        starts = np.searchsorted(at[first], block[second] * len(order))
+        total[second] += below[ends] - below[starts]
+        width *= 2
+    out = np.empty_like(total)
+    out[order] = total
+    return out
+
+
+def late_landings(bodies: DataFrame, tiles: int = LANDING_TILES) -> DataFrame:
     """Responses overtaken by responses that were fetched after them but
     landed first (smaller fetch_id, the landing order).
 
-    Landing order is fetch_id, so a response that overtook R landed no later
-    than R and was fetched while R was in flight: its fetched_at lies in
-    (R.fetched_at, R.landed_at]. The pairs are found with a bucketed range
-    join on that interval instead of comparing every pair of responses.
+    The log is cut into tiles of about equal size by fetch_id and again by fetch
+    time. Whole tiles before and above a response are counted from a table of
+    ``tiles`` x ``tiles`` numbers; only rows that share one of its two tiles are
+    compared, and those of one fetch time count as one. No pairs are made.
     """
-    meta = bodies.select("fetch_id", "indicator_code", "fetched_at", "landed_at")
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-    def secs(c: str) -> Column:
-        micros = F.timestamp_diff("MICROSECOND", epoch, F.col(c))
-        return F.floor(micros / (bucket_seconds * 1e6))
-
-    late = meta.select(
-        F.col("fetch_id").alias("r_id"), F.col("fetched_at").alias("r_fetched"),
-        F.explode(F.sequence(secs("fetched_at"), F.greatest(secs("fetched_at"), secs("landed_at"))))
-        .alias("bucket"))
-    early = meta.select(F.col("fetch_id").alias("s_id"), F.col("fetched_at").alias("s_fetched"),
-                        secs("fetched_at").alias("bucket"))
-    pairs = late.join(early, "bucket").where(
-        (F.col("s_id") < F.col("r_id")) & (F.col("s_fetched") > F.col("r_fetched")))
-    counts = pairs.groupBy("r_id").agg(F.countDistinct("s_id").alias("n_overtaken"))
+    meta = bodies.select("fetch_id", F.timestamp_diff("MICROSECOND", epoch, F.col("fetched_at")).alias("at"))
+    shares = [i / tiles for i in range(1, tiles)]
+    cuts = meta.agg(F.percentile_approx("fetch_id", shares), F.percentile_approx("at", shares)).first()
+    id_cuts, time_cuts = (np.array(sorted(set(c or [])), np.int64) for c in cuts)
+
+    @F.pandas_udf("int")
+    def id_tile(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(id_cuts, ids, "right"))
+
+    @F.pandas_udf("int")
+    def time_tile(times: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(time_cuts, times, "right"))
+
+    placed = meta.withColumn("id_tile", id_tile("fetch_id")).withColumn("time_tile", time_tile("at"))
+    cells = placed.groupBy("id_tile", "time_tile", "at").agg(F.count("*").alias("n"))
+    grid = np.zeros((tiles + 1, tiles + 1), np.int64)  # whole tiles before, above
+    for r in cells.groupBy("id_tile", "time_tile").agg(F.sum("n").alias("n")).toLocalIterator():
+        grid[r.id_tile + 1:, :r.time_tile] += r.n
+
+    def within_ids(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, times = rows["fetch_id"].to_numpy(), rows["at"].to_numpy()
+        return rows[["fetch_id", "id_tile", "at"]].assign(inside=_earlier_below(ids, times, np.ones_like(ids)))
+
+    def within_times(rows: pd.DataFrame) -> pd.DataFrame:
+        before = _earlier_below(*(rows[c].to_numpy(np.int64) for c in ("id_tile", "at", "n")))
+        return rows[["id_tile", "at"]].assign(before=before + grid[rows["id_tile"], rows["time_tile"]])
+
+    inside = placed.groupBy("id_tile").applyInPandas(within_ids, "fetch_id long, id_tile int, at long, inside long")
+    before = cells.groupBy("time_tile").applyInPandas(within_times, "id_tile int, at long, before long")
+    counts = inside.join(before, ["id_tile", "at"]).select(
+        "fetch_id", (F.col("inside") + F.col("before")).alias("n_overtaken")).where("n_overtaken > 0")
     delay = F.timestamp_diff("MICROSECOND", F.col("fetched_at"), F.col("landed_at")) / 1e6
-    return meta.join(counts, meta.fetch_id == counts.r_id).select(
+    return bodies.join(counts, "fetch_id").select(
         "fetch_id", "indicator_code", "fetched_at", "landed_at", "n_overtaken",
         delay.alias("delay_seconds"))
 

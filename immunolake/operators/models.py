@@ -10,45 +10,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from immunolake.operators.series import SERIES_KEY, coverage_gap_fill
+from immunolake.operators.series import SERIES_KEY
 
 GROUP = ["disease_name", "vax_name"]
 
-# Calendar years a coverage trajectory spans when countries are compared.
-TRAJECTORY_YEARS = (1980, 2025)
-# Clusters per group, iterations at most, and the fewest known years a
-# country needs to take part.
+# Clusters per group, and iterations at most.
 DEFAULT_K = 4
-MAX_ITERATIONS = 20
-MIN_KNOWN_YEARS = 3
+MAX_ITERATIONS = 100
 
 
-def coverage_trajectories(series: DataFrame, years: tuple[int, int] = TRAJECTORY_YEARS,
-                          min_known: int = MIN_KNOWN_YEARS) -> DataFrame:
-    """Each country's coverage on every year of the window, centred on its
+def coverage_trajectories(series: DataFrame) -> DataFrame:
+    """Each country's coverage on every year that its group reports, centred on its
     own mean so that trajectories compare by shape, not level.
 
-    Missing years inside a country's reported span are interpolated;
-    before the first and after the last reported year the nearest reported
-    value carries on. Columns: disease_name, vax_name, country_code, year, x.
+    Years that a country lacks are interpolated between its neighbouring reported
+    years; before the first and after the last one the nearest value carries on.
+    Only reported years count, so a stray far year adds one point, not a range.
+    Columns: disease_name, vax_name, country_code, year, x.
     """
-    lo, hi = years
-    in_window = series.where(F.col("year").between(lo, hi))
-    known = in_window.where(F.col("coverage").isNotNull()).groupBy(*SERIES_KEY).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min_by("coverage", "year").alias("_first"), F.max_by("coverage", "year").alias("_last"),
-        F.min("year").alias("_y0"), F.max("year").alias("_y1")).where(F.col("_n") >= min_known)
-    filled = coverage_gap_fill(in_window).select(*SERIES_KEY, "year", "coverage")
-    grid = known.select(*SERIES_KEY, "_first", "_last", "_y0", "_y1",
-                        F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("year"))
-    full = grid.join(filled, [*SERIES_KEY, "year"], "left").select(
+    known = series.where(F.col("coverage").isNotNull()).select(*SERIES_KEY, "year", "coverage")
+    grid = known.select(*SERIES_KEY).distinct().join(known.select(*GROUP, "year").distinct(), GROUP)
+    point = F.when(F.col("coverage").isNotNull(), F.struct("year", "coverage"))
+    by_year = Window.partitionBy(*SERIES_KEY).orderBy("year")
+    full = grid.join(known, [*SERIES_KEY, "year"], "left").select(
         *SERIES_KEY, "year",
-        F.when(F.col("year") < F.col("_y0"), F.col("_first"))
-        .when(F.col("year") > F.col("_y1"), F.col("_last"))
-        .otherwise(F.col("coverage")).alias("_v"))
+        F.last(point, True).over(by_year.rowsBetween(Window.unboundedPreceding, 0)).alias("_a"),
+        F.first(point, True).over(by_year.rowsBetween(0, Window.unboundedFollowing)).alias("_b"))
+    part = F.try_divide(F.col("year") - F.col("_a.year"), F.col("_b.year") - F.col("_a.year"))
+    between = F.col("_a.coverage") + (F.col("_b.coverage") - F.col("_a.coverage")) * part
+    value = F.coalesce(between, "_a.coverage", "_b.coverage")
     mean = F.avg("_v").over(Window.partitionBy(*SERIES_KEY))
-    return full.select("disease_name", "vax_name", "country_code", "year",
-                       (F.col("_v") - mean).alias("x"))
+    return full.withColumn("_v", value).select(
+        "disease_name", "vax_name", "country_code", "year", (F.col("_v") - mean).alias("x"))
 
 
 def _assign(points: DataFrame, centres: DataFrame) -> DataFrame:
@@ -72,7 +65,7 @@ def country_clustering(series: DataFrame, k: int = DEFAULT_K,
     so the plan does not grow with them.
 
     Columns: disease_name, vax_name, country_code, cluster, distance,
-    cluster_size, iterations.
+    cluster_size, iterations, settled (whether the last one moved no country).
     """
     points = coverage_trajectories(series).checkpoint()
     countries = points.select(*GROUP, "country_code").distinct()
@@ -82,7 +75,7 @@ def country_clustering(series: DataFrame, k: int = DEFAULT_K,
     centres = points.join(seeds, [*GROUP, "country_code"]).select(
         *GROUP, "cluster", "year", F.col("x").alias("c")).checkpoint()
     assigned = _assign(points, centres).checkpoint()
-    iterations = 1
+    iterations, settled = 1, False
     while iterations < max_iterations:
         centres = points.join(assigned.select(*GROUP, "country_code", "cluster"),
                               [*GROUP, "country_code"]).groupBy(*GROUP, "cluster", "year").agg(
@@ -93,13 +86,14 @@ def country_clustering(series: DataFrame, k: int = DEFAULT_K,
             F.col("n.cluster") != F.col("o.cluster")).limit(1).count()
         assigned = moved
         iterations += 1
-        if changed == 0:
+        settled = changed == 0
+        if settled:
             break
     size = F.count(F.lit(1)).over(Window.partitionBy(*GROUP, "cluster"))
     return assigned.select(
         *GROUP, "country_code", F.col("cluster").cast("int").alias("cluster"),
         F.sqrt("dist2").alias("distance"), size.alias("cluster_size"),
-        F.lit(iterations).alias("iterations"))
+        F.lit(iterations).alias("iterations"), F.lit(settled).alias("settled"))
 
 
 def forecast_training_pairs(series: DataFrame) -> DataFrame:

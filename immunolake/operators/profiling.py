@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from immunolake.functions.numeric import double_rank_key
+from immunolake.functions.numeric import double_rank
 from immunolake.functions.rows import row_fingerprint
 from immunolake.plans.sizing import partitions_for
 from immunolake.schemas import BRONZE_COLUMNS
@@ -94,15 +94,13 @@ def record_instant(date_text: F.Column) -> F.Column:
 
 def latest_record_versions(bronze: DataFrame) -> DataFrame:
     """One row per Id: the latest revision by update instant, then later load,
-    then larger value (NULL and NaN below numbers); unreadable dates rank
+    then larger value (NULL below NaN below numbers); unreadable dates rank
     below readable ones. Picked with ``max_by`` per Id, a partial aggregate
     with no sort."""
     when = record_instant(F.col("Date"))
-    value_key = double_rank_key("NumericValue")
     order = F.struct(
         when.isNotNull().alias("k1"), F.coalesce(when, F.lit(None).cast("timestamp_ntz")).alias("k2"),
-        F.col("ingestion_timestamp").alias("k3"), value_key.isNotNull().alias("k4"),
-        value_key.alias("k5"))
+        F.col("ingestion_timestamp").alias("k3"), double_rank("NumericValue").alias("k4"))
     row = F.struct(*[F.col(c) for c in BRONZE_COLUMNS])
     # Whole rows cross the shuffle here, so its width is sized from the input.
     by_id = bronze.repartition(partitions_for(bronze), "Id")
@@ -115,8 +113,8 @@ def revision_history(bronze: DataFrame) -> DataFrame:
     update instant.
 
     One pass per Id over its distinct rows: ``min_by``/``max_by`` on keys
-    ordered by (readable instant, instant, is-a-number, value) pick the value
-    at the first and last instant, NULL and NaN ranking below numbers.
+    ordered by (readable instant, instant, value) pick the value at the first
+    and last instant, NULL ranking below NaN and NaN below numbers.
     """
     fingerprint = row_fingerprint(bronze, BRONZE_COLUMNS)
     distinct_rows = bronze.select(
@@ -128,12 +126,8 @@ def revision_history(bronze: DataFrame) -> DataFrame:
              record_instant(F.col("Date")).alias("_at"))
     v = F.col("NumericValue")
     at = F.col("_at")
-    number = ~(v.isNull() | F.isnan(v))
-    value_key = F.when(number, v)
-    first_key = F.struct(at.isNull().alias("a"), at.alias("b"), number.alias("c"),
-                         value_key.alias("d"))
-    last_key = F.struct(at.isNotNull().alias("a"), at.alias("b"), number.alias("c"),
-                        value_key.alias("d"))
+    first_key = F.struct(at.isNull().alias("a"), at.alias("b"), double_rank(v).alias("c"))
+    last_key = F.struct(at.isNotNull().alias("a"), at.alias("b"), double_rank(v).alias("c"))
     g = distinct_rows.groupBy("Id").agg(
         F.count(F.lit(1)).alias("n_versions"),
         F.min("_at").alias("first_date"), F.max("_at").alias("last_date"),
@@ -169,7 +163,7 @@ LATEST_RECORD_VERSIONS_SQL = """
 SELECT * EXCLUDE (rn, ts) FROM (
   SELECT *, row_number() OVER (
     PARTITION BY Id ORDER BY ts IS NULL, ts DESC, ingestion_timestamp DESC,
-      (NumericValue IS NULL OR isnan(NumericValue)), NumericValue DESC) AS rn
+      NumericValue IS NULL, isnan(NumericValue), NumericValue DESC) AS rn
   FROM (SELECT *, try_cast(Date AS TIMESTAMPTZ) AS ts FROM raw_observations))
 WHERE rn = 1"""
 
@@ -181,7 +175,7 @@ WITH d AS (SELECT DISTINCT * FROM raw_observations)
                min(indicator_code) AS indicator_code FROM x GROUP BY Id HAVING count(*) > 1)
 SELECT g.Id, g.indicator_code, g.n_versions, g.first_date, g.last_date,
   (SELECT v FROM x WHERE x.Id = g.Id AND x.ts = g.first_date
-   ORDER BY (v IS NOT NULL AND NOT isnan(v)), v LIMIT 1) AS first_value,
+   ORDER BY v IS NOT NULL, NOT isnan(v), v LIMIT 1) AS first_value,
   (SELECT v FROM x WHERE x.Id = g.Id AND x.ts = g.last_date
-   ORDER BY (v IS NOT NULL AND NOT isnan(v)) DESC, v DESC LIMIT 1) AS last_value
+   ORDER BY v IS NULL, isnan(v), v DESC LIMIT 1) AS last_value
 FROM g"""

@@ -33,6 +33,26 @@ def country_year_series(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_fact_rows"))
 
 
+def series_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Series years that ``new`` adds, removes or changes against ``old``.
+
+    Numbers differ when they lie apart by more than a billionth of the larger one;
+    NULL differs from every number."""
+    key = ["country_code", "country_name", "disease_name", "vax_name", "year"]
+    side = lambda df, name: df.select(*key, F.lit(True).alias(f"_{name}"), F.col("cases").alias(f"{name}_cases"),
+                                      F.col("coverage").alias(f"{name}_coverage"))
+
+    def differ(column: str):
+        a, b = F.col(f"old_{column}"), F.col(f"new_{column}")
+        apart = F.abs(a - b) > 1e-9 * F.greatest(F.abs(a), F.abs(b))
+        return F.when(a.isNull() | b.isNull(), ~a.eqNullSafe(b)).otherwise(apart)
+
+    change = (F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed")
+              .when(differ("cases") | differ("coverage"), "changed"))
+    return side(old, "old").join(side(new, "new"), key, "full").withColumn("change", change).where(
+        "change is not null").select(*key, "change", "old_cases", "new_cases", "old_coverage", "new_coverage")
+
+
 def _series_window() -> Window:
     return Window.partitionBy(*SERIES_KEY).orderBy("year")
 

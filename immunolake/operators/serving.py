@@ -25,17 +25,25 @@ def serving_extract(fact: DataFrame) -> DataFrame:
 
 
 class ServingCache:
-    """The serving extract, read once and shared by every dashboard question.
+    """The serving extract of a published fact, read once and shared by every
+    dashboard question of the session.
 
-    ``refresh`` drops the cached copy and re-reads the fact table, which is
-    what a reader must do after the table is rebuilt.
+    After the table is rebuilt, ``release`` frees the cached copy; the next use of
+    ``frame`` reads the new fact.
     """
 
+    _held: dict[tuple[str, str], ServingCache] = {}
+
     def __init__(self, spark: SparkSession, table_name: str):
         self.spark = spark
         self.table_name = table_name
         self._frame: DataFrame | None = None
 
+    @classmethod
+    def of(cls, spark: SparkSession, table_name: str) -> ServingCache:
+        """The one cache that this application holds for a table."""
+        return cls._held.setdefault((spark.sparkContext.applicationId, table_name), cls(spark, table_name))
+
     @property
     def frame(self) -> DataFrame:
         if self._frame is None:
@@ -43,12 +51,11 @@ class ServingCache:
                 StorageLevel.MEMORY_AND_DISK)
         return self._frame
 
-    def refresh(self) -> DataFrame:
+    def release(self) -> None:
         if self._frame is not None:
             self._frame.unpersist()
             self._frame = None
         self.spark.catalog.refreshTable(self.table_name)
-        return self.frame
 
 
 def year_bounds(fact: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ class IngestPlan:
     chosen:     one row per replaced indicator: indicator_code, fetch_id,
                 run_id, stamp (the run's start).
     records:    the bronze rows that replace them (bronze columns + extra).
-    quarantine: fetch_id, ordinal, field, reason, indicator_code, raw_value.
+    quarantine: fetch_id, ordinal, field, reason, indicator_code, raw_value, from
+                every applied run, also where a later run replaced the response.
     """
 
     chosen: DataFrame
@@ -47,16 +48,20 @@ def _requested(runs: DataFrame) -> DataFrame:
     return runs.select("run_id", F.explode("indicators").alias("indicator_code")).distinct()
 
 
-def choose_responses(bodies: DataFrame, runs: DataFrame, stamp_from_run: bool = True) -> DataFrame:
-    """Per indicator, the response of the last applied run that requested it."""
+def applied_responses(bodies: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per applied run and requested indicator, the response that counts, with the run's start."""
     checked = feeds.checked_bodies(bodies)
     applied = feeds.applicable_runs(runs, checked).where("applicable").select("run_id")
     valid = checked.where(F.col("verdict").isin(*feeds.VALID_VERDICTS)).select(
         "fetch_id", "run_id", "indicator_code")
     per_run = valid.join(applied, "run_id").join(_requested(runs), ["run_id", "indicator_code"])
     per_run = per_run.groupBy("run_id", "indicator_code").agg(F.max("fetch_id").alias("fetch_id"))
-    started = runs.select("run_id", "started_at")
-    return per_run.join(started, "run_id").groupBy("indicator_code").agg(
+    return per_run.join(runs.select("run_id", "started_at"), "run_id")
+
+
+def choose_responses(applied: DataFrame) -> DataFrame:
+    """Per indicator, the response of the last applied run that requested it."""
+    return applied.groupBy("indicator_code").agg(
         F.max_by(F.struct("fetch_id", "run_id", "started_at"),
                  F.struct("started_at", "run_id")).alias("_c")
     ).select("indicator_code", F.col("_c.fetch_id").alias("fetch_id"),
@@ -88,8 +93,10 @@ def split_records(bodies: DataFrame, chosen: DataFrame, stamp: Column) -> tuple[
 
 
 def plan_feed_ingest(bodies: DataFrame, runs: DataFrame) -> IngestPlan:
-    chosen = choose_responses(bodies, runs)
-    records, quarantine = split_records(bodies, chosen, F.col("stamp"))
+    applied = applied_responses(bodies, runs)
+    chosen = choose_responses(applied)
+    records, _ = split_records(bodies, chosen, F.col("stamp"))
+    _, quarantine = split_records(bodies, applied.select("indicator_code", "fetch_id"), F.lit(None))
     return IngestPlan(chosen, records, quarantine)
 
 

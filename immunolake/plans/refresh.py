@@ -43,7 +43,7 @@ def full_refresh(spark: SparkSession, bronze_path: str, indicators: DataFrame,
     """Register bronze, load dimensions, publish silver and rebuild gold.
 
     Returns a fresh reader of the gold table. ``serving``, when given, is
-    refreshed after the rebuild so dashboard readers see the new fact.
+    released after the rebuild so dashboard readers see the new fact.
     """
     n = names or TableNames()
     root = warehouse_root.rstrip("/")
@@ -60,7 +60,7 @@ def full_refresh(spark: SparkSession, bronze_path: str, indicators: DataFrame,
                                       dims[n.pairings])
     result = replace_table(spark, gold, n.gold, f"{root}/{n.gold.replace('.', '/')}")
     if serving is not None:
-        serving.refresh()
+        serving.release()
     return result
 
 

@@ -138,6 +138,14 @@ PAIRING_SCHEMA = StructType(
     ]
 )
 
+VACCINE_DOSE_SCHEMA = StructType(
+    [
+        StructField("indicator_code", StringType()),
+        StructField("antigen", StringType()),
+        StructField("dose", IntegerType()),
+    ]
+)
+
 FEED_BODY_SCHEMA = StructType(
     [
         StructField("fetch_id", LongType()),
@@ -199,6 +207,7 @@ TABLE_SCHEMAS = {
     "indicators": INDICATOR_SCHEMA,
     "countries": COUNTRY_SCHEMA,
     "pairings": PAIRING_SCHEMA,
+    "vaccine_doses": VACCINE_DOSE_SCHEMA,
     "feed_bodies": FEED_BODY_SCHEMA,
     "fetch_runs": FETCH_RUN_SCHEMA,
     "view_requests": VIEW_REQUEST_SCHEMA,

@@ -11,6 +11,11 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+def warehouse_path(spark: SparkSession) -> str:
+    """The folder that keeps the session's published tables."""
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/published"
+
+
 def ensure_database(spark: SparkSession, qualified_name: str) -> None:
     if "." in qualified_name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{qualified_name.split('.')[0]}`")

@@ -53,6 +53,10 @@ class HealthTables:
     def pairings(self) -> DataFrame:
         return self._t("pairings")
 
+    @property
+    def vaccine_doses(self) -> DataFrame:
+        return self._t("vaccine_doses")
+
     @property
     def feed_bodies(self) -> DataFrame:
         return self._t("feed_bodies")

@@ -6,7 +6,7 @@ import math
 import os
 
 TABLES = ["raw_observations", "indicators", "countries", "pairings", "feed_bodies",
-          "fetch_runs", "view_requests"]
+          "fetch_runs", "view_requests", "vaccine_doses"]
 
 
 def duck(tables_dir: str):

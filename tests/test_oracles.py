@@ -11,7 +11,7 @@ import pytest
 
 from comparing import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from immunolake import jobs
-from immunolake.operators import fact, profiling, quality, requests, series, serving, staging
+from immunolake.operators import cohorts, fact, profiling, quality, requests, series, serving, staging
 from immunolake.sources import bronze
 
 ORACLES = {
@@ -60,6 +60,10 @@ ORACLES = {
                                profiling.INDICATOR_LOAD_SUMMARY_SQL),
     "duplicate_rows_report": (jobs.duplicate_rows_report, profiling.DUPLICATE_ROWS_REPORT_SQL),
     "revision_history": (jobs.revision_history, profiling.REVISION_HISTORY_SQL),
+    "dose_dropout_rate": (jobs.dose_dropout_rate, cohorts.DOSE_DROPOUT_RATE_SQL),
+    "cases_per_birth_cohort": (jobs.cases_per_birth_cohort, cohorts.CASES_PER_BIRTH_COHORT_SQL),
+    "coverage_gap_to_target_by_region": (jobs.coverage_gap_to_target_by_region,
+                                         cohorts.COVERAGE_GAP_TO_TARGET_BY_REGION_SQL),
     "scan_bronze": (jobs.scan_bronze, bronze.SCAN_BRONZE_SQL),
 }
 
