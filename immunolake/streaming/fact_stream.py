@@ -130,7 +130,8 @@ class FactPublisher:
 def start_fact_stream(spark: SparkSession, landing_dir: str, indicators: DataFrame,
                       countries: DataFrame, pairings: DataFrame, fact_table: str,
                       table_location: str, checkpoint_dir: str, available_now: bool = True,
-                      n_buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+                      n_buckets: int = DEFAULT_BUCKETS,
+                      max_files_per_trigger: int = 1) -> StreamingQuery:
     """Maintain and publish the fact while bronze files land in ``landing_dir``.
 
     ``checkpoint_dir`` holds the query checkpoint (with the aggregate state)
@@ -144,7 +145,7 @@ def start_fact_stream(spark: SparkSession, landing_dir: str, indicators: DataFra
         replace_table(spark, empty, fact_table, table_location, partition_by=["bucket"])
     checkpoint_root(spark)
     publisher = FactPublisher(spark, f"{root}/cells", fact_table, n_buckets)
-    state = cell_state(cell_contributions(read_bronze_stream(spark, landing_dir), indicators,
+    state = cell_state(cell_contributions(read_bronze_stream(spark, landing_dir, max_files_per_trigger), indicators,
                                           countries, pairings))
     writer = (state.writeStream.outputMode("update").foreachBatch(publisher)
               .option("checkpointLocation", f"{root}/query"))

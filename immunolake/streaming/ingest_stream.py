@@ -95,7 +95,8 @@ class StreamIngest:
 
 
 def start_stream_ingest(spark: SparkSession, landing_dir: str, bronze_table: str,
-                        work_dir: str, available_now: bool = True) -> StreamingQuery:
+                        work_dir: str, available_now: bool = True,
+                        max_files_per_trigger: int = 1) -> StreamingQuery:
     """Run the streaming ingest over a landing folder.
 
     ``work_dir`` holds the query checkpoint, the applied-fetch state and the
@@ -103,7 +104,7 @@ def start_stream_ingest(spark: SparkSession, landing_dir: str, bronze_table: str
     """
     root = work_dir.rstrip("/")
     handler = StreamIngest(spark, bronze_table, f"{root}/applied", f"{root}/quarantine")
-    writer = (read_landed_bodies(spark, landing_dir).writeStream.foreachBatch(handler)
+    writer = (read_landed_bodies(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(handler)
               .option("checkpointLocation", f"{root}/checkpoint"))
     if available_now:
         writer = writer.trigger(availableNow=True)

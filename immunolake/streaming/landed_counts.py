@@ -81,11 +81,12 @@ class HourlyPublisher:
 
 
 def start_hourly_counts(spark: SparkSession, landing_dir: str, output_path: str,
-                        checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+                        checkpoint_dir: str, available_now: bool = True,
+                        max_files_per_trigger: int = 1) -> StreamingQuery:
     """Run the hourly count over a landing folder, publishing to Parquet
     partitioned by day; read the result with ``read_hourly_counts``."""
     checkpoint_root(spark)
-    writer = (hourly_counts(read_landed_bodies(spark, landing_dir)).writeStream
+    writer = (hourly_counts(read_landed_bodies(spark, landing_dir, max_files_per_trigger)).writeStream
               .outputMode("update").foreachBatch(HourlyPublisher(spark, output_path))
               .option("checkpointLocation", checkpoint_dir))
     if available_now:

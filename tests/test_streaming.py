@@ -106,3 +106,13 @@ def test_streamed_fact_equals_batch_fact(spark, small_tables_dir):
     for a, b in zip(got, want):
         assert a[:6] == b[:6]
         assert (a[6] is None and b[6] is None) or abs(a[6] - b[6]) <= 1e-6 * max(1.0, abs(b[6]))
+
+
+def test_several_files_in_one_micro_batch(spark):
+    landing, out = fresh(spark, "land"), fresh(spark, "hourly")
+    for i in range(3):
+        land(spark, landing, i, bodies_df(spark, [(i, "A", T0, 5, body(record(i)))]))
+    query = start_hourly_counts(spark, landing, out, fresh(spark, "ckpt"), max_files_per_trigger=10)
+    query.awaitTermination()
+    assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [3]
+    assert [(r.n_bodies, r.n_records) for r in read_hourly_counts(spark, out).collect()] == [(3, 3)]
