@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from immunolake.operators import cohorts
 from immunolake.operators import fact as fact_ops
-from immunolake.operators import feeds, models
+from immunolake.operators import feeds, history, models
 from immunolake.operators import profiling, quality
 from immunolake.operators import requests as request_ops
 from immunolake.operators import serving
@@ -30,6 +30,8 @@ from immunolake.sources.tables import HealthTables, load_tables, table_path
 
 # Catalog name of the gold fact table.
 FACT_TABLE = "gold.fct_cases_vs_coverage"
+# Catalog name of the feed records' history.
+HISTORY_TABLE = "silver.feed_record_history"
 
 
 def _fact(t: HealthTables) -> DataFrame:
@@ -53,7 +55,9 @@ def coverage_vs_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the fact and replace the gold table with it in full."""
     location = f"{warehouse_path(spark)}/{FACT_TABLE.replace('.', '/')}"
     published = replace_table(spark, fact_frame(spark, tables_dir), FACT_TABLE, location)
-    serving.ServingCache.of(spark, FACT_TABLE).release()
+    cache = serving.ServingCache.of(spark, FACT_TABLE)
+    cache.release()
+    cache.source = tables_dir
     return published
 
 
@@ -65,6 +69,17 @@ def serving_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.ServingCache.of(spark, FACT_TABLE).frame
 
 
+def serve_dashboard_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every request's page from the shared extract of the published fact.
+
+    The fact is built only if none was published from these tables yet; later calls
+    reuse the extract until a rebuild renews it."""
+    cache = serving.ServingCache.of(spark, FACT_TABLE)
+    if cache.source != tables_dir or not spark.catalog.tableExists(FACT_TABLE):
+        coverage_vs_cases(spark, tables_dir)
+    return request_ops.dashboard_pages(cache.frame, load_tables(spark, tables_dir).view_requests)
+
+
 def year_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Smallest and largest fact year."""
     return serving.year_bounds(fact_frame(spark, tables_dir))
@@ -356,6 +371,13 @@ def resume_stopped_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.resume_stopped_runs(t.fetch_runs, t.feed_bodies)
 
 
+def feed_record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write, as a table, from when until when each feed record held which value."""
+    t = load_tables(spark, tables_dir)
+    return replace_table(spark, history.feed_record_history(t.raw_observations, t.feed_bodies), HISTORY_TABLE,
+                         f"{warehouse_path(spark)}/{HISTORY_TABLE.replace('.', '/')}")
+
+
 def quarantined_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records held out of bronze for non-numeric text."""
     return feeds.quarantined_records(load_tables(spark, tables_dir).feed_bodies)
@@ -405,6 +427,7 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     rebuild gold in full; the serving extract is refreshed afterwards."""
     t = load_tables(spark, tables_dir)
     serving_cache = serving.ServingCache.of(spark, refresh_plan.TableNames().gold)
+    serving_cache.source = tables_dir
     return refresh_plan.full_refresh(
         spark, table_path(tables_dir, "raw_observations"), t.indicators, t.countries,
         t.pairings, warehouse_path(spark), serving=serving_cache)

@@ -8,7 +8,7 @@ and answer all requests of a log at once, as joins on the request's keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from immunolake.functions.labels import cases_series_label, coverage_series_label
@@ -110,6 +110,49 @@ def request_map_rows(fact: DataFrame, requests: DataFrame) -> DataFrame:
     ).select("request_id", "country_code", "country_name", "vax_coverage")
 
 
+_TIMELINE = ("array<struct<role:string,country_name:string,year:bigint,reported_cases:double,"
+             "vax_coverage:double,vax_name:string>>")
+_SUMMARY = "array<struct<role:string,country_name:string,peak_label:string,avg_label:string>>"
+_MAP_ROWS = "array<struct<country_code:string,country_name:string,vax_coverage:double>>"
+
+
+def dashboard_pages(fact: DataFrame, requests: DataFrame) -> DataFrame:
+    """The whole page of every request with a known disease: timeline, summary and map.
+
+    The fact is first folded into one ordered list per country and disease and one
+    per disease and year; requests then only look their lists up, so no request's
+    rows are shuffled or sorted. Lists without rows are empty."""
+    lines = fact.groupBy("disease_name", "country_name").agg(F.sort_array(F.collect_list(
+        F.struct("year", "vax_name", "vax_coverage", "reported_cases"))).alias("lines"))
+    countries = lines.join(serving.country_summaries(fact).select(
+        "disease_name", "country_name", "peak_label", "avg_label"), ["disease_name", "country_name"])
+    maps = fact.groupBy("disease_name", F.col("year").alias("map_year")).agg(F.sort_array(F.collect_list(
+        F.struct("country_code", "vax_coverage", "country_name"))).alias("places"))
+
+    pages = _resolve(fact, requests).where("disease_ok").join(maps, ["disease_name", "map_year"], "left")
+    for role in ("primary", "comparison"):
+        found = countries.select("disease_name", F.col("country_name").alias(f"{role}_country"),
+                                 F.struct("lines", "peak_label", "avg_label").alias(role))
+        pages = pages.join(found, ["disease_name", f"{role}_country"], "left")
+
+    def timeline(role: str) -> Column:
+        rows = F.transform(F.col(role)["lines"], lambda x: F.struct(
+            F.lit(role), F.col(f"{role}_country"), x["year"], x["reported_cases"], x["vax_coverage"], x["vax_name"]))
+        return F.coalesce(rows.cast(_TIMELINE), F.array().cast(_TIMELINE))
+
+    def summary(role: str) -> Column:
+        row = F.array(F.struct(F.lit(role), F.col(f"{role}_country"), F.col(role)["peak_label"],
+                               F.col(role)["avg_label"])).cast(_SUMMARY)
+        return F.when(F.col(role).isNotNull(), row).otherwise(F.array().cast(_SUMMARY))
+
+    places = F.transform("places", lambda x: F.struct(x["country_code"], x["country_name"], x["vax_coverage"]))
+    return pages.select(
+        "request_id", "disease_name", "map_year", "vax_name",
+        F.concat(timeline("primary"), timeline("comparison")).alias("timeline"),
+        F.concat(summary("primary"), summary("comparison")).alias("summary"),
+        F.coalesce(places.cast(_MAP_ROWS), F.array().cast(_MAP_ROWS)).alias("map_rows"))
+
+
 # Reference SQL ----------------------------------------------------------------------------
 
 _RESOLVED_CTE = """

@@ -43,6 +43,19 @@ def register_external_table(spark: SparkSession, name: str, location: str,
     return spark.table(name)
 
 
+def register_partitioned_folder(spark: SparkSession, name: str, location: str,
+                                schema: StructType, key: str) -> DataFrame:
+    """Name a folder that keeps one subfolder per value of the text column ``key``.
+
+    Nothing is copied; registering again picks up added, replaced and removed
+    subfolders. Partitioned folders store empty text as the null partition. As the
+    key is never null, the name is a view over the files that gives it back as ''."""
+    register_external_table(spark, f"{name}_files", location, schema, partition_by=[key])
+    columns = ", ".join(f"coalesce(`{c}`, '') AS `{c}`" if c == key else f"`{c}`" for c in schema.fieldNames())
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS SELECT {columns} FROM {_quote(name + '_files')}")
+    return spark.table(name)
+
+
 def overwrite_partitions(df: DataFrame, name: str) -> DataFrame:
     """Replace only the table partitions that ``df`` has rows for.
 
