@@ -1,13 +1,14 @@
 """Quality rules whose cutoffs carry a statistical guarantee.
 
-Every rule rejects a document when one of its shares (symbols, shouting,
-repeated lines, repeated word windows) lies above a cutoff. Cutoffs are chosen
-per stratum, the document's language, on labelled documents: an exact binomial
-test must show that the rule rejects at most a given share of the good ones.
-Candidates are tested from the most lenient on and the first failure ends the
-search, so a rule's candidates need no correction among themselves; the
-confidence is divided among all strata and rules. A stratum with too few labels
-to certify anything keeps all that the base rules keep.
+A document's shares of symbols, shouting, repeated lines and repeated word windows
+are each measured against a usual limit; the largest is its score. Documents whose
+score lies above a cutoff are rejected. Cutoffs are chosen per stratum on labelled
+documents: an exact binomial test must show that at most a given share of the good
+ones is rejected. Candidates are tested from the most lenient on and the first
+failure ends the search, so they need no correction among themselves; the confidence
+is divided among the strata. A stratum is a language, or all languages together that
+have too few labels to certify anything alone. If those have too few together, or a
+language has no labels, all is kept that the base rules keep.
 """
 
 from __future__ import annotations
@@ -31,11 +32,11 @@ CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ!"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_loud"]
 COUNTS_TYPE = ", ".join(f"{c} long" for c in COUNTS)
 
-# Each rule's share of a document, as numerator and denominator.
-RULES = {"symbols": ("n_symbols", "word_chars"), "shouting": ("n_loud", "word_chars"),
-         "repeated_lines": ("n_dup_lines", "n_lines"), "repeated_words": ("n_repeat_words", "n_words")}
-STEPS = 50  # candidate cutoffs are the multiples of 1/50
-FALSE_REJECTIONS = 0.02  # of the good documents of a stratum, by all rules together
+# Each rule's share of a document, as numerator and denominator, and how often its usual limit goes into 1.
+RULES = {"symbols": ("n_symbols", "word_chars", 10), "shouting": ("n_loud", "word_chars", 3),
+         "repeated_lines": ("n_dup_lines", "n_lines", 3), "repeated_words": ("n_repeat_words", "n_words", 5)}
+STEPS = 50  # candidate cutoffs, a fifth of the limits apart
+FALSE_REJECTIONS = 0.02  # of the good documents of a stratum
 ERROR = 0.05  # chance that any stratum exceeds that
 
 
@@ -77,10 +78,11 @@ def base_failed(counts: Column) -> Column:
             | (100 * counts["n_repeat_words"] > 50 * counts["n_words"]))
 
 
-def _step(counts: Column, rule: str) -> Column:
-    """The share in steps, rounded up: a cutoff of k steps rejects what lies above k."""
-    part, whole = (counts[c] for c in RULES[rule])
-    return F.when(whole > 0, F.least(F.ceil(part * STEPS / whole), F.lit(STEPS))).otherwise(0)
+def _step(counts: Column) -> Column:
+    """The score in steps, rounded up: a cutoff of k steps rejects what lies above k."""
+    steps = [F.when(counts[whole] > 0, F.ceil(counts[part] * (5 * times) / counts[whole])).otherwise(0)
+             for part, whole, times in RULES.values()]
+    return F.least(F.greatest(*steps), F.lit(STEPS)).cast("int")
 
 
 def at_most(rejected: int, good: int, share: float) -> float:
@@ -111,42 +113,41 @@ def choose_cutoff(good: list[int], bad: list[int], share: float, error: float) -
 
 
 def fit_cutoffs(counted: DataFrame, labels: DataFrame,
-                false_rejections: float = FALSE_REJECTIONS, error: float = ERROR
-                ) -> dict[str, dict[str, int]]:
-    """Cutoffs by rule and stratum from ``counted`` (doc_id, lang, counts).
+                false_rejections: float = FALSE_REJECTIONS, error: float = ERROR) -> dict[str, int]:
+    """Cutoffs by language from ``counted`` (doc_id, lang, counts).
 
     ``labels`` has doc_id and quality, 1 for good; where a document has several,
-    the best counts. Only histograms by stratum and rule reach the driver."""
+    the best counts. Only histograms by language reach the driver."""
     labelled = (labels.where("doc_id is not null and quality is not null")
                 .groupBy("doc_id").agg(F.max("quality").alias("quality")))
     known = (counted.where(~base_failed(F.col("counts"))).join(broadcast_if_small(labelled), "doc_id")
-             .select(F.coalesce("lang", F.lit("")).alias("stratum"), "quality",
-                     F.explode(F.array(*[F.struct(F.lit(r).alias("rule"),
-                                                  _step(F.col("counts"), r).cast("int").alias("step"))
-                                         for r in RULES])).alias("at")))
+             .select(F.coalesce("lang", F.lit("")).alias("lang"), "quality", _step(F.col("counts")).alias("step")))
     tallies: dict = {}
-    for row in (known.groupBy("stratum", "at.rule", "at.step")
+    for row in (known.groupBy("lang", "step")
                 .agg(F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") != 1).alias("bad"))
                 .toLocalIterator()):
-        good, bad = tallies.setdefault((row.rule, row.stratum), ([0] * (STEPS + 1), [0] * (STEPS + 1)))
+        good, bad = tallies.setdefault(row.lang, ([0] * (STEPS + 1), [0] * (STEPS + 1)))
         good[row.step], bad[row.step] = row.good, row.bad
-    cutoffs: dict[str, dict[str, int]] = {rule: {} for rule in RULES}
-    for (rule, stratum), (good, bad) in tallies.items():
-        cutoff = choose_cutoff(good, bad, false_rejections / len(RULES), error / len(tallies))
+    error /= max(len(tallies), 1)
+    strata: dict[str | None, list[str]] = {}  # the shared one is named by None, which no language is
+    for lang, (good, _) in tallies.items():
+        strata.setdefault(lang if at_most(0, sum(good), false_rejections) <= error else None, []).append(lang)
+    cutoffs = {}
+    for langs in strata.values():
+        good, bad = ([sum(at) for at in zip(*(tallies[lang][i] for lang in langs))] for i in (0, 1))
+        cutoff = choose_cutoff(good, bad, false_rejections, error)
         if cutoff is not None:
-            cutoffs[rule][stratum] = cutoff
+            cutoffs |= dict.fromkeys(langs, cutoff)
     return cutoffs
 
 
-def kept(counts: Column, lang: Column, cutoffs: dict[str, dict[str, int]]) -> Column:
-    """Whether a document passes the base rules and its stratum's cutoffs."""
-    verdict = ~base_failed(counts)
-    for rule, by_stratum in cutoffs.items():
-        if by_stratum:
-            pairs = [F.lit(x) for pair in sorted(by_stratum.items()) for x in pair]
-            cutoff = F.try_element_at(F.create_map(*pairs), F.coalesce(lang, F.lit("")))
-            verdict = verdict & (_step(counts, rule) <= F.coalesce(cutoff, F.lit(STEPS)))
-    return verdict
+def kept(counts: Column, lang: Column, cutoffs: dict[str, int]) -> Column:
+    """Whether a document passes the base rules and its language's cutoff."""
+    if not cutoffs:
+        return ~base_failed(counts)
+    pairs = [F.lit(x) for pair in sorted(cutoffs.items()) for x in pair]
+    cutoff = F.try_element_at(F.create_map(*pairs), F.coalesce(lang, F.lit("")))
+    return ~base_failed(counts) & (_step(counts) <= F.coalesce(cutoff, F.lit(STEPS)))
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
