@@ -20,7 +20,7 @@ from immunolake.plans.sizing import broadcast_if_small
 from immunolake.session import scratch_path
 from immunolake.sources.tables import table_path
 
-RULES_VERSION = 1
+RULES_VERSION = 2
 
 # Kinds in the order that spans with one start are listed: a text that any match
 # holds in lower case, the pattern, and the fewest characters of its last group.
@@ -32,7 +32,7 @@ RULES = {
     "private_key": (("private key-----",), re.compile(
         r"(-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?)"), 0),
     "web_token": (("eyj",), re.compile(r"(?a)\b(eyJ[\w-]{8,}\.[\w-]{8,}\.[\w-]*)"), 0),
-    "url_login": (("://",), re.compile(r"(?a)\b[a-z][a-z0-9+.-]{1,20}://[^\s:/@]{1,64}:([^\s:/@]{3,64})@"), 3),
+    "url_login": (("://",), re.compile(r"(?a)\b[a-z][a-z0-9+.-]{1,20}://[^\s:/@]*+:([^\s:/@]{3,}+)@"), 3),
 }
 BASE_KINDS = ["assign", "access", "hex"]
 SPANS_TYPE = "array<struct<start: int, rank: int, kind: string, end: int>>"
