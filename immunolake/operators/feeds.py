@@ -2,8 +2,8 @@
 
 A landed response is one ``feed_bodies`` row: the requested indicator, the
 run it belongs to, fetch and landing times, HTTP status and the raw body.
-Bodies can be several MB; they are parsed once per job in the JVM, and the
-record rows that come out are spread over tasks like any other rows.
+Bodies can be several MB; they are spread over tasks and read once per job
+(``sources.landed``).
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from immunolake.functions import envelope
 from immunolake.functions.numeric import is_decimal_text, text_to_double, text_to_long
 from immunolake.schemas import (
     BRONZE_WITH_EXTRA_SCHEMA,
@@ -21,23 +20,12 @@ from immunolake.schemas import (
     NUMERIC_FEED_FIELDS,
     QUARANTINE_FIELDS,
 )
+from immunolake.session import materialize
+from immunolake.sources.landed import body_records, checked_bodies
 
 VALID_VERDICTS = ["ok", "empty"]
 
 
-def checked_bodies(bodies: DataFrame) -> DataFrame:
-    """Bodies with ``reason``, ``n_records``, ``verdict`` and the parsed record
-    array ``_records`` beside every column; each body is parsed once."""
-    body = F.col("body")
-    b = bodies.withColumn("_records", envelope.record_texts(body)).withColumn(
-        "_keys", envelope.object_keys(body))
-    b = b.withColumn("reason", envelope.body_reason(F.col("http_status"), body,
-                                                    F.col("_keys"), F.col("_records")))
-    n = F.when(F.col("reason").isNull(), envelope.record_count(body, F.col("_records")))
-    return b.withColumn("n_records", n).withColumn(
-        "verdict", envelope.verdict(F.col("reason"), F.col("n_records"))).drop("_keys")
-
-
 def validate_feed_bodies(bodies: DataFrame) -> DataFrame:
     """Classify every response as ok, empty or invalid, with the first failing
     reason and its record count (NULL when invalid)."""
@@ -45,32 +33,17 @@ def validate_feed_bodies(bodies: DataFrame) -> DataFrame:
         "fetch_id", "run_id", "indicator_code", "verdict", "reason", "n_records")
 
 
-def body_records(bodies: DataFrame) -> DataFrame:
-    """One row per record of the given bodies: fetch_id, ordinal, the record's
-    JSON text, and every other body column except the body itself. Uses the
-    parsed ``_records`` column when the bodies carry it."""
-    records = F.col("_records") if "_records" in bodies.columns else \
-        envelope.record_texts(F.col("body"))
-    keep = [c for c in bodies.columns if c not in ("body", "_records")]
-    return bodies.select(*keep, F.posexplode(records).alias(
-        "ordinal", "_record")).withColumn("ordinal", F.col("ordinal").cast("int"))
-
-
 def parse_envelopes(bodies: DataFrame, runs: DataFrame) -> DataFrame:
     """Flatten every ok response into one row per record.
 
-    The 25 feed keys become text columns as written (numbers in their
-    shortest float text), unknown keys go to ``extra``; ``indicator_code`` is the requested code and
-    ``ingestion_timestamp`` the start of the fetch's run.
+    The 25 feed keys become text columns as written, unknown keys go to ``extra``;
+    ``indicator_code`` is the requested code and ``ingestion_timestamp`` the start of
+    the fetch's run.
     """
-    ok = checked_bodies(bodies).where(F.col("verdict") == "ok").select(
-        "fetch_id", "run_id", "indicator_code", "_records")
     started = runs.select("run_id", F.col("started_at").alias("ingestion_timestamp"))
-    recs = body_records(ok).join(started, "run_id", "left")
-    rec = F.col("_record")
-    return recs.select(
-        "fetch_id", "ordinal", *envelope.record_fields(rec, number_text=True),
-        envelope.record_extra(rec).alias("extra"), "indicator_code", "ingestion_timestamp")
+    records = body_records(bodies.select("fetch_id", "run_id", "indicator_code", "http_status", "body"))
+    return records.join(started, "run_id", "left").select(
+        "fetch_id", "ordinal", *FEED_FIELDS, "extra", "indicator_code", "ingestion_timestamp")
 
 
 def records_to_bronze(records: DataFrame, stamp: Column) -> DataFrame:
@@ -95,50 +68,31 @@ def text_to_value(text: Column) -> Column:
     return text_to_double(text)
 
 
-def bad_record_fields(records: DataFrame) -> DataFrame:
-    """Per record with the JSON text in ``_record``: an array of the
-    quarantine fields holding non-numeric text (empty when the record is
-    clean)."""
-    rec = F.col("_record")
-    flags = [F.when(envelope.field_is_bad_text(rec, f, F.col(f)), F.lit(f))
-             for f in QUARANTINE_FIELDS]
-    return records.withColumn("_bad_fields", F.filter(F.array(*flags), lambda x: x.isNotNull()))
+def bad_fields(fields: list[str] = QUARANTINE_FIELDS) -> Column:
+    """Of a record, those of the fields that came as a JSON string which is not a number."""
+    flags = [F.when(F.array_contains("text_fields", f) & ~is_decimal_text(F.col(f)), F.lit(f)) for f in fields]
+    return F.filter(F.array(*flags), lambda f: f.isNotNull())
+
+
+def bad_values(records: DataFrame) -> DataFrame:
+    """One row per record and quarantine field whose text is not a number."""
+    value = F.element_at(F.create_map(*[x for f in QUARANTINE_FIELDS for x in (F.lit(f), F.col(f))]), F.col("field"))
+    return (records.withColumn("field", F.explode(bad_fields()))
+            .select("fetch_id", "ordinal", "field", "indicator_code", value.alias("raw_value")))
 
 
 def quarantined_records(bodies: DataFrame) -> DataFrame:
     """Records of ok responses whose Id, TimeDim or NumericValue is a JSON
     string that is not a decimal number: one row per record and field."""
-    ok = checked_bodies(bodies).where(F.col("verdict") == "ok").select(
-        "fetch_id", "indicator_code", "_records")
-    rec = F.col("_record")
-    recs = body_records(ok).select("fetch_id", "ordinal", "indicator_code", "_record",
-                                   *envelope.record_fields(rec))
-    per_field = [
-        F.when(envelope.field_is_bad_text(rec, f, F.col(f)),
-               F.struct(F.lit(f).alias("field"), F.col(f).alias("raw_value")))
-        for f in QUARANTINE_FIELDS]
-    return recs.select("fetch_id", "ordinal", "indicator_code",
-                       F.explode(F.filter(F.array(*per_field), lambda x: x.isNotNull()))
-                       .alias("_q")).select(
-        "fetch_id", "ordinal", F.col("_q.field").alias("field"), "indicator_code",
-        F.col("_q.raw_value").alias("raw_value"))
+    return bad_values(body_records(bodies, "text_fields", *QUARANTINE_FIELDS))
 
 
 def record_type_drift(bodies: DataFrame) -> DataFrame:
     """Per ok response and numeric field: records giving it as a JSON string,
     and how many of those strings are not numbers."""
-    ok = checked_bodies(bodies).where(F.col("verdict") == "ok").select("fetch_id", "_records")
-    rec = F.col("_record")
-    recs = body_records(ok).select("fetch_id", "_record", *envelope.record_fields(rec))
-    per_field = [
-        F.struct(F.lit(f).alias("field"),
-                 envelope.field_is_text(rec, f).alias("is_text"),
-                 is_decimal_text(F.col(f)).alias("is_number"))
-        for f in NUMERIC_FEED_FIELDS]
-    cells = recs.select("fetch_id", F.inline(F.array(*per_field))).where("is_text")
-    return cells.groupBy("fetch_id", "field").agg(
-        F.count(F.lit(1)).alias("n_text"),
-        F.count(F.when(~F.col("is_number"), 1)).alias("n_non_numeric"))
+    records = body_records(bodies, "text_fields", *NUMERIC_FEED_FIELDS).withColumn("_bad", bad_fields(NUMERIC_FEED_FIELDS))
+    return (records.select("fetch_id", "_bad", F.explode("text_fields").alias("field")).groupBy("fetch_id", "field")
+            .agg(F.count("*").alias("n_text"), F.count_if(F.array_contains("_bad", F.col("field"))).alias("n_non_numeric")))
 
 
 def extra_keys_profile(envelopes: DataFrame, bodies: DataFrame) -> DataFrame:
@@ -332,18 +286,11 @@ def feed_diff(bronze: DataFrame, bodies: DataFrame) -> DataFrame:
     """What each indicator's newest valid response would change in bronze:
     added, removed, changed and unchanged record Ids.
 
-    Bodies are parsed once: the newest valid response per indicator is picked
-    together with its parsed record array, and only its records are read.
+    The newest valid responses are found from small columns; only their records are then read.
     """
-    checked = checked_bodies(bodies).where(F.col("verdict").isin(*VALID_VERDICTS))
-    chosen = checked.groupBy("indicator_code").agg(
-        F.max_by(F.struct("fetch_id", "_records"), F.struct("fetched_at", "fetch_id")).alias("_c")
-    ).select("indicator_code", F.col("_c.fetch_id").alias("fetch_id"),
-             F.col("_c._records").alias("_records"))
-    fields = F.from_json(F.col("_record"), "struct<Id: string, NumericValue: string>")
-    new = chosen.select("indicator_code", F.explode("_records").alias("_record")).select(
-        "indicator_code", integer_id(fields["Id"]).alias("Id"),
-        value_token(text_to_value(fields["NumericValue"])).alias("_tok")
+    chosen = materialize(latest_valid_bodies(bodies))
+    new = body_records(bodies.join(chosen.select("fetch_id"), "fetch_id", "left_semi"), "Id", "NumericValue").select(
+        "indicator_code", integer_id(F.col("Id")).alias("Id"), value_token(text_to_value(F.col("NumericValue"))).alias("_tok")
     ).where(F.col("Id").isNotNull()).groupBy("indicator_code", "Id").agg(
         F.array_sort(F.collect_set("_tok")).alias("_new"))
     old = bronze.join(chosen.select("indicator_code"), "indicator_code").select(

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from immunolake.functions import envelope
 from immunolake.functions.numeric import is_decimal_text, nan_to_null, text_to_double, trimmed
-from immunolake.operators.feeds import VALID_VERDICTS, body_records, checked_bodies
+from immunolake.operators.feeds import VALID_VERDICTS
+from immunolake.sources.landed import body_records, checked_bodies
 
 
 def _whole_number(text: Column) -> Column:
@@ -32,21 +32,16 @@ def record_snapshots(bronze: DataFrame, bodies: DataFrame) -> tuple[DataFrame, D
     following = F.lead("at").over(Window.partitionBy("indicator_code").orderBy("seq"))
     snapshots = loaded.unionByName(fetched).withColumn("next_at", following)
 
-    record_id, value = _id_and_value(F.col("_record"))
+    record_id, value = _whole_number(F.col("Id")), text_to_double(F.col("NumericValue"))
     records = (bronze.select("indicator_code", F.lit(None).cast("bigint").alias("fetch_id"),
                              F.col("Id").alias("id"), nan_to_null("NumericValue").alias("value"))
-               .unionByName(body_records(good.select("indicator_code", "fetch_id", "_records"))
+               .unionByName(body_records(bodies.select("indicator_code", "fetch_id", "http_status", "body"), "Id", "NumericValue")
                             .select("indicator_code", "fetch_id", record_id.alias("id"), value.alias("value"))))
     held = (records.where(F.col("id").isNotNull()).groupBy("indicator_code", "fetch_id", "id")
             .agg(F.max("value").alias("value")))
     return snapshots, held
 
 
-def _id_and_value(record: Column) -> tuple[Column, Column]:
-    fields = F.from_json(record, "Id string, NumericValue string")
-    return _whole_number(fields["Id"]), text_to_double(fields["NumericValue"])
-
-
 def feed_record_history(bronze: DataFrame, bodies: DataFrame) -> DataFrame:
     """From when until when each record held which value.
 

@@ -1,7 +1,7 @@
 """Apply landed feed responses to bronze, run by run.
 
 A run is applied only when every code it requested has a valid response of
-that run (HTTP 200, a JSON object whose ``value`` is absent or an array). The
+that run (HTTP 200, a JSON object whose ``value`` is absent or an array of objects). The
 whole decision is one DataFrame plan over all runs: for each indicator the
 last applied run (by start time, then run id) wins, and its response replaces
 every bronze row of that indicator. Nothing is written until every body of
@@ -9,23 +9,24 @@ every run has been validated, each run's records carry one ingestion
 timestamp (the run's start), and records whose Id, TimeDim or NumericValue is
 non-numeric text are quarantined instead of written.
 
-Bronze is partitioned by ``indicator_code``; only the replaced partitions are
-rewritten, so the cost of an ingest follows the size of the new responses,
-not the size of bronze.
+Every body is read once; its records are kept in shared storage until they are
+applied. Bronze is a snapshot table partitioned by ``indicator_code``: only the replaced
+partitions are written, and readers see the whole ingest or nothing of it.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from immunolake.functions import envelope
 from immunolake.operators import feeds
 from immunolake.schemas import BRONZE_WITH_EXTRA_SCHEMA
-from immunolake.sources.bronze import PARTITION_COLUMN, empty_partitions
-from immunolake.sources.catalog import overwrite_partitions
+from immunolake.session import materialize, scratch_path
+from immunolake.sources.bronze import PARTITION_COLUMN
+from immunolake.sources.landed import read_once
+from immunolake.sources.snapshots import SnapshotTable
 
 
 @dataclass
@@ -48,9 +49,9 @@ def _requested(runs: DataFrame) -> DataFrame:
     return runs.select("run_id", F.explode("indicators").alias("indicator_code")).distinct()
 
 
-def applied_responses(bodies: DataFrame, runs: DataFrame) -> DataFrame:
+def applied_responses(checked: DataFrame, runs: DataFrame) -> DataFrame:
     """Per applied run and requested indicator, the response that counts, with the run's start."""
-    checked = feeds.checked_bodies(bodies)
+    checked = checked.where("only_objects")
     applied = feeds.applicable_runs(runs, checked).where("applicable").select("run_id")
     valid = checked.where(F.col("verdict").isin(*feeds.VALID_VERDICTS)).select(
         "fetch_id", "run_id", "indicator_code")
@@ -68,36 +69,27 @@ def choose_responses(applied: DataFrame) -> DataFrame:
              F.col("_c.run_id").alias("run_id"), F.col("_c.started_at").alias("stamp"))
 
 
-def split_records(bodies: DataFrame, chosen: DataFrame, stamp: Column) -> tuple[DataFrame, DataFrame]:
-    """Records of the chosen bodies as bronze rows, and the quarantined ones.
-
-    ``chosen`` needs fetch_id and any columns ``stamp`` refers to.
-    """
-    picked = bodies.select("fetch_id", "body").join(chosen, "fetch_id")
-    recs = feeds.body_records(picked)
-    rec = F.col("_record")
-    recs = recs.select("*", *envelope.record_fields(rec),
-                       envelope.record_extra(rec).alias("extra"))
-    recs = feeds.bad_record_fields(recs)
-    good = feeds.records_to_bronze(recs.where(F.size("_bad_fields") == 0), stamp)
-    bad = recs.where(F.size("_bad_fields") > 0).select(
-        "fetch_id", "ordinal", "indicator_code", "_record", "Id", "TimeDim", "NumericValue",
-        F.explode("_bad_fields").alias("field"))
-    quarantine = bad.select(
-        "fetch_id", "ordinal", "field", F.lit("non_numeric_text").alias("reason"),
-        "indicator_code",
-        F.when(F.col("field") == "Id", F.col("Id"))
-        .when(F.col("field") == "TimeDim", F.col("TimeDim"))
-        .otherwise(F.col("NumericValue")).alias("raw_value"))
-    return good, quarantine
+def split_records(records: DataFrame, stamp: Column) -> tuple[DataFrame, DataFrame]:
+    """Feed records as bronze rows with the ingestion time ``stamp``, and the quarantined ones."""
+    good = feeds.records_to_bronze(records.where(F.size(feeds.bad_fields()) == 0), stamp)
+    quarantine = feeds.bad_values(records).withColumn("reason", F.lit("non_numeric_text"))
+    return good, quarantine.select("fetch_id", "ordinal", "field", "reason", "indicator_code", "raw_value")
 
 
 def plan_feed_ingest(bodies: DataFrame, runs: DataFrame) -> IngestPlan:
-    applied = applied_responses(bodies, runs)
+    """Read all bodies once and decide what the runs change."""
+    checked, records = read_once(bodies.select("fetch_id", "run_id", "indicator_code", "http_status", "body"),
+                                 scratch_path(bodies.sparkSession, "feed-records"))
+    return plan_of_read_bodies(checked, records, runs)
+
+
+def plan_of_read_bodies(checked: DataFrame, records: DataFrame, runs: DataFrame) -> IngestPlan:
+    """As ``plan_feed_ingest``, for responses that ``read_once`` has read."""
+    applied = materialize(applied_responses(checked, runs))
     chosen = choose_responses(applied)
-    records, _ = split_records(bodies, chosen, F.col("stamp"))
-    _, quarantine = split_records(bodies, applied.select("indicator_code", "fetch_id"), F.lit(None))
-    return IngestPlan(chosen, records, quarantine)
+    replacing, _ = split_records(records.join(chosen.select("fetch_id", "stamp"), "fetch_id"), F.col("stamp"))
+    _, quarantine = split_records(records.join(applied.select("fetch_id"), "fetch_id", "left_semi"), F.lit(None))
+    return IngestPlan(chosen, replacing, quarantine)
 
 
 def replaced_bronze(bronze: DataFrame, plan: IngestPlan) -> DataFrame:
@@ -110,21 +102,17 @@ def replaced_bronze(bronze: DataFrame, plan: IngestPlan) -> DataFrame:
     return carried.select(*cols).unionByName(plan.records.select(*cols))
 
 
-def apply_feed_ingest(spark: SparkSession, plan: IngestPlan, bronze_table: str,
-                      quarantine_path: str) -> DataFrame:
-    """Write the plan: replace the chosen indicators' partitions of the bronze
-    table (an empty response empties its partition) and record quarantined
-    records per fetch. Returns a fresh reader of the bronze table."""
+def apply_feed_ingest(plan: IngestPlan, bronze: SnapshotTable, quarantine_path: str, about: dict | None = None) -> DataFrame:
+    """Replace the chosen indicators' rows in one step and return the new bronze.
+
+    An indicator whose response is empty loses its rows. Quarantined records are
+    written first, per fetch, so an ingest that is run again replaces them."""
     plan.quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("fetch_id").parquet(quarantine_path)
-    overwrite_partitions(plan.records, bronze_table)
-    written = plan.records.select(PARTITION_COLUMN).distinct()
-    # The codes emptied by this ingest: one per replaced indicator at most.
-    emptied = [r[0] for r in plan.chosen.select(PARTITION_COLUMN)
-               .join(written, PARTITION_COLUMN, "left_anti").collect()]
-    empty_partitions(spark, bronze_table, emptied)
-    spark.catalog.refreshTable(bronze_table)
-    return spark.table(bronze_table)
+    replaced = {r[0] for r in plan.chosen.select(PARTITION_COLUMN).toLocalIterator()}  # one name an indicator
+    if replaced:
+        bronze.replace(plan.records, emptied=replaced, about=about)
+    return bronze.read()
 
 
 def touched_cells(old_bronze: DataFrame, plan: IngestPlan) -> DataFrame:

@@ -3,108 +3,77 @@
 Responses stream in landing order. Per indicator, the newest fetch (latest
 ``fetched_at``, then larger ``fetch_id``) among valid responses wins; a
 response that lands late never replaces a newer fetch that was already
-applied. The applied fetch per indicator is kept in a small versioned state
-table beside the query's checkpoint: micro-batch N reads the state written by
-the newest batch before N and writes its own version, so a batch replayed
-after a restart sees the same prior state and makes the same writes. Bronze
-partitions are replaced with dynamic partition overwrite, which is idempotent,
-and the Structured Streaming checkpoint makes sure no landed file is skipped.
+applied. Bronze is a snapshot table. Which fetch each indicator holds, and the last
+micro-batch applied, are part of the same snapshot as its rows, so a batch that is
+replayed after a stop finds either all of its work done or none of it.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+import datetime
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from immunolake.functions import envelope
+from immunolake.operators.feeds import VALID_VERDICTS
 from immunolake.plans.ingest import split_records
-from immunolake.sources.bronze import PARTITION_COLUMN, empty_partitions
+from immunolake.session import scratch_path
+from immunolake.sources.landed import read_once
+from immunolake.sources.snapshots import SnapshotTable
 from immunolake.streaming.landed_counts import read_landed_bodies
-from immunolake.sources.catalog import overwrite_partitions, path_missing
-
-STATE_SCHEMA = "indicator_code string, fetched_at timestamp_ntz, fetch_id bigint, batch_id bigint"
 
 
 class StreamIngest:
-    """foreachBatch handler applying landed responses to a bronze table."""
+    """foreachBatch handler applying landed responses to bronze.
 
-    def __init__(self, spark: SparkSession, bronze_table: str, state_path: str,
-                 quarantine_path: str):
-        self.spark = spark
-        self.bronze_table = bronze_table
-        self.state_path = state_path.rstrip("/")
-        self.quarantine_path = quarantine_path
+    Invalid responses and records with non-numeric text go to ``quarantine_path``, by fetch_id:
+    for a response, ordinal and field are null and the reason says what is wrong with it."""
 
-    def _prior_state(self, batch_id: int) -> DataFrame:
-        try:
-            state = self.spark.read.schema(STATE_SCHEMA).parquet(self.state_path)
-        except AnalysisException as error:
-            if not path_missing(error):
-                raise
-            return self.spark.createDataFrame([], STATE_SCHEMA).drop("batch_id")
-        prior = state.where(F.col("batch_id") < batch_id)
-        # Newest state version written before this batch.
-        newest = prior.agg(F.max("batch_id").alias("_v"))
-        return prior.join(newest, prior.batch_id == newest._v).select(
-            "indicator_code", "fetched_at", "fetch_id")
+    def __init__(self, bronze: SnapshotTable, quarantine_path: str, stream: str):
+        self.bronze, self.quarantine_path, self.stream = bronze, quarantine_path, stream
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        reason = envelope.body_reason(F.col("http_status"), F.col("body"))
-        valid = batch.where(reason.isNull()).select(
-            "fetch_id", "indicator_code", "fetched_at", "body").persist()
-        newest = valid.groupBy("indicator_code").agg(
-            F.max_by(F.struct("fetched_at", "fetch_id"), F.struct("fetched_at", "fetch_id"))
-            .alias("_b")).select("indicator_code", F.col("_b.fetched_at").alias("fetched_at"),
-                                 F.col("_b.fetch_id").alias("fetch_id"))
-        prior = self._prior_state(batch_id)
-        p = prior.select(F.col("indicator_code").alias("_code"),
-                         F.col("fetched_at").alias("_at"), F.col("fetch_id").alias("_id"))
-        wins = newest.join(p, newest.indicator_code == p._code, "left").where(
-            F.col("_code").isNull()
-            | (F.struct("fetched_at", "fetch_id") > F.struct("_at", "_id"))
-        ).select("indicator_code", "fetched_at", "fetch_id").persist()
-        if wins.isEmpty():
-            # Nothing newer than what is applied: no write, no new state version.
-            valid.unpersist()
-            wins.unpersist()
-            return
-
-        chosen = wins.select("fetch_id", "indicator_code", F.col("fetched_at").alias("stamp"))
-        records, quarantine = split_records(valid.select("fetch_id", "body"), chosen,
-                                            F.col("stamp"))
-        quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        base = self.bronze.snapshot()
+        done, held = base.about.get("batches", {}), base.about.get("fetches", {})
+        if done.get(self.stream, -1) >= batch_id:
+            return  # this batch was applied before the stream stopped
+        batch = batch.select("fetch_id", "indicator_code", "fetched_at", "http_status", "body")
+        checked, records = read_once(batch, scratch_path(batch.sparkSession, "feed-records"))
+        newest = checked.where(F.col("verdict").isin(*VALID_VERDICTS) & F.col("only_objects")).groupBy("indicator_code").agg(
+            F.max(F.struct("fetched_at", "fetch_id")).alias("newest"))
+        # One row an indicator of this batch.
+        found = {r.indicator_code: (r.newest.fetched_at.isoformat(), r.newest.fetch_id) for r in newest.toLocalIterator()}
+        wins = {code: new for code, new in found.items() if code not in held or self._later(new, held[code])}
+        applied = records.join(self._frame(batch, wins), "fetch_id")
+        rows, bad = split_records(applied, F.col("fetched_at"))
+        invalid = checked.where("reason is not null or not only_objects").select(
+            "fetch_id", F.lit(None).cast("int").alias("ordinal"), F.lit(None).cast("string").alias("field"),
+            F.coalesce("reason", F.lit("not_objects")).alias("reason"), "indicator_code", F.lit(None).cast("string").alias("raw_value"))
+        bad.unionByName(invalid).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("fetch_id").parquet(self.quarantine_path)
-        overwrite_partitions(records, self.bronze_table)
-        written = records.select(PARTITION_COLUMN).distinct()
-        # Indicators replaced by an empty response: one per indicator at most.
-        emptied = [r[0] for r in wins.select(PARTITION_COLUMN)
-                   .join(written, PARTITION_COLUMN, "left_anti").collect()]
-        empty_partitions(spark, self.bronze_table, emptied)
+        about = {"batches": done | {self.stream: batch_id}, "fetches": held | wins}
+        self.bronze.replace(rows, emptied=set(wins), about=about, base=base)
+
+    @staticmethod
+    def _later(new: tuple, old: list) -> bool:
+        at = datetime.datetime.fromisoformat
+        return (at(new[0]), new[1]) > (at(old[0]), old[1])
 
-        kept = prior.join(wins.select("indicator_code"), "indicator_code", "left_anti")
-        state = kept.unionByName(wins.select("indicator_code", "fetched_at", "fetch_id"))
-        state.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id") \
-            .parquet(self.state_path)
-        valid.unpersist()
-        wins.unpersist()
-        spark.catalog.refreshTable(self.bronze_table)
+    @staticmethod
+    def _frame(batch: DataFrame, wins: dict[str, tuple]) -> DataFrame:
+        return batch.sparkSession.createDataFrame([(fetch_id,) for _, fetch_id in wins.values()], "fetch_id long")
 
 
-def start_stream_ingest(spark: SparkSession, landing_dir: str, bronze_table: str,
-                        work_dir: str, available_now: bool = True,
+def start_stream_ingest(bronze: SnapshotTable, landing_dir: str, work_dir: str, available_now: bool = True,
                         max_files_per_trigger: int = 1) -> StreamingQuery:
     """Run the streaming ingest over a landing folder.
 
-    ``work_dir`` holds the query checkpoint, the applied-fetch state and the
-    quarantine; reuse it to restart where the last run stopped.
-    """
+    ``work_dir`` holds the query's checkpoint and the quarantine; reuse it to restart
+    where the last run stopped."""
     root = work_dir.rstrip("/")
-    handler = StreamIngest(spark, bronze_table, f"{root}/applied", f"{root}/quarantine")
-    writer = (read_landed_bodies(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(handler)
+    handler = StreamIngest(bronze, f"{root}/quarantine", root)
+    writer = (read_landed_bodies(bronze.spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(handler)
               .option("checkpointLocation", f"{root}/checkpoint"))
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from immunolake.functions import envelope
 from immunolake.schemas import FEED_BODY_SCHEMA
 from immunolake.session import checkpoint_root
 from immunolake.sources.catalog import path_missing
+from immunolake.sources.landed import checked_bodies
 
 
 def read_landed_bodies(spark: SparkSession, landing_dir: str,
@@ -33,9 +33,7 @@ def read_landed_bodies(spark: SparkSession, landing_dir: str,
 
 def hourly_counts(bodies: DataFrame) -> DataFrame:
     """Bodies and records per (indicator_code, hour_start) over valid bodies."""
-    reason = envelope.body_reason(F.col("http_status"), F.col("body"))
-    valid = bodies.where(reason.isNull()).select(
-        "indicator_code", "fetched_at", envelope.record_count(F.col("body")).alias("_n"))
+    valid = checked_bodies(bodies).where("reason is null").select("indicator_code", "fetched_at", F.col("n_records").alias("_n"))
     return valid.groupBy(
         "indicator_code", F.date_trunc("hour", F.col("fetched_at")).alias("hour_start")
     ).agg(F.count(F.lit(1)).alias("n_bodies"), F.sum("_n").alias("n_records")).select(

@@ -10,6 +10,8 @@ import json
 import os
 import uuid
 
+import pytest
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from immunolake.session import checkpoint_root
 from immunolake.sources import bronze as bronze_io
 from immunolake.sources import csv_dims
 from immunolake.sources.catalog import replace_table
+from immunolake.sources.snapshots import SnapshotTable
 from immunolake.sources.feed_source import fetch_indicator_feeds, land_responses
 
 
@@ -140,10 +143,9 @@ def starting_bronze(spark):
         rec.update(Id=rid, IndicatorCode=code, SpatialDim="AAA", TimeDim=2019, NumericValue=9.0,
                    ingestion_timestamp=T0, indicator_code=code)
         rows.append(tuple(rec[c] for c in BRONZE_WITH_EXTRA_SCHEMA.fieldNames()))
-    df = spark.createDataFrame(rows, BRONZE_WITH_EXTRA_SCHEMA)
-    name = f"tests.bronze_{uuid.uuid4().hex[:8]}"
-    replace_table(spark, df, name, fresh(spark, "bronze"), partition_by=["indicator_code"])
-    return name
+    table = SnapshotTable(spark, fresh(spark, "bronze"), BRONZE_WITH_EXTRA_SCHEMA, "indicator_code")
+    table.replace(spark.createDataFrame(rows, BRONZE_WITH_EXTRA_SCHEMA))
+    return table
 
 
 def test_ingest_applies_complete_runs_only(spark):
@@ -156,7 +158,7 @@ def test_ingest_applies_complete_runs_only(spark):
     ], [(1, "succeeded", ["A", "B"]), (2, "failed", ["C", "A"]), (3, "succeeded", ["C"])])
     table = starting_bronze(spark)
     plan = ingest.plan_feed_ingest(bodies, runs)
-    out = ingest.apply_feed_ingest(spark, plan, table, fresh(spark, "quarantine"))
+    out = ingest.apply_feed_ingest(plan, table, fresh(spark, "quarantine"))
     got = {(r.indicator_code, r.Id): r for r in out.collect()}
     assert set(got) == {("A", 10), ("C", 31)}
     assert got[("A", 10)].ingestion_timestamp == T0 + dt.timedelta(hours=1)
@@ -169,12 +171,20 @@ def test_ingest_with_no_applicable_run_changes_nothing(spark):
     bodies, runs = feed_tables(spark, [(1, 1, "A", 200, '{"value": null}')],
                                [(1, "failed", ["A"])])
     table = starting_bronze(spark)
-    before = sorted(tuple(r) for r in spark.table(table).collect())
+    before = sorted(tuple(r) for r in table.read().collect())
     plan = ingest.plan_feed_ingest(bodies, runs)
-    out = ingest.apply_feed_ingest(spark, plan, table, fresh(spark, "quarantine"))
+    out = ingest.apply_feed_ingest(plan, table, fresh(spark, "quarantine"))
     assert sorted(tuple(r) for r in out.collect()) == before
 
 
+@pytest.mark.parametrize("text", ["[1, 2]", '{"value": [1, 2]}', '{"value": []} more'])
+def test_a_run_with_a_body_that_holds_no_records_changes_nothing(spark, text):
+    bodies, runs = feed_tables(spark, [(1, 1, "A", 200, text), (2, 1, "B", 200, body(record(5, "B")))], [(1, "succeeded", ["A", "B"])])
+    table = starting_bronze(spark)
+    ingest.apply_feed_ingest(ingest.plan_feed_ingest(bodies, runs), table, fresh(spark, "quarantine"))
+    assert table.versions() == [1]
+
+
 def test_incremental_refresh_equals_full_rebuild(spark):
     ind = spark.createDataFrame([("A", "Dis", "Disease"), ("C", "Vax", "Vaccine"),
                                  ("B", "Dis2", "Disease")],
@@ -183,7 +193,7 @@ def test_incremental_refresh_equals_full_rebuild(spark):
                                   "disease_code string, vax_code string, group_label string")
     countries = spark.createDataFrame([("Aland", "AAA")], "name string, alpha_3 string")
     table = starting_bronze(spark)
-    old = spark.table(table).select(*BRONZE_COLUMNS).checkpoint()
+    old = table.read().select(*BRONZE_COLUMNS)
     fact_table = f"tests.fact_{uuid.uuid4().hex[:8]}"
     initial = fact.coverage_vs_cases(stage_observations(old), ind, countries, pairs)
     replace_table(spark, initial, fact_table, fresh(spark, "fact"), partition_by=["year"])
@@ -192,11 +202,11 @@ def test_incremental_refresh_equals_full_rebuild(spark):
         (2, 1, "A", 200, body(record(41, "A", 3.0, TimeDim=2019), record(42, "A", 4.0))),
     ], [(1, "succeeded", ["C", "A"])])
     plan = ingest.plan_feed_ingest(bodies, runs)
-    cells = ingest.touched_cells(old, plan).checkpoint()
-    new_bronze = ingest.apply_feed_ingest(spark, plan, table, fresh(spark, "quarantine"))
+    cells = ingest.touched_cells(old, plan)
+    new_bronze = ingest.apply_feed_ingest(plan, table, fresh(spark, "quarantine"))
     got = refresh.incremental_fact_refresh(spark, fact_table, new_bronze.select(*BRONZE_COLUMNS),
                                            cells, ind, countries, pairs)
-    want = fact.coverage_vs_cases(stage_observations(spark.table(table).select(*BRONZE_COLUMNS)),
+    want = fact.coverage_vs_cases(stage_observations(table.read().select(*BRONZE_COLUMNS)),
                                   ind, countries, pairs)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert {r.reported_cases for r in got.collect()} == {3.0, 9.0}
@@ -204,7 +214,7 @@ def test_incremental_refresh_equals_full_rebuild(spark):
 
 def test_merge_upserts_and_never_deletes(spark):
     table = f"tests.records_{uuid.uuid4().hex[:8]}"
-    base = spark.table(starting_bronze(spark)).select(*BRONZE_COLUMNS)
+    base = starting_bronze(spark).read().select(*BRONZE_COLUMNS)
     current = profiling.latest_record_versions(base).withColumn("record_source", F.lit("bronze"))
     merge.write_record_table(spark, current, table, fresh(spark, "records"), n_buckets=4)
     src = current.where("Id in (1, 3)").withColumn("NumericValue", F.lit(1.0)).withColumn(

@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from immunolake.functions.envelope import body_reason
 from immunolake.schemas import BRONZE_SCHEMA
 from immunolake.sources.catalog import overwrite_partitions, register_external_table, replace_table
-from pyspark.sql import functions as F
 
 
 @pytest.fixture
@@ -33,12 +31,3 @@ def test_a_partitioned_folder_is_registered_with_all_rows(plain_session, tmp_pat
     table = register_external_table(spark, "partitioned_bronze", str(tmp_path / "bronze"), BRONZE_SCHEMA,
                                     partition_by=["indicator_code"])
     assert table.count() == bronze.count()
-
-
-@pytest.mark.parametrize("body, reason", [
-    ('{"value": []}', None), ('{"value": [{"Id": 1}]}', None), ('{"value": []} xyz', "malformed"),
-    ("{'value': []}", "malformed"), ('{"value": ["a\tb"]}', "malformed"), ('{"value": [', "malformed"),
-    ('{"value": []}, {"value": []}', "malformed"), ("[1]", "not_object"), ('{"value": null}', "value_null")])
-def test_bodies_must_be_one_strict_json_text(spark, body, reason):
-    frame = spark.createDataFrame([(200, body)], "http_status int, body string")
-    assert frame.select(body_reason(F.col("http_status"), F.col("body"))).first()[0] == reason

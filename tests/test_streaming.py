@@ -65,18 +65,21 @@ def test_stream_ingest_ignores_late_older_fetches_and_restarts(spark):
     landing, work = fresh(spark, "land"), fresh(spark, "work")
     newer = [(1, "A", T0 + dt.timedelta(hours=2), 5, body(record(50, value=2.0)))]
     land(spark, landing, 0, bodies_df(spark, newer))
-    start_stream_ingest(spark, landing, table, work).awaitTermination()
+    start_stream_ingest(table, landing, work).awaitTermination()
     # An older fetch of A that lands afterwards must not replace the newer one.
     older = [(2, "A", T0, 5, body(record(60, value=3.0))),
-             (3, "B", T0, 5, body(record(70, "B"), record(71, "B", TimeDim="x")))]
+             (3, "B", T0, 5, body(record(70, "B"), record(71, "B", TimeDim="x"))),
+             (4, "B", T0 + dt.timedelta(hours=1), 5, "{'value': []}"), (5, "C", T0 + dt.timedelta(hours=1), 5, '{"value": [7]}')]
     land(spark, landing, 1, bodies_df(spark, older))
-    start_stream_ingest(spark, landing, table, work).awaitTermination()
+    start_stream_ingest(table, landing, work).awaitTermination()
     # A restart with nothing new must not apply anything twice.
-    start_stream_ingest(spark, landing, table, work).awaitTermination()
-    spark.catalog.refreshTable(table)
-    got = sorted((r.indicator_code, r.Id) for r in spark.table(table).collect())
+    start_stream_ingest(table, landing, work).awaitTermination()
+    got = sorted((r.indicator_code, r.Id) for r in table.read().collect())
     assert got == [("A", 50), ("B", 70), ("C", 4)]
-    stamp = spark.table(table).where("Id = 50").first().ingestion_timestamp
+    # Invalid responses and bad records are kept aside with their reason.
+    bad = {(r.fetch_id, r.ordinal, r.field, r.reason) for r in spark.read.parquet(f"{work}/quarantine").collect()}
+    assert bad == {(3, 1, "TimeDim", "non_numeric_text"), (4, None, None, "malformed"), (5, None, None, "not_objects")}
+    stamp = table.read().where("Id = 50").first().ingestion_timestamp
     assert stamp == T0 + dt.timedelta(hours=2)
 
 
