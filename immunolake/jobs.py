@@ -9,6 +9,8 @@ or into the session catalog.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,11 +27,14 @@ from immunolake.plans import merge as merge_plan
 from immunolake.plans import refresh as refresh_plan
 from immunolake.session import checkpoint_root, scratch_path
 from immunolake.sources import bronze as bronze_io
-from immunolake.sources.catalog import replace_table, warehouse_path
+from immunolake.sources.catalog import replace_table, table_note, warehouse_path
+from immunolake.sources.files import files_fingerprint
 from immunolake.sources.tables import HealthTables, load_tables, table_path
 
 # Catalog name of the gold fact table.
 FACT_TABLE = "gold.fct_cases_vs_coverage"
+# The gold table's property that tells what it was built from.
+INPUTS_NOTE = "immunolake.inputs"
 # Catalog name of the feed records' history.
 HISTORY_TABLE = "silver.feed_record_history"
 
@@ -51,16 +56,30 @@ def stage_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stage(load_tables(spark, tables_dir).raw_observations)
 
 
+def _fact_inputs(spark: SparkSession, tables_dir: str) -> dict[str, str]:
+    """What tells whether the fact is current: a hash of its input files' names, sizes and times."""
+    tables = ["raw_observations", "indicators", "countries", "pairings"]
+    return {INPUTS_NOTE: files_fingerprint(spark, [table_path(tables_dir, t) for t in tables])}
+
+
 def coverage_vs_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the fact and replace the gold table with it in full."""
-    location = f"{warehouse_path(spark)}/{FACT_TABLE.replace('.', '/')}"
-    published = replace_table(spark, fact_frame(spark, tables_dir), FACT_TABLE, location)
-    cache = serving.ServingCache.of(spark, FACT_TABLE)
-    cache.release()
-    cache.source = tables_dir
+    """Build the fact and replace the gold table with it in full.
+
+    Each build has a folder of its own, so frames read from an earlier one stay valid."""
+    inputs = _fact_inputs(spark, tables_dir)  # before reading: later changes lead to another build
+    location = f"{warehouse_path(spark)}/{FACT_TABLE.replace('.', '/')}-{uuid.uuid4().hex[:12]}"
+    published = replace_table(spark, fact_frame(spark, tables_dir), FACT_TABLE, location, notes=inputs)
+    serving.ServingCache.of(spark, FACT_TABLE).release()
     return published
 
 
+def published_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The gold table, built again only if a file that it was built from has changed."""
+    if table_note(spark, FACT_TABLE, INPUTS_NOTE) != _fact_inputs(spark, tables_dir)[INPUTS_NOTE]:
+        return coverage_vs_cases(spark, tables_dir)
+    return spark.table(FACT_TABLE)
+
+
 # --- dashboard questions --------------------------------------------------------------
 
 def serving_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,48 +91,45 @@ def serving_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 def serve_dashboard_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every request's page from the shared extract of the published fact.
 
-    The fact is built only if none was published from these tables yet; later calls
-    reuse the extract until a rebuild renews it."""
-    cache = serving.ServingCache.of(spark, FACT_TABLE)
-    if cache.source != tables_dir or not spark.catalog.tableExists(FACT_TABLE):
-        coverage_vs_cases(spark, tables_dir)
-    return request_ops.dashboard_pages(cache.frame, load_tables(spark, tables_dir).view_requests)
+    Later calls reuse the extract until a rebuild renews it."""
+    published_fact(spark, tables_dir)
+    return request_ops.dashboard_pages(serving.ServingCache.of(spark, FACT_TABLE).frame, load_tables(spark, tables_dir).view_requests)
 
 
 def year_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Smallest and largest fact year."""
-    return serving.year_bounds(fact_frame(spark, tables_dir))
+    return serving.year_bounds(published_fact(spark, tables_dir))
 
 
 def disease_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Disease groups in code-point order with their positions."""
-    return serving.disease_list(fact_frame(spark, tables_dir))
+    return serving.disease_list(published_fact(spark, tables_dir))
 
 
 def country_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Country names in code-point order with their positions."""
-    return serving.country_list(fact_frame(spark, tables_dir))
+    return serving.country_list(published_fact(spark, tables_dir))
 
 
 def default_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The country the dashboard opens on."""
-    return serving.default_country(fact_frame(spark, tables_dir))
+    return serving.default_country(published_fact(spark, tables_dir))
 
 
 def vaccine_for_disease(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The vaccine shown for each disease group."""
-    return serving.vaccine_for_disease(fact_frame(spark, tables_dir))
+    return serving.vaccine_for_disease(published_fact(spark, tables_dir))
 
 
 def country_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Peak cases and mean coverage, with labels, per country and group."""
-    return serving.country_summaries(fact_frame(spark, tables_dir))
+    return serving.country_summaries(published_fact(spark, tables_dir))
 
 
 # --- yearly series and analytics ------------------------------------------------------
 
 def _series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return series_ops.country_year_series(fact_frame(spark, tables_dir))
+    return series_ops.country_year_series(published_fact(spark, tables_dir))
 
 
 def country_year_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,35 +225,28 @@ def coverage_gap_to_target_by_region(spark: SparkSession, tables_dir: str) -> Da
 
 # --- dashboard request log ------------------------------------------------------------
 
-def _materialized_fact(t: HealthTables) -> DataFrame:
-    """The fact computed once and checkpointed to the shared folder: the
-    request jobs read it several times (defaults, validity lists, joins)."""
-    checkpoint_root(t.spark)
-    return _fact(t).checkpoint()
-
-
 def resolve_view_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each logged dashboard request's resolved parameters."""
     t = load_tables(spark, tables_dir)
-    return request_ops.resolve_view_requests(_materialized_fact(t), t.view_requests)
+    return request_ops.resolve_view_requests(published_fact(spark, tables_dir), t.view_requests)
 
 
 def request_timelines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Timeline rows for every logged request and role."""
     t = load_tables(spark, tables_dir)
-    return request_ops.request_timelines(_materialized_fact(t), t.view_requests)
+    return request_ops.request_timelines(published_fact(spark, tables_dir), t.view_requests)
 
 
 def request_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summary labels for every logged request and role."""
     t = load_tables(spark, tables_dir)
-    return request_ops.request_summaries(_materialized_fact(t), t.view_requests)
+    return request_ops.request_summaries(published_fact(spark, tables_dir), t.view_requests)
 
 
 def request_map_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """World-map rows for every logged request."""
     t = load_tables(spark, tables_dir)
-    return request_ops.request_map_rows(_materialized_fact(t), t.view_requests)
+    return request_ops.request_map_rows(published_fact(spark, tables_dir), t.view_requests)
 
 
 # --- data quality -----------------------------------------------------------------------
@@ -427,10 +436,10 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     rebuild gold in full; the serving extract is refreshed afterwards."""
     t = load_tables(spark, tables_dir)
     serving_cache = serving.ServingCache.of(spark, refresh_plan.TableNames().gold)
-    serving_cache.source = tables_dir
+    inputs = _fact_inputs(spark, tables_dir)
     return refresh_plan.full_refresh(
         spark, table_path(tables_dir, "raw_observations"), t.indicators, t.countries,
-        t.pairings, warehouse_path(spark), serving=serving_cache)
+        t.pairings, warehouse_path(spark), serving=serving_cache, notes=inputs)
 
 
 # Catalog name of the per-Id current-record table.

@@ -37,7 +37,6 @@ class ServingCache:
     def __init__(self, spark: SparkSession, table_name: str):
         self.spark = spark
         self.table_name = table_name
-        self.source: str | None = None  # the tables that the fact was built from
         self._frame: DataFrame | None = None
 
     @classmethod

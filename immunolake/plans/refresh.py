@@ -13,6 +13,7 @@ only the affected years are rewritten.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,11 +40,12 @@ class TableNames:
 def full_refresh(spark: SparkSession, bronze_path: str, indicators: DataFrame,
                  countries: DataFrame, pairings: DataFrame, warehouse_root: str,
                  names: TableNames | None = None,
-                 serving: ServingCache | None = None) -> DataFrame:
+                 serving: ServingCache | None = None, notes: dict[str, str] | None = None) -> DataFrame:
     """Register bronze, load dimensions, publish silver and rebuild gold.
 
     Returns a fresh reader of the gold table. ``serving``, when given, is
-    released after the rebuild so dashboard readers see the new fact.
+    released after the rebuild so dashboard readers see the new fact. ``notes`` are
+    kept with the gold table.
     """
     n = names or TableNames()
     root = warehouse_root.rstrip("/")
@@ -58,7 +60,7 @@ def full_refresh(spark: SparkSession, bronze_path: str, indicators: DataFrame,
     silver = spark.table(n.silver)
     gold = fact_ops.coverage_vs_cases(silver, dims[n.indicators], dims[n.countries],
                                       dims[n.pairings])
-    result = replace_table(spark, gold, n.gold, f"{root}/{n.gold.replace('.', '/')}")
+    result = replace_table(spark, gold, n.gold, f"{root}/{n.gold.replace('.', '/')}-{uuid.uuid4().hex[:12]}", notes=notes)
     if serving is not None:
         serving.release()
     return result

@@ -83,17 +83,29 @@ def publish_view(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def table_note(spark: SparkSession, name: str, key: str) -> str | None:
+    """A property of a table; None if the table or the property is missing."""
+    if not spark.catalog.tableExists(name):
+        return None
+    found = spark.sql(f"SHOW TBLPROPERTIES {_quote(name)}").where("key = '%s'" % key).first()
+    return found and found.value
+
+
 def replace_table(spark: SparkSession, df: DataFrame, name: str, location: str,
-                  partition_by: list[str] | None = None) -> DataFrame:
+                  partition_by: list[str] | None = None, notes: dict[str, str] | None = None) -> DataFrame:
     """Rebuild a table in full at ``location`` and return a fresh reader.
 
     ``saveAsTable`` with mode ``overwrite`` replaces the data, never appends,
-    so rerunning on unchanged input leaves the same table.
+    so rerunning on unchanged input leaves the same table. ``notes`` become properties
+    of the table once its data is complete.
     """
     ensure_database(spark, name)
     writer = df.write.mode("overwrite").format("parquet").option("path", location)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
+    if notes:
+        pairs = ", ".join(f"'{k}' = '{v}'" for k, v in notes.items())
+        spark.sql(f"ALTER TABLE {_quote(name)} SET TBLPROPERTIES ({pairs})")
     spark.catalog.refreshTable(name)
     return spark.table(name)

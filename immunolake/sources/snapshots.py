@@ -49,9 +49,10 @@ class SnapshotTable:
         text = self.spark.read.text(f"{self.root}/snapshots/{version:012d}.json", wholetext=True).first()[0]
         return Snapshot(version, **json.loads(text))
 
-    def read(self, version: int | None = None) -> DataFrame:
+    def read(self, snapshot: Snapshot | int | None = None) -> DataFrame:
         """The rows of a snapshot. Null keys read as empty text, as folders cannot tell them apart."""
-        paths = [f"{self.root}/data/{where}" for where in self.snapshot(version).partitions.values()]
+        snapshot = snapshot if isinstance(snapshot, Snapshot) else self.snapshot(snapshot)
+        paths = [f"{self.root}/data/{where}" for where in snapshot.partitions.values()]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         stored = StructType([*[f for f in self.schema if f.name != self.key], StructField("write", StringType()),
@@ -59,26 +60,33 @@ class SnapshotTable:
         rows = self.spark.read.schema(stored).option("basePath", f"{self.root}/data").parquet(*paths)
         return rows.withColumn(self.key, F.coalesce(self.key, F.lit(""))).select(*self.schema.fieldNames())
 
-    def replace(self, rows: DataFrame, emptied: set[str] = frozenset(), about: dict | None = None,
+    def prepare(self, rows: DataFrame, emptied: set[str] = frozenset(), about: dict | None = None,
                 base: Snapshot | None = None) -> Snapshot:
-        """Commit a snapshot in which the partitions of ``rows`` are replaced and those ``emptied`` are gone.
+        """Write ``rows`` and return the snapshot, not yet visible, in which they replace their
+        partitions and those ``emptied`` are gone.
 
         ``about`` is added to what earlier writers noted, in the place of notes of the same name.
-        ``base`` is the snapshot that the change was worked out from, the newest by default. If
-        another writer has committed since, ``AlreadyThere`` is raised and nothing changes."""
+        ``base`` is the snapshot that the change was worked out from, the newest by default."""
         base = self.snapshot() if base is None else base
         write = f"write={uuid.uuid4().hex}"
         rows.select(*self.schema.fieldNames()).write.partitionBy(self.key).parquet(f"{self.root}/data/{write}")
         written = {name: f"{write}/{name}" for name in children(self.spark, f"{self.root}/data/{write}") if "=" in name}
         value = lambda name: unquote(name.split("=", 1)[1])
         kept = {name: where for name, where in base.partitions.items() if value(name) not in emptied}
-        return self.commit(base.version + 1, kept | written, base.about | (about or {}))
+        return Snapshot(base.version + 1, kept | written, base.about | (about or {}))
+
+    def commit(self, snapshot: Snapshot) -> Snapshot:
+        """Make a prepared snapshot the newest one.
+
+        If another writer has committed since its base, ``AlreadyThere`` is raised and nothing changes."""
+        publish_text(self.spark, f"{self.root}/snapshots", f"{snapshot.version:012d}.json",
+                     json.dumps({"partitions": snapshot.partitions, "about": snapshot.about}))
+        return snapshot
 
-    def commit(self, version: int, partitions: dict[str, str], about: dict) -> Snapshot:
-        """Publish a snapshot of partitions that are already written."""
-        publish_text(self.spark, f"{self.root}/snapshots", f"{version:012d}.json",
-                     json.dumps({"partitions": partitions, "about": about}))
-        return Snapshot(version, partitions, about)
+    def replace(self, rows: DataFrame, emptied: set[str] = frozenset(), about: dict | None = None,
+                base: Snapshot | None = None) -> Snapshot:
+        """``prepare`` and ``commit`` in one."""
+        return self.commit(self.prepare(rows, emptied, about, base))
 
 
 __all__ = ["AlreadyThere", "Snapshot", "SnapshotTable"]

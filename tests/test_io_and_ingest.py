@@ -6,14 +6,14 @@ Every feed body, record, country and indicator below is invented for the test.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import json
 import os
 import uuid
 
-import pytest
-
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from immunolake.operators import fact, profiling
@@ -22,10 +22,10 @@ from immunolake.plans import ingest, merge, refresh
 from immunolake.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, BRONZE_WITH_EXTRA_SCHEMA
 from immunolake.session import checkpoint_root
 from immunolake.sources import bronze as bronze_io
-from immunolake.sources import csv_dims
+from immunolake.sources import csv_dims, feed_source
 from immunolake.sources.catalog import replace_table
+from immunolake.sources.feed_source import FetchRun
 from immunolake.sources.snapshots import SnapshotTable
-from immunolake.sources.feed_source import fetch_indicator_feeds, land_responses
 
 
 def fresh(spark, name):
@@ -239,17 +239,46 @@ def test_full_refresh_twice_is_stable(spark, small_tables_dir):
         f"{small_tables_dir}/raw_observations.parquet").count()
 
 
-def test_fetch_from_files_lands_each_indicator_once(spark):
-    served = local(fresh(spark, "served"))
-    os.makedirs(served)
-    with open(os.path.join(served, "A"), "w", encoding="utf-8") as fh:
-        fh.write(body(record(1)))
-    responses = fetch_indicator_feeds(spark, f"file://{served}", ["A", "MISSING"])
-    landed = land_responses(spark, responses, 7, fresh(spark, "landed"))
-    got = {r.indicator_code: (r.http_status, r.body) for r in landed.collect()}
-    assert got["A"] == (200, body(record(1)))
-    assert got["MISSING"][0] != 200
-    assert landed.count() == 2
+def serve(folder, **bodies):
+    os.makedirs(folder, exist_ok=True)
+    for code, content in bodies.items():
+        with open(os.path.join(folder, code), "wb") as fh:
+            fh.write(content if isinstance(content, bytes) else content.encode())
+
+
+def test_a_stopped_run_goes_on_at_its_first_missing_position(spark):
+    served, ledgers = local(fresh(spark, "served")), fresh(spark, "ledgers")
+    serve(served, A=body(record(1)), BYTES=b'{"value": "\xff"}', C="{}")
+    run = FetchRun(spark, ledgers, 7)
+    run.request(["A", "MISSING", "BYTES", "C", "A"])
+    assert [pos for pos, *_ in run.fetch(f"file://{served}")] == [0, 1, 2, 3, 4]
+    first = {r.fetch_id: tuple(r) for r in run.responses().collect()}
+    assert sorted((r[2], r[5], r[6]) for r in first.values() if r[5] == 0) == [("BYTES", 0, None), ("MISSING", 0, None)]
+    # What came well the first time is not asked for again, even if it would now differ.
+    serve(served, A="changed", MISSING=body(record(2)), C="changed")
+    again = FetchRun(spark, ledgers, 7)
+    assert again.fetch(f"file://{served}") == [(1, 2, "MISSING"), (2, 2, "BYTES")] and again.missing() == [(2, 3, "BYTES")]
+    after = {r.fetch_id: tuple(r) for r in again.responses().collect()}
+    assert len(after) == 7 and first.items() <= after.items() and max(first) < min(after.keys() - first.keys())
+    assert sorted(r[6] for r in after.values() if r[6]) == sorted([body(record(1))] * 2 + [body(record(2)), "{}"])
+
+
+class CutOff:
+    status = 200
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *_):
+        pass
+
+    def read(self):
+        raise http.client.IncompleteRead(b'{"value": [')
+
+
+def test_a_response_that_is_cut_off_is_a_failure(monkeypatch):
+    monkeypatch.setattr("urllib.request.urlopen", lambda *_, **__: CutOff())
+    assert feed_source.get("http://made-up/A", 1) == (0, None)
 
 
 def test_write_bronze_replaces_only_reloaded_indicators(spark):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -49,5 +51,5 @@ def test_of_two_writers_with_one_base_the_second_fails(spark, table):
 def test_an_earlier_snapshot_can_be_brought_back(spark, table):
     before = table.snapshot()
     after = table.replace(spark.createDataFrame([(9, "b")], SCHEMA), emptied={"a"})
-    table.commit(after.version + 1, before.partitions, before.about)
+    table.commit(replace(before, version=after.version + 1))
     assert rows(table.read()) == rows(table.read(before.version))
