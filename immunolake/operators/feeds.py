@@ -128,7 +128,11 @@ def ingest_counts(runs: DataFrame, bodies: DataFrame) -> DataFrame:
     ``n_records`` comes from its latest ok or empty response (0 for empty),
     NULL when the run has none or only invalid ones.
     """
-    checked = validate_feed_bodies(bodies)
+    return counts_of_checked(runs, checked_bodies(bodies))
+
+
+def counts_of_checked(runs: DataFrame, checked: DataFrame) -> DataFrame:
+    """``ingest_counts`` of responses that have been read before."""
     fetched = checked.select("run_id", "indicator_code").distinct().withColumn(
         "_fetched", F.lit(True))
     latest = checked.where(F.col("verdict").isin(*VALID_VERDICTS)).groupBy(

@@ -38,11 +38,13 @@ class IngestPlan:
     records:    the bronze rows that replace them (bronze columns + extra).
     quarantine: fetch_id, ordinal, field, reason, indicator_code, raw_value, from
                 every applied run, also where a later run replaced the response.
+    counts:     records fetched per run and requested indicator, from the same reading.
     """
 
     chosen: DataFrame
     records: DataFrame
     quarantine: DataFrame
+    counts: DataFrame
 
 
 def _requested(runs: DataFrame) -> DataFrame:
@@ -89,7 +91,7 @@ def plan_of_read_bodies(checked: DataFrame, records: DataFrame, runs: DataFrame)
     chosen = choose_responses(applied)
     replacing, _ = split_records(records.join(chosen.select("fetch_id", "stamp"), "fetch_id"), F.col("stamp"))
     _, quarantine = split_records(records.join(applied.select("fetch_id"), "fetch_id", "left_semi"), F.lit(None))
-    return IngestPlan(chosen, replacing, quarantine)
+    return IngestPlan(chosen, replacing, quarantine, feeds.counts_of_checked(runs, checked))
 
 
 def replaced_bronze(bronze: DataFrame, plan: IngestPlan) -> DataFrame:

@@ -1,14 +1,14 @@
 """Full and incremental rebuilds of the published tables.
 
 Full refresh: register bronze over its files, load the dimensions, publish
-silver observations as a view and rebuild the gold fact in full. Rerunning on
+silver observations as a view, store the cells that the fact joins and rebuild
+the gold fact in full. Rerunning on
 unchanged input gives the same silver and gold.
 
 Incremental refresh: after an ingest replaced some indicators, only the
 (country, year) cells that held rows of those indicators can change. Those
 cells are recomputed from the new bronze (a semi-join narrows the scan to
-them) and swapped into the gold fact, which is partitioned by year so that
-only the affected years are rewritten.
+them) and laid over the fact, whose other rows stay as they are.
 """
 
 from __future__ import annotations
@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 from immunolake.operators import fact as fact_ops
 from immunolake.operators.serving import ServingCache
 from immunolake.operators.staging import STAGE_OBSERVATIONS_SQL, stage_observations
-from immunolake.schemas import BRONZE_SCHEMA, FACT_COLUMNS
-from immunolake.sources.catalog import (ensure_database, overwrite_partitions, register_external_table,
-                                           replace_table)
+from immunolake.plans.cells import publish_cells
+from immunolake.schemas import BRONZE_SCHEMA, FACT_SCHEMA
+from immunolake.session import materialize
+from immunolake.sources.catalog import ensure_database, register_external_table, replace_table
+from immunolake.sources.layers import LayeredTable
 
 
 @dataclass
@@ -34,6 +36,8 @@ class TableNames:
     countries: str = "seeds.countries"
     pairings: str = "seeds.pairings"
     silver: str = "silver.observations"
+    cases: str = "silver.case_cells"
+    coverage: str = "silver.coverage_cells"
     gold: str = "gold.fct_cases_vs_coverage"
 
 
@@ -58,8 +62,8 @@ def full_refresh(spark: SparkSession, bronze_path: str, indicators: DataFrame,
     view_sql = STAGE_OBSERVATIONS_SQL.replace("FROM raw_observations", f"FROM {n.bronze}")
     spark.sql(f"CREATE OR REPLACE VIEW {n.silver} AS {view_sql}")
     silver = spark.table(n.silver)
-    gold = fact_ops.coverage_vs_cases(silver, dims[n.indicators], dims[n.countries],
-                                      dims[n.pairings])
+    gold = fact_ops.fact_from_cells(*publish_cells(
+        spark, silver, dims[n.indicators], dims[n.countries], dims[n.pairings], (n.cases, n.coverage), root))
     result = replace_table(spark, gold, n.gold, f"{root}/{n.gold.replace('.', '/')}-{uuid.uuid4().hex[:12]}", notes=notes)
     if serving is not None:
         serving.release()
@@ -77,24 +81,15 @@ def fact_for_cells(bronze: DataFrame, cells: DataFrame, indicators: DataFrame,
                                       pairings)
 
 
-def incremental_fact_refresh(spark: SparkSession, fact_table: str, new_bronze: DataFrame,
-                             cells: DataFrame, indicators: DataFrame, countries: DataFrame,
-                             pairings: DataFrame) -> DataFrame:
-    """Rewrite the fact rows of the touched cells in a year-partitioned table.
+def fact_layers(spark: SparkSession, root: str) -> LayeredTable:
+    """The fact in a folder, replaced by country and year."""
+    return LayeredTable(spark, root, FACT_SCHEMA, ["country_code", "year"])
 
-    The new content of each affected year (kept rows plus recomputed rows) is
-    checkpointed to the shared checkpoint folder before it overwrites the
-    year partitions it was read from.
-    """
-    cells = cells.select("country_code", "year").distinct().checkpoint()
-    fresh = fact_for_cells(new_bronze, cells, indicators, countries, pairings)
-    years = cells.select("year").distinct()
-    current = spark.table(fact_table).join(years, "year", "left_semi")
-    kept = current.join(cells, ["country_code", "year"], "left_anti")
-    rebuilt = kept.select(*FACT_COLUMNS).unionByName(fresh.select(*FACT_COLUMNS)).checkpoint()
-    # An affected year whose rows all disappear keeps no partition to overwrite,
-    # so such years are cleared first.
-    emptied = years.join(rebuilt.select("year").distinct(), "year", "left_anti")
-    for (year,) in emptied.collect():
-        spark.sql(f"ALTER TABLE {fact_table} DROP IF EXISTS PARTITION (year = {int(year)})")
-    return overwrite_partitions(rebuilt, fact_table).select(*FACT_COLUMNS)
+
+def incremental_fact_refresh(fact: LayeredTable, new_bronze: DataFrame, cells: DataFrame, indicators: DataFrame,
+                             countries: DataFrame, pairings: DataFrame) -> DataFrame:
+    """Compute the fact rows of the touched cells anew and lay them over the others, which
+    are neither read nor written. Returns the new fact."""
+    cells = materialize(cells.select("country_code", "year").distinct())
+    fact.replace_cells(fact_for_cells(new_bronze, cells, indicators, countries, pairings), cells)
+    return fact.read()

@@ -190,6 +190,9 @@ FACT_COLUMNS = [
     "vax_coverage",
     "reported_cases",
 ]
+FACT_SCHEMA = StructType([
+    StructField(c, {"year": LongType(), "vax_coverage": DoubleType(), "reported_cases": DoubleType()}.get(c, StringType()))
+    for c in FACT_COLUMNS])
 SERVING_COLUMNS = [
     "country_code",
     "country_name",

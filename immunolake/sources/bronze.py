@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from immunolake.schemas import BRONZE_SCHEMA
+from immunolake.schemas import BRONZE_SCHEMA, BRONZE_WITH_EXTRA_SCHEMA
+from immunolake.sources.snapshots import SnapshotTable
 
 PARTITION_COLUMN = "indicator_code"
 
@@ -69,11 +70,22 @@ def read_drifted_bronze(spark: SparkSession, root: str,
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+# The code in the payload, which staging reads, may differ from the requested code that
+# names a partition. Files are sorted by it, so the few other codes of a partition lie
+# together and a filter passes over the row groups without them.
+SORT_COLUMN = "IndicatorCode"
+
+
 def write_bronze(df: DataFrame, root: str) -> None:
     """Write bronze partitioned by indicator code, replacing only the
     partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION_COLUMN).parquet(root))
+    (df.sortWithinPartitions(PARTITION_COLUMN, SORT_COLUMN).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION_COLUMN).parquet(root))
+
+
+def bronze_table(spark: SparkSession, root: str) -> SnapshotTable:
+    """The bronze table in a folder: partitioned by indicator code, changed in one step."""
+    return SnapshotTable(spark, root, BRONZE_WITH_EXTRA_SCHEMA, PARTITION_COLUMN, SORT_COLUMN)
 
 
 def empty_partitions(spark: SparkSession, table: str, codes: list[str]) -> None:

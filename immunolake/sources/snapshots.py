@@ -31,10 +31,14 @@ class Snapshot:
 
 
 class SnapshotTable:
-    """A table in a folder, partitioned by the text column ``key``; empty until the first commit."""
+    """A table in a folder, partitioned by the text column ``key``; empty until the first commit.
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str):
+    Files are sorted by ``sorted_by`` and written with the Parquet ``options``."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str,
+                 sorted_by: str | None = None, options: dict[str, str] | None = None):
         self.spark, self.root, self.schema, self.key = spark, root.rstrip("/"), schema, key
+        self.order, self.options = [key, *([sorted_by] if sorted_by else [])], options or {}
 
     def versions(self) -> list[int]:
         return [int(name.split(".")[0]) for name in children(self.spark, f"{self.root}/snapshots") if name.endswith(".json")
@@ -69,7 +73,8 @@ class SnapshotTable:
         ``base`` is the snapshot that the change was worked out from, the newest by default."""
         base = self.snapshot() if base is None else base
         write = f"write={uuid.uuid4().hex}"
-        rows.select(*self.schema.fieldNames()).write.partitionBy(self.key).parquet(f"{self.root}/data/{write}")
+        (rows.select(*self.schema.fieldNames()).sortWithinPartitions(*self.order).write.options(**self.options)
+         .partitionBy(self.key).parquet(f"{self.root}/data/{write}"))
         written = {name: f"{write}/{name}" for name in children(self.spark, f"{self.root}/data/{write}") if "=" in name}
         value = lambda name: unquote(name.split("=", 1)[1])
         kept = {name: where for name, where in base.partitions.items() if value(name) not in emptied}

@@ -25,7 +25,6 @@ from immunolake.sources import bronze as bronze_io
 from immunolake.sources import csv_dims, feed_source
 from immunolake.sources.catalog import replace_table
 from immunolake.sources.feed_source import FetchRun
-from immunolake.sources.snapshots import SnapshotTable
 
 
 def fresh(spark, name):
@@ -143,7 +142,7 @@ def starting_bronze(spark):
         rec.update(Id=rid, IndicatorCode=code, SpatialDim="AAA", TimeDim=2019, NumericValue=9.0,
                    ingestion_timestamp=T0, indicator_code=code)
         rows.append(tuple(rec[c] for c in BRONZE_WITH_EXTRA_SCHEMA.fieldNames()))
-    table = SnapshotTable(spark, fresh(spark, "bronze"), BRONZE_WITH_EXTRA_SCHEMA, "indicator_code")
+    table = bronze_io.bronze_table(spark, fresh(spark, "bronze"))
     table.replace(spark.createDataFrame(rows, BRONZE_WITH_EXTRA_SCHEMA))
     return table
 
@@ -194,9 +193,9 @@ def test_incremental_refresh_equals_full_rebuild(spark):
     countries = spark.createDataFrame([("Aland", "AAA")], "name string, alpha_3 string")
     table = starting_bronze(spark)
     old = table.read().select(*BRONZE_COLUMNS)
-    fact_table = f"tests.fact_{uuid.uuid4().hex[:8]}"
     initial = fact.coverage_vs_cases(stage_observations(old), ind, countries, pairs)
-    replace_table(spark, initial, fact_table, fresh(spark, "fact"), partition_by=["year"])
+    layers = refresh.fact_layers(spark, fresh(spark, "fact"))
+    layers.merge(initial)
     bodies, runs = feed_tables(spark, [
         (1, 1, "C", 200, body(record(40, "C", 77.0, TimeDim=2019))),
         (2, 1, "A", 200, body(record(41, "A", 3.0, TimeDim=2019), record(42, "A", 4.0))),
@@ -204,7 +203,7 @@ def test_incremental_refresh_equals_full_rebuild(spark):
     plan = ingest.plan_feed_ingest(bodies, runs)
     cells = ingest.touched_cells(old, plan)
     new_bronze = ingest.apply_feed_ingest(plan, table, fresh(spark, "quarantine"))
-    got = refresh.incremental_fact_refresh(spark, fact_table, new_bronze.select(*BRONZE_COLUMNS),
+    got = refresh.incremental_fact_refresh(layers, new_bronze.select(*BRONZE_COLUMNS),
                                            cells, ind, countries, pairs)
     want = fact.coverage_vs_cases(stage_observations(table.read().select(*BRONZE_COLUMNS)),
                                   ind, countries, pairs)
