@@ -20,8 +20,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from immunolake.llm.staging import filesystem, stage
+from immunolake.llm.staging import stage
 from immunolake.session import scratch_path
+from immunolake.sources.files import filesystem
 
 SCALE = 256  # components are rounded down to this part of one
 POSITIVES = 5

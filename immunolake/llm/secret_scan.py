@@ -20,7 +20,7 @@ from immunolake.plans.sizing import broadcast_if_small
 from immunolake.session import scratch_path
 from immunolake.sources.tables import table_path
 
-RULES_VERSION = 2
+RULES_VERSION = 3
 
 # Kinds in the order that spans with one start are listed: a text that any match
 # holds in lower case, the pattern, and the fewest characters of its last group.
@@ -30,8 +30,11 @@ RULES = {
     "access": (("akia",), re.compile(r"(AKIA[A-Z0-9]+)"), 20),
     "hex": (("",), re.compile(r"([0-9a-f]{24,})"), 24),
     "private_key": (("private key-----",), re.compile(
-        r"(-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?)"), 0),
-    "web_token": (("eyj",), re.compile(r"(?a)\b(eyJ[\w-]{8,}\.[\w-]{8,}\.[\w-]*)"), 0),
+        # Up to the next end line, whatever header lines or escaped breaks lie between; if there is
+        # none before another key begins, as far as the text looks like a key.
+        r"(-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:[^-]|-(?!----(?:BEGIN|END) ))*+-----END [A-Z ]*PRIVATE KEY-----"
+        r"|(?:[A-Za-z0-9+/=\s]|\\[nr])*+))"), 0),
+    "web_token": (("eyj",), re.compile(r"(?a)(?<![\w-])(eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]*+)"), 0),
     "url_login": (("://",), re.compile(r"(?a)\b[a-z][a-z0-9+.-]{1,20}://[^\s:/@]*+:([^\s:/@]{3,}+)@"), 3),
 }
 BASE_KINDS = ["assign", "access", "hex"]
@@ -65,7 +68,7 @@ def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
 
 def update_ledger(docs: DataFrame, ledger_dir: str) -> DataFrame:
     """Scan the texts that the ledger in ``ledger_dir`` lacks and return the ledger's
-    findings under the current rules, one row a blob."""
+    findings under the current rules, one row a blob, also if two scans have added it."""
     spark = docs.sparkSession
     spark.createDataFrame([], f"blob string, rules_version int, spans {SPANS_TYPE}").write.mode("append").parquet(ledger_dir)
     current = lambda: read_ledger(spark, ledger_dir).where(F.col("rules_version") == RULES_VERSION)
@@ -74,7 +77,7 @@ def update_ledger(docs: DataFrame, ledger_dir: str) -> DataFrame:
     (blobs.join(current().select("blob"), "blob", "left_anti")
      .mapInPandas(_scan, f"blob string, rules_version int, spans {SPANS_TYPE}")
      .write.mode("append").parquet(ledger_dir))
-    return current().select("blob", "spans")
+    return current().select("blob", "spans").dropDuplicates(["blob"])
 
 
 def scan_documents(docs: DataFrame, ledger_dir: str) -> DataFrame:

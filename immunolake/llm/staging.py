@@ -1,11 +1,7 @@
-"""Intermediate tables, shared files and column names for the corpus operators."""
+"""Intermediate tables and column names for the corpus operators."""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,25 +38,3 @@ def document_key(doc_id: Column, text: Column) -> Column:
 def shown_id(key: Column) -> Column:
     """The ``doc_id`` of a document key: null for stand-ins."""
     return F.when(key < STAND_IN_ID, key)
-
-
-def filesystem(uri: str):
-    """The pyarrow file system and path of a folder that Spark also reads."""
-    from pyarrow import fs
-
-    if uri.startswith("file:/") and not uri.startswith("file://"):
-        uri = "file://" + uri[len("file:"):]
-    return fs.FileSystem.from_uri(uri)
-
-
-@contextmanager
-def committed_file(folder: str, name: str) -> Iterator:
-    """A file to write in a shared folder, which gets its name only once complete.
-
-    A task that is run again replaces the file by an equal one."""
-    store, path = filesystem(folder)
-    store.create_dir(path)
-    temporary = f"{path}/.{name}.{uuid.uuid4().hex}"
-    with store.open_output_stream(temporary, compression=None) as out:
-        yield out
-    store.move(temporary, f"{path}/{name}")

@@ -20,9 +20,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from immunolake.llm.staging import committed_file, filesystem, stage
+from immunolake.llm.staging import stage
 from immunolake.llm.token_ids import TokenIds, tokenizer_path
 from immunolake.session import scratch_path
+from immunolake.sources.files import committed_file, filesystem
 from immunolake.sources.tables import table_path
 
 MAGIC = b"TOKENS01"
