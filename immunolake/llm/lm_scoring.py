@@ -23,15 +23,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immunolake.llm.staging import filesystem, stage
+from immunolake.llm.staging import stage
 from immunolake.session import scratch_path
+from immunolake.sources.files import filesystem
 from immunolake.sources.tables import table_path
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 END = b""  # counted once a document; no word is empty
 FREQUENT = 50_000  # words with at least this part of all tokens: so many at most
 KEPT_WORDS = 500_000  # distinct words that a task counts before it passes them on
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_000_000
 DEPTH = 5  # bytes of context; with the byte after them they fit a 64-bit key up to 7
 SHARDS = 256
 MERGED_KEYS = 4_000_000  # keys that a task gathers before it merges equal ones
@@ -278,13 +279,16 @@ def text_scores(texts: list[bytes], folder: str) -> np.ndarray:
         chunks.append((keys, at.astype(np.int32), starts))
     if not chunks:
         return np.zeros(0)
-    wanted = np.unique(np.concatenate([keys for keys, *_ in chunks]))
-    logs = np.zeros(len(wanted))
+    wanted = np.concatenate([keys for keys, *_ in chunks])
+    wanted.sort()  # in place, as these arrays are the largest of a task
+    wanted = wanted[np.append(True, wanted[1:] != wanted[:-1])]
+    chunks = [(np.searchsorted(wanted, keys).astype(np.int32), at, starts) for keys, at, starts in chunks]
+    logs = np.zeros(len(wanted), np.float32)
     for keys, values in _shards(folder):
         at = np.minimum(np.searchsorted(wanted, keys), len(wanted) - 1)
         found = wanted[at] == keys
         logs[at[found]] = values[found]
-    return np.concatenate([np.add.reduceat(logs[np.searchsorted(wanted, keys)][at], starts) for keys, at, starts in chunks])
+    return np.concatenate([np.add.reduceat(logs[places][at], starts, dtype=np.float64) for places, at, starts in chunks])
 
 
 def _score(folder, frequent):
@@ -293,7 +297,8 @@ def _score(folder, frequent):
 
         row, known = TaskContext.get().partitionId() << 33, frequent.value
         for batch in batches:
-            texts, rows = [(t or "").encode() for t in batch["text"]], []
+            texts, rows = [(t or "").encode() for t in batch.pop("text")], []
+            scores = text_scores(texts, folder)  # first, while the task holds little else
             for text in texts:
                 counts = Counter(_words(text))
                 words = list(counts)
@@ -306,7 +311,7 @@ def _score(folder, frequent):
                              float(times[found] @ np.log10(trained + 0.5)), hashes[~found], times[~found]))
             out = pd.DataFrame(rows, columns=["n_tokens", "n_known", "logs", "words", "times"])
             yield out.assign(doc_id=batch["doc_id"].astype("Int64"), held_out=batch["held_out"],
-                             row=np.arange(row, row + len(out)), score=text_scores(texts, folder))
+                             row=np.arange(row, row + len(out)), score=scores)
             row += len(out)
 
     return run
