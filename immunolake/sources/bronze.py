@@ -88,26 +88,5 @@ def bronze_table(spark: SparkSession, root: str) -> SnapshotTable:
     return SnapshotTable(spark, root, BRONZE_WITH_EXTRA_SCHEMA, PARTITION_COLUMN, SORT_COLUMN)
 
 
-def empty_partitions(spark: SparkSession, table: str, codes: list[str]) -> None:
-    """Replace the named indicator partitions of a bronze table with nothing.
-
-    A dynamic overwrite writes no file for a partition without rows, so an
-    emptied indicator needs a static-partition overwrite of its own.
-    """
-    if not codes:
-        return
-    target = spark.table(table)
-    cols = [c for c in target.columns if c != PARTITION_COLUMN]
-    empty = spark.createDataFrame([], target.select(*cols).schema)
-    view = "_immunolake_empty_partition"
-    empty.createOrReplaceTempView(view)
-    for code in codes:
-        literal = code.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION ({PARTITION_COLUMN} = '{literal}') "
-            f"SELECT * FROM {view}")
-    spark.catalog.dropTempView(view)
-
-
 # Every bronze row under the declared schema, as reference SQL over the table.
 SCAN_BRONZE_SQL = "SELECT " + ", ".join(BRONZE_SCHEMA.fieldNames()) + " FROM raw_observations"
