@@ -442,21 +442,17 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         t.pairings, warehouse_path(spark), serving=serving_cache, notes=inputs)
 
 
-# Catalog name of the per-Id current-record table.
-RECORD_TABLE = "silver.current_records"
-
-
 def merge_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the per-Id table from bronze's latest versions, then upsert the
     newest feed record of every Id into it in place."""
     t = load_tables(spark, tables_dir)
     current = profiling.latest_record_versions(t.raw_observations).withColumn(
         "record_source", F.lit("bronze"))
-    merge_plan.write_record_table(spark, current, RECORD_TABLE,
-                                  scratch_path(spark, "current_records"))
+    records = merge_plan.record_table(spark, scratch_path(spark, "current_records"))
+    records.merge(current)
     source = merge_plan.latest_feed_records(feeds.parse_envelopes(t.feed_bodies, t.fetch_runs),
                                             t.feed_bodies)
-    return merge_plan.merge_records(spark, RECORD_TABLE, source)
+    return merge_plan.merge_records(records, source)
 
 
 # --- models -------------------------------------------------------------------------------

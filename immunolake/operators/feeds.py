@@ -189,8 +189,9 @@ def resume_stopped_runs(runs: DataFrame, bodies: DataFrame) -> DataFrame:
 
 # --- landing order ------------------------------------------------------------------------
 
-# Tiles that the log is cut into, by fetch_id and by fetch time.
-LANDING_TILES = 128
+# The log is cut into tiles of about this many responses, and into so many at least.
+TILE_RESPONSES = 1_000_000
+FEWEST_TILES = 128
 
 
 def _earlier_below(keys: np.ndarray, times: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -216,7 +217,7 @@ def _earlier_below(keys: np.ndarray, times: np.ndarray, weights: np.ndarray) ->
     return out
 
 
-def late_landings(bodies: DataFrame, tiles: int = LANDING_TILES) -> DataFrame:
+def late_landings(bodies: DataFrame, tiles: int | None = None) -> DataFrame:
     """Responses overtaken by responses that were fetched after them but
     landed first (smaller fetch_id, the landing order).
 
@@ -227,8 +228,9 @@ def late_landings(bodies: DataFrame, tiles: int = LANDING_TILES) -> DataFrame:
     """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     meta = bodies.select("fetch_id", F.timestamp_diff("MICROSECOND", epoch, F.col("fetched_at")).alias("at"))
-    shares = [i / tiles for i in range(1, tiles)]
-    cuts = meta.agg(F.percentile_approx("fetch_id", shares), F.percentile_approx("at", shares)).first()
+    tiles = tiles or max(FEWEST_TILES, meta.count() // TILE_RESPONSES)
+    shares, accuracy = [i / tiles for i in range(1, tiles)], 100 * tiles
+    cuts = meta.agg(*[F.percentile_approx(c, shares, accuracy) for c in ("fetch_id", "at")]).first()
     id_cuts, time_cuts = (np.array(sorted(set(c or [])), np.int64) for c in cuts)
 
     @F.pandas_udf("int")

@@ -136,7 +136,8 @@ def fit_forecast_model(pairs: DataFrame, min_pairs: int = 5) -> DataFrame:
 
 def cases_forecast(series: DataFrame) -> DataFrame:
     """Next year's reported cases per country series, from its latest year's
-    cases and coverage through the group's fitted model.
+    cases and coverage through the group's fitted model. Where a group has too few
+    pairs of years to fit one, the forecast is the latest year's cases and n_train 0.
 
     Columns: country_code, disease_name, vax_name, last_year, forecast_year,
     last_cases, last_coverage, forecast_cases, n_train.
@@ -145,11 +146,12 @@ def cases_forecast(series: DataFrame) -> DataFrame:
     last = series.where(F.col("cases").isNotNull() & (F.col("cases") >= 0)
                         & F.col("coverage").isNotNull()).groupBy(*SERIES_KEY).agg(
         F.max_by(F.struct("year", "cases", "coverage"), "year").alias("_l"))
-    j = last.join(model, GROUP)
+    j = last.join(model, GROUP, "left")
     pred = (F.col("b0") + F.col("b1") * F.log1p(F.col("_l.cases"))
             + F.col("b2") * F.col("_l.coverage"))
     return j.select(
         *SERIES_KEY, F.col("_l.year").alias("last_year"),
         (F.col("_l.year") + 1).alias("forecast_year"),
         F.col("_l.cases").alias("last_cases"), F.col("_l.coverage").alias("last_coverage"),
-        F.greatest(F.expm1(pred), F.lit(0.0)).alias("forecast_cases"), "n_train")
+        F.when(pred.isNull(), F.col("_l.cases")).otherwise(F.greatest(F.expm1(pred), F.lit(0.0))).alias("forecast_cases"),
+        F.coalesce("n_train", F.lit(0)).alias("n_train"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from immunolake.functions.numeric import double_rank
@@ -36,10 +36,10 @@ def approx_heavy_places(bronze: DataFrame, min_share: float = HEAVY_SHARE) -> Da
 
     Row counts per place are a map-side combined aggregate whose output has
     one row per distinct place, so the shares are exact at the cost of one
-    scan of a single column.
+    scan of a single column and a count of rows.
     """
     counts = bronze.groupBy("SpatialDim").agg(F.count(F.lit(1)).alias("_n"))
-    total = F.sum("_n").over(Window.partitionBy())
+    total = bronze.agg(F.count(F.lit(1))).scalar()
     shares = counts.select("SpatialDim", (F.col("_n") / total).alias("approx_share"))
     return shares.where(F.col("approx_share") >= min_share).select(
         F.col("SpatialDim").alias("spatial_dim"), "approx_share")

@@ -1,37 +1,28 @@
 """Upsert feed records into the per-Id current-record table.
 
-The table holds one row per record Id and is partitioned by a hash bucket of
-the Id. A merge rewrites only the buckets that hold Ids of the incoming
-records: in those buckets, target rows whose Id arrives are replaced and new
-Ids are added; no target row is ever deleted. Each merged bucket is
-checkpointed before it overwrites the partition it was read from.
+The table holds one row per record Id. A merge adds the incoming records as a
+layer over it: readers take an Id's row from the newest layer that has it, so a merge
+writes the incoming records and no other row. No row is ever deleted.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from immunolake.functions.numeric import text_to_long
 from immunolake.operators import feeds
-from immunolake.sources.catalog import overwrite_partitions, replace_table
-from immunolake.schemas import BRONZE_COLUMNS
+from immunolake.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
+from immunolake.session import materialize
+from immunolake.sources.layers import LayeredTable
 
-BUCKET_COLUMN = "id_bucket"
-# Buckets of the per-Id table; a merge rewrites only buckets it touches.
-DEFAULT_BUCKETS = 64
-RECORD_COLUMNS = BRONZE_COLUMNS + ["record_source"]
+RECORD_SCHEMA = StructType([*BRONZE_SCHEMA.fields, StructField("record_source", StringType())])
 
 
-def id_bucket(id_col, n_buckets: int = DEFAULT_BUCKETS):
-    return F.pmod(F.xxhash64(id_col), F.lit(n_buckets)).cast("int")
-
-
-def write_record_table(spark: SparkSession, rows: DataFrame, name: str, location: str,
-                       n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Create the per-Id table from rows already unique by Id."""
-    df = rows.select(*RECORD_COLUMNS).withColumn(BUCKET_COLUMN, id_bucket(F.col("Id"), n_buckets))
-    return replace_table(spark, df, name, location, partition_by=[BUCKET_COLUMN])
+def record_table(spark: SparkSession, root: str) -> LayeredTable:
+    """The per-Id table kept in the folder ``root``; ``merge`` folds its layers into one."""
+    return LayeredTable(spark, root, RECORD_SCHEMA, ["Id"])
 
 
 def latest_feed_records(envelopes: DataFrame, bodies: DataFrame) -> DataFrame:
@@ -59,14 +50,7 @@ def latest_feed_records(envelopes: DataFrame, bodies: DataFrame) -> DataFrame:
     return flat.select(*cols, F.lit("feed").alias("record_source"))
 
 
-def merge_records(spark: SparkSession, table: str, source: DataFrame,
-                  n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Upsert ``source`` (unique by Id) into the per-Id table in place."""
-    src = source.select(*RECORD_COLUMNS).withColumn(BUCKET_COLUMN,
-                                                     id_bucket(F.col("Id"), n_buckets))
-    buckets = src.select(BUCKET_COLUMN).distinct()
-    target = spark.table(table).join(buckets, BUCKET_COLUMN, "left_semi")
-    kept = target.join(src.select("Id"), "Id", "left_anti")
-    merged = kept.select(*RECORD_COLUMNS, BUCKET_COLUMN).unionByName(
-        src.select(*RECORD_COLUMNS, BUCKET_COLUMN)).checkpoint()
-    return overwrite_partitions(merged, table).select(*RECORD_COLUMNS)
+def merge_records(table: LayeredTable, source: DataFrame) -> DataFrame:
+    """Upsert ``source`` (unique by Id, none null) into the per-Id table in place."""
+    source = materialize(source)
+    return table.read(table.replace_cells(source, source))

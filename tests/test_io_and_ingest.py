@@ -212,20 +212,22 @@ def test_incremental_refresh_equals_full_rebuild(spark):
 
 
 def test_merge_upserts_and_never_deletes(spark):
-    table = f"tests.records_{uuid.uuid4().hex[:8]}"
+    table = merge.record_table(spark, fresh(spark, "records"))
     base = starting_bronze(spark).read().select(*BRONZE_COLUMNS)
     current = profiling.latest_record_versions(base).withColumn("record_source", F.lit("bronze"))
-    merge.write_record_table(spark, current, table, fresh(spark, "records"), n_buckets=4)
+    table.merge(current)
     src = current.where("Id in (1, 3)").withColumn("NumericValue", F.lit(1.0)).withColumn(
         "record_source", F.lit("feed")).unionByName(
         current.where("Id = 1").withColumn("Id", F.lit(99).cast("bigint")).withColumn(
             "record_source", F.lit("feed")))
-    out = merge.merge_records(spark, table, src, n_buckets=4)
-    again = merge.merge_records(spark, table, src, n_buckets=4)
+    out = merge.merge_records(table, src)
+    again = merge.merge_records(table, src)
     got = {r.Id: (r.NumericValue, r.record_source) for r in out.collect()}
     assert got == {1: (1.0, "feed"), 2: (9.0, "bronze"), 3: (1.0, "feed"), 4: (9.0, "bronze"),
                    99: (9.0, "feed")}
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
+    added = table.files.read(2).where("layer = '000000000002'")
+    assert {r.Id for r in added.collect()} == {1, 3, 99}  # the other rows were not written again
 
 
 def test_full_refresh_twice_is_stable(spark, small_tables_dir):

@@ -42,6 +42,14 @@ def test_forecast_matches_numpy_least_squares(spark, tables_dir, series_pdf):
         assert r.forecast_year == r.last_year + 1
 
 
+def test_forecast_without_a_model_repeats_the_last_cases(spark):
+    series = spark.createDataFrame(
+        [("AAA", "flu", "f1", 2019, 5.0, 80.0), ("AAA", "flu", "f1", 2020, 7.0, 81.0), ("BBB", "flu", "f1", 2020, 0.0, 50.0)],
+        "country_code string, disease_name string, vax_name string, year long, cases double, coverage double")
+    got = {r.country_code: (r.forecast_year, r.forecast_cases, r.n_train) for r in models.cases_forecast(series).collect()}
+    assert got == {"AAA": (2021, 7.0, 0), "BBB": (2021, 0.0, 0)}
+
+
 def test_forecast_held_out_year_against_persistence(spark, tables_dir):
     """Held-out check: fit without each series' last year, forecast it, and
     compare the log error with repeating the previous year's cases."""
