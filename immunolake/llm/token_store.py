@@ -30,6 +30,7 @@ MAGIC = b"TOKENS01"
 END_ID = 2
 SAMPLE_DOCUMENTS = 1000  # most documents that train the dictionary
 DICTIONARY_BYTES = 64 * 1024
+BLOCK_BYTES = 8 * 1024 * 1024  # read at once where all documents of a file are wanted
 INDEX = np.dtype([("doc_id", "<i8"), ("has_id", "<u4"), ("n_tokens", "<u4"), ("end", "<u8")])
 HEADER_BYTES = len(MAGIC) + 32 + 1
 
@@ -109,8 +110,12 @@ def read_file(folder: str, name: str, only: int | None = None) -> Iterator[tuple
         index = np.frombuffer(source.read_at(size - 8 - start, start), INDEX)
         unpress = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
         ends = [HEADER_BYTES, *index["end"].tolist()]
+        block, first, last = memoryview(b""), 0, 0
         for i in range(len(index)) if only is None else [only]:
-            ids = unpress.decompress(source.read_at(ends[i + 1] - ends[i], ends[i]))
+            if ends[i + 1] > last:
+                first, last = ends[i], ends[i + 1] if only is not None else max(ends[i + 1], min(ends[i] + BLOCK_BYTES, start))
+                block = memoryview(source.read_at(last - first, first))
+            ids = unpress.decompress(block[ends[i] - first:ends[i + 1] - first])
             yield (int(index["doc_id"][i]) if index["has_id"][i] else None), header[-1], ids
 
 

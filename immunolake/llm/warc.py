@@ -3,7 +3,8 @@
 Records are sorted by a hash of page and address. Ranges of that hash are shards,
 and a shard's files are rolled by compressed size, so the same pages give the same
 files whatever the cluster does. HTTP headers, lengths and digests are made anew. A
-file appears under its name once complete, and the manifest lists those that count.
+file appears under its name once complete; the manifest beside the files lists those
+that count.
 """
 
 from __future__ import annotations
@@ -19,12 +20,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immunolake.llm.staging import stage
 from immunolake.session import scratch_path
 from immunolake.sources.files import committed_file, filesystem
 from immunolake.sources.tables import table_path
 
-SHARDS = 256
+SHARD_BYTES = 1024 ** 3  # payload of a shard where there are more than FEWEST_SHARDS
+FEWEST_SHARDS = 256
 FILE_BYTES = 512 * 1024 * 1024  # a file is closed once it is larger, compressed
 REVISIT_BYTES = 1000  # shorter payloads are always written out
 DATE = "2026-01-01T00:00:00Z"  # the pages carry no time of their own
@@ -90,13 +91,18 @@ def _write(folder: str, file_bytes: int):
     return run
 
 
-def write_warc(pages: DataFrame, folder: str, shards: int = SHARDS, file_bytes: int = FILE_BYTES) -> DataFrame:
+def write_warc(pages: DataFrame, folder: str, shards: int | None = None, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Write every page (page_id, url, html) as a record; returns the manifest of files.
 
+    ``folder`` must hold no manifest yet. The number of shards follows from the bytes of all
+    payloads unless it is given.
     Of equal payloads of at least ``REVISIT_BYTES`` the page with the largest
     page_id is a response and the others revisit it. Null html is an empty payload.
     Rows with that same largest page_id are all responses, as are rows without one
     where no other row has the payload."""
+    if shards is None:
+        payload = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
+        shards = max(FEWEST_SHARDS, payload // SHARD_BYTES)
     html = F.coalesce("html", F.lit("")).cast("binary")
     order = F.shiftrightunsigned(F.xxhash64("page_id", "url"), 33)
     small = pages.where(F.octet_length("html") >= REVISIT_BYTES).select(
@@ -107,10 +113,11 @@ def write_warc(pages: DataFrame, folder: str, shards: int = SHARDS, file_bytes:
                            F.lit(None).cast("long").alias("refers_to"), "url", "html")
     rows = (written.unionByName(marks.select("page_id", "place", "digest", "refers_to"), allowMissingColumns=True)
             .withColumn("shard", F.shiftright(F.col("place") * shards, 31).cast("int")))
-    return stage(rows.repartitionByRange("shard")
-                 .sortWithinPartitions("shard", "place", "page_id", "digest", F.col("refers_to").desc_nulls_last())
-                 .mapInPandas(_write(folder, file_bytes), "shard int, number int, file string, records long, bytes long"),
-                 "warc-manifest")
+    columns = "shard int, number int, file string, records long, bytes long"
+    (rows.repartitionByRange("shard")
+     .sortWithinPartitions("shard", "place", "page_id", "digest", F.col("refers_to").desc_nulls_last())
+     .mapInPandas(_write(folder, file_bytes), columns).write.parquet(f"{folder}/manifest"))
+    return pages.sparkSession.read.schema(columns).parquet(f"{folder}/manifest")
 
 
 def _read(folder: str):
