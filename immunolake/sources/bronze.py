@@ -3,13 +3,18 @@ partition-level replacement by indicator code."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
+from urllib.parse import quote
 
+import pandas as pd
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from immunolake.schemas import BRONZE_SCHEMA, BRONZE_WITH_EXTRA_SCHEMA
+from immunolake.sources.files import children, filesystem
 from immunolake.sources.snapshots import SnapshotTable
 
 PARTITION_COLUMN = "indicator_code"
@@ -21,21 +26,35 @@ def scan_bronze(spark: SparkSession, path: str, schema: StructType = BRONZE_SCHE
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def _list_children(spark: SparkSession, root: str) -> list[str]:
-    """Folders and Parquet files directly under ``root`` (one Hadoop listing
-    call on the driver, as any Parquet scan makes)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(conf)
-    children = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith(("_", ".")):
-            continue
-        if status.isDirectory() or name.endswith(".parquet"):
-            children.append(status.getPath().toString())
-    return sorted(children)
+def _stored_types(files: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The column types in the footers of Parquet files, as text."""
+    for batch in files:
+        types = []
+        for path in batch["path"]:
+            store, place = filesystem(quote(path, safe="/:"))
+            with store.open_input_file(place) as file:
+                types.append(str(pq.read_schema(file).remove_metadata()))
+        yield batch.assign(types=types)
+
+
+def _groups_of_equal_types(spark: SparkSession, root: str) -> list[list[str]]:
+    """The folders and Parquet files directly under ``root``, grouped by their stored types.
+
+    One footer of each is read, in tasks."""
+    names = [n for n in children(spark, root) if not n.startswith(("_", "."))]
+    if not names:
+        return []
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+             .load([f"{root.rstrip('/')}/{n}" for n in names]).select("path"))
+    depth = len(root.split(":", 1)[-1].strip("/").split("/"))
+    below = F.split(F.regexp_replace("path", "^[^/]*(//[^/]*)?/+", ""), "/")
+    firsts = files.groupBy(F.get(below, F.lit(depth)).alias("name")).agg(F.min("path").alias("path"))
+    typed = firsts.repartition(spark.sparkContext.defaultParallelism, "name").mapInPandas(
+        _stored_types, "name string, path string, types string")
+    groups: dict[str, list[str]] = {}
+    for row in typed.orderBy("name").toLocalIterator():  # one row an indicator
+        groups.setdefault(row.types, []).append(f"{root.rstrip('/')}/{row.name}")
+    return list(groups.values())
 
 
 def read_drifted_bronze(spark: SparkSession, root: str,
@@ -46,20 +65,13 @@ def read_drifted_bronze(spark: SparkSession, root: str,
     A column that is all NULL for one indicator may be stored as an integer,
     and a measure may be an integer for one indicator and a double for
     another; neither ``mergeSchema`` nor one declared read schema accepts
-    that. Each indicator's stored schema is read once (one footer), folders
-    with the same stored schema are read as one relation and cast to the
+    that. Each indicator's stored types are read once (one footer), folders
+    with the same types are read as one relation and cast to the
     declared schema, and the groups are unioned by name.
     """
-    groups: dict[str, list[str]] = {}
-    schemas: dict[str, StructType] = {}
-    for child in _list_children(spark, root):
-        stored = spark.read.parquet(child).schema
-        key = stored.json()
-        groups.setdefault(key, []).append(child)
-        schemas[key] = stored
     parts = []
-    for key, paths in groups.items():
-        stored = schemas[key]
+    for paths in _groups_of_equal_types(spark, root):
+        stored = spark.read.parquet(paths[0]).schema
         df = spark.read.schema(stored).parquet(*paths)
         parts.append(df.select(*[
             (F.col(field.name) if field.name in stored.fieldNames()
@@ -78,14 +90,16 @@ SORT_COLUMN = "IndicatorCode"
 
 def write_bronze(df: DataFrame, root: str) -> None:
     """Write bronze partitioned by indicator code, replacing only the
-    partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.sortWithinPartitions(PARTITION_COLUMN, SORT_COLUMN).write.mode("overwrite")
+    partitions present in ``df`` (dynamic partition overwrite).
+
+    Rows of an indicator are brought together first, so it gets few files."""
+    (df.hint("rebalance", PARTITION_COLUMN).sortWithinPartitions(PARTITION_COLUMN, SORT_COLUMN).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION_COLUMN).parquet(root))
 
 
 def bronze_table(spark: SparkSession, root: str) -> SnapshotTable:
     """The bronze table in a folder: partitioned by indicator code, changed in one step."""
-    return SnapshotTable(spark, root, BRONZE_WITH_EXTRA_SCHEMA, PARTITION_COLUMN, SORT_COLUMN)
+    return SnapshotTable(spark, root, BRONZE_WITH_EXTRA_SCHEMA, PARTITION_COLUMN, SORT_COLUMN, gathered=True)
 
 
 # Every bronze row under the declared schema, as reference SQL over the table.

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
@@ -33,12 +34,15 @@ class Snapshot:
 class SnapshotTable:
     """A table in a folder, partitioned by the text column ``key``; empty until the first commit.
 
-    Files are sorted by ``sorted_by`` and written with the Parquet ``options``."""
+    Files are sorted by ``sorted_by`` and written with the Parquet ``options``. If ``gathered``,
+    rows of a partition are brought together before they are written, so that many partitions
+    do not get a file from every task."""
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str,
-                 sorted_by: str | None = None, options: dict[str, str] | None = None):
+                 sorted_by: str | None = None, options: dict[str, str] | None = None, gathered: bool = False):
         self.spark, self.root, self.schema, self.key = spark, root.rstrip("/"), schema, key
         self.order, self.options = [key, *([sorted_by] if sorted_by else [])], options or {}
+        self.gathered = gathered
 
     def versions(self) -> list[int]:
         return [int(name.split(".")[0]) for name in children(self.spark, f"{self.root}/snapshots") if name.endswith(".json")
@@ -56,13 +60,17 @@ class SnapshotTable:
     def read(self, snapshot: Snapshot | int | None = None) -> DataFrame:
         """The rows of a snapshot. Null keys read as empty text, as folders cannot tell them apart."""
         snapshot = snapshot if isinstance(snapshot, Snapshot) else self.snapshot(snapshot)
-        paths = [f"{self.root}/data/{where}" for where in snapshot.partitions.values()]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
+        return self.read_folders(snapshot.partitions.values()).select(*self.schema.fieldNames())
+
+    def read_folders(self, folders: Iterable[str]) -> DataFrame:
+        """The rows in folders that snapshots name, with the column ``write``: which writing they come from."""
         stored = StructType([*[f for f in self.schema if f.name != self.key], StructField("write", StringType()),
                              StructField(self.key, StringType())])
+        paths = [f"{self.root}/data/{where}" for where in folders]
+        if not paths:
+            return self.spark.createDataFrame([], stored)
         rows = self.spark.read.schema(stored).option("basePath", f"{self.root}/data").parquet(*paths)
-        return rows.withColumn(self.key, F.coalesce(self.key, F.lit(""))).select(*self.schema.fieldNames())
+        return rows.withColumn(self.key, F.coalesce(self.key, F.lit("")))
 
     def prepare(self, rows: DataFrame, emptied: set[str] = frozenset(), about: dict | None = None,
                 base: Snapshot | None = None) -> Snapshot:
@@ -73,13 +81,37 @@ class SnapshotTable:
         ``base`` is the snapshot that the change was worked out from, the newest by default."""
         base = self.snapshot() if base is None else base
         write = f"write={uuid.uuid4().hex}"
-        (rows.select(*self.schema.fieldNames()).sortWithinPartitions(*self.order).write.options(**self.options)
+        rows = rows.select(*self.schema.fieldNames())
+        rows = rows.hint("rebalance", self.key) if self.gathered else rows
+        (rows.sortWithinPartitions(*self.order).write.options(**self.options)
          .partitionBy(self.key).parquet(f"{self.root}/data/{write}"))
-        written = {name: f"{write}/{name}" for name in children(self.spark, f"{self.root}/data/{write}") if "=" in name}
-        value = lambda name: unquote(name.split("=", 1)[1])
-        kept = {name: where for name, where in base.partitions.items() if value(name) not in emptied}
+        return self.following(base, self._written(write), emptied, about)
+
+    def _written(self, write: str) -> dict[str, str]:
+        return {name: f"{write}/{name}" for name in children(self.spark, f"{self.root}/data/{write}") if "=" in name}
+
+    @staticmethod
+    def key_of(name: str) -> str:
+        """The key's value in the name of a partition."""
+        value = unquote(name.split("=", 1)[1])
+        return "" if value == "__HIVE_DEFAULT_PARTITION__" else value
+
+    def following(self, base: Snapshot, written: dict[str, str], emptied: set[str] = frozenset(), about: dict | None = None) -> Snapshot:
+        """The snapshot after ``base`` in which the partitions ``written`` replace theirs and those ``emptied`` are gone."""
+        kept = {name: where for name, where in base.partitions.items() if self.key_of(name) not in emptied}
         return Snapshot(base.version + 1, kept | written, base.about | (about or {}))
 
+    def write_steps(self, rows: DataFrame, steps: int) -> list[dict[str, str]]:
+        """Write the rows of several changes at once and return the partitions of each.
+
+        The column ``step`` tells to which change, from 0, a row belongs. In ``read_folders``,
+        ``write`` ends with a dash and this number."""
+        write = uuid.uuid4().hex
+        (rows.select(*self.schema.fieldNames(), F.concat(F.lit(f"{write}-"), F.col("step").cast("string")).alias("write"))
+         .hint("rebalance", "write", self.key).sortWithinPartitions("write", *self.order).write.options(**self.options)
+         .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("write", self.key).parquet(f"{self.root}/data"))
+        return [self._written(f"write={write}-{i}") for i in range(steps)]
+
     def commit(self, snapshot: Snapshot) -> Snapshot:
         """Make a prepared snapshot the newest one.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import uuid
 
 TABLES = ["raw_observations", "indicators", "countries", "pairings", "feed_bodies",
           "fetch_runs", "view_requests", "vaccine_doses"]
@@ -50,3 +51,14 @@ def assert_same_rows(actual, expected, rel=1e-9):
                 assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-6), (a, e)
             else:
                 assert x == y, (a, e)
+
+
+def jobs_of(spark, work) -> int:
+    """The number of Spark jobs that a piece of work starts."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "counted")
+    try:
+        work()
+    finally:
+        spark.sparkContext.setJobGroup("", "")
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))

@@ -26,6 +26,8 @@ from immunolake.sources import csv_dims, feed_source
 from immunolake.sources.catalog import replace_table
 from immunolake.sources.feed_source import FetchRun
 
+from comparing import jobs_of
+
 
 def fresh(spark, name):
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:8]}"
@@ -97,6 +99,16 @@ def test_drifted_files_union_under_declared_schema(spark):
     assert rows[3].Dim1 == "SEX_MLE" and rows[4].NumericValue != rows[4].NumericValue
 
 
+def test_types_of_many_drifted_files_are_read_together(spark):
+    root = local(fresh(spark, "drifted"))
+    for i in range(30):
+        value = pa.array([i], pa.int64()) if i % 2 else pa.array([i + 0.5], pa.float64())
+        _arrow_file(f"{root}/load=I%2F{i}/part-0.parquet", {"Id": pa.array([i], pa.int64()), "NumericValue": value})
+    got = []
+    assert jobs_of(spark, lambda: got.append(bronze_io.read_drifted_bronze(spark, root))) < 15
+    assert {r.Id: r.NumericValue for r in got[0].collect()} == {i: i if i % 2 else i + 0.5 for i in range(30)}
+
+
 def test_scan_keeps_nan_apart_from_null(spark):
     path = fresh(spark, "bronze_scan")
     rows = [tuple({"Id": 1, "NumericValue": float("nan")}.get(c) for c in BRONZE_COLUMNS),
