@@ -33,14 +33,15 @@ def committed_file(folder: str, name: str) -> Iterator:
     store.move(temporary, f"{path}/{name}")
 
 
-def _hadoop(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system, as Spark opens them."""
     where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return where, where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
     """Names of all that lies directly in a folder, in order; none if it is missing."""
-    where, store = _hadoop(spark, folder)
+    where, store = hadoop_path(spark, folder)
     return sorted(s.getPath().getName() for s in store.listStatus(where)) if store.exists(where) else []
 
 
@@ -48,7 +49,7 @@ def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A hash of the names, sizes and times of all files below the paths; no file is read."""
     found = []
     for path in paths:
-        where, store = _hadoop(spark, path)
+        where, store = hadoop_path(spark, path)
         files = store.listFiles(where, True)
         while files.hasNext():
             file = files.next()
@@ -64,7 +65,7 @@ class AlreadyThere(Exception):
 def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Write a small file that appears whole or not at all, and replaces none."""
     jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
-    temporary, store = _hadoop(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+    temporary, store = hadoop_path(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
     out = store.create(temporary, False)
     out.write(bytearray(text.encode()))
     out.close()

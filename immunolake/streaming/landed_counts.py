@@ -21,14 +21,13 @@ from immunolake.schemas import FEED_BODY_SCHEMA
 from immunolake.session import checkpoint_root
 from immunolake.sources.catalog import path_missing
 from immunolake.sources.landed import checked_bodies
+from immunolake.streaming.landing import landed_files
 
 
 def read_landed_bodies(spark: SparkSession, landing_dir: str,
-                       max_files_per_trigger: int = 1) -> DataFrame:
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed responses as a stream of Parquet files, oldest file first."""
-    return (spark.readStream.schema(FEED_BODY_SCHEMA)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(landing_dir))
+    return landed_files(spark, FEED_BODY_SCHEMA, landing_dir, max_files_per_trigger)
 
 
 def hourly_counts(bodies: DataFrame) -> DataFrame:
@@ -73,14 +72,14 @@ class HourlyPublisher:
             "day", F.to_date("hour_start")).join(days, "day", "left_semi")
         kept = current.join(upd.select(*COUNT_KEY), COUNT_KEY, "left_anti")
         cols = [c.split(" ")[0] for c in COUNT_SCHEMA.split(", ")]
-        merged = kept.select(*cols).unionByName(upd.select(*cols)).checkpoint()
+        merged = kept.select(*cols).unionByName(upd.select(*cols)).repartition("day").checkpoint()
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("day").parquet(self.output_path)
 
 
 def start_hourly_counts(spark: SparkSession, landing_dir: str, output_path: str,
                         checkpoint_dir: str, available_now: bool = True,
-                        max_files_per_trigger: int = 1) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Run the hourly count over a landing folder, publishing to Parquet
     partitioned by day; read the result with ``read_hourly_counts``."""
     checkpoint_root(spark)
