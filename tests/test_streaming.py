@@ -111,6 +111,18 @@ def test_streamed_fact_equals_batch_fact(spark, small_tables_dir):
         assert (a[6] is None and b[6] is None) or abs(a[6] - b[6]) <= 1e-6 * max(1.0, abs(b[6]))
 
 
+def test_a_backlog_of_small_files_is_one_micro_batch(spark):
+    landing = fresh(spark, "land")
+    for i in range(3):
+        land(spark, landing, i, bodies_df(spark, [(i, "A", T0 + dt.timedelta(hours=i), 5, body(record(i)))]))
+    table = starting_bronze(spark)
+    for query in (start_hourly_counts(spark, landing, fresh(spark, "hourly"), fresh(spark, "ckpt")),
+                  start_stream_ingest(table, landing, fresh(spark, "work"))):
+        query.awaitTermination()
+        assert len([p for p in query.recentProgress if p.numInputRows]) == 1
+    assert [r.Id for r in table.read().where("indicator_code = 'A'").collect()] == [2]
+
+
 def test_several_files_in_one_micro_batch(spark):
     landing, out = fresh(spark, "land"), fresh(spark, "hourly")
     for i in range(3):
