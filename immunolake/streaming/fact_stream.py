@@ -2,21 +2,18 @@
 
 The fact is a function of two pre-aggregated cell tables (see
 ``operators.fact``): case sums per (country, year, vaccine, disease group)
-and coverage row counts per (country, year, vaccine, coverage value). Both are
-maintained by one streaming aggregation over the union of the two sides, so
-the pairing state is the aggregate state itself: a coverage row arriving
-before or after its case rows, or years late, lands in the same cell. The
-aggregation runs in update mode: each micro-batch sees only the cells whose
-totals changed, merges them into a cell table split into hash buckets of
-(country, year), and rewrites only the touched buckets of the cell table and
-of the published fact. The state store and the query checkpoint make restarts
-exactly-once, and every write replaces whole buckets with values that do not
-depend on how often a batch ran.
+and coverage row counts per (country, year, vaccine, coverage value). Each
+micro-batch is reduced to its cells, which are kept beside those of earlier
+batches; they are the pairing state, so a coverage row arriving before or
+after its case rows, or years late, lands in the same cell. Cells and the
+published fact are split into hash buckets of (country, year), and only the
+buckets that a batch touched are published anew. A batch that runs again after
+a stop replaces its own cells, and every write replaces whole buckets with
+values that do not depend on how often a batch ran.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,60 +22,40 @@ from immunolake.operators import fact as fact_ops
 from immunolake.operators.staging import stage_observations
 from immunolake.schemas import BRONZE_SCHEMA
 from immunolake.session import checkpoint_root
-from immunolake.sources.catalog import overwrite_partitions, path_missing, replace_table
+from immunolake.sources.catalog import overwrite_partitions, replace_table
+from immunolake.streaming.landing import landed_files
 
 
-def read_bronze_stream(spark: SparkSession, landing_dir: str,
-                       max_files_per_trigger: int = 1) -> DataFrame:
-    return (spark.readStream.schema(BRONZE_SCHEMA)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir))
+def read_observation_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """What the fact needs of the bronze rows that land."""
+    return stage_observations(landed_files(spark, BRONZE_SCHEMA, landing_dir, max_files_per_trigger)).select(
+        "indicator_code", "country_code", "year", "value")
 
 
-def cell_contributions(bronze: DataFrame, indicators: DataFrame, countries: DataFrame,
-                       pairings: DataFrame) -> DataFrame:
-    """Both sides of the pairing as one relation of cell contributions.
+def batch_cells(observations: DataFrame, indicators: DataFrame, countries: DataFrame, pairings: DataFrame) -> DataFrame:
+    """Both sides of the pairing as one relation of cells.
 
-    Columns: side, country_code, country_name, year, vax_code, name, vax_coverage, value.
-    For case rows ``name`` is the disease group; for coverage rows it is the
-    vaccine name and ``vax_coverage`` the row's value.
-    """
-    obs = stage_observations(bronze).where(F.col("year").isNotNull())
-    rules = fact_ops.pairing_rules(pairings, indicators)
-    cases = fact_ops.case_rows(obs, indicators, countries).join(rules, "disease_code").select(
-        F.lit("case").alias("side"), "country_code", "country_name", "year", "vax_code",
-        F.col("disease_name").alias("name"), F.lit(None).cast("double").alias("vax_coverage"),
-        F.col("reported_cases").alias("value"))
-    cover = fact_ops.coverage_rows(obs.where(F.col("country_code").isNotNull()), indicators).select(
-        F.lit("cover").alias("side"), "country_code",
-        F.lit(None).cast("string").alias("country_name"), "year", "vax_code",
-        F.col("vax_name").alias("name"), "vax_coverage",
-        F.lit(None).cast("double").alias("value"))
-    return cases.unionByName(cover)
-
-
-def cell_state(contributions: DataFrame) -> DataFrame:
-    return contributions.groupBy(
-        "side", "country_code", "country_name", "year", "vax_code", "name", "vax_coverage"
-    ).agg(F.sum("value").alias("cases_sum"), F.count(F.lit(1)).alias("n_rows"))
+    For case cells ``name`` is the disease group; for coverage cells it is the vaccine name."""
+    cases = fact_ops.case_cells(observations, indicators, countries, pairings).withColumnRenamed("disease_name", "name")
+    cover = fact_ops.coverage_cells(observations, indicators).withColumnRenamed("vax_name", "name")
+    return cases.withColumn("side", F.lit("case")).unionByName(cover.withColumn("side", F.lit("cover")), allowMissingColumns=True)
 
 
 def fact_from_state(cells: DataFrame) -> DataFrame:
-    cases = cells.where(F.col("side") == "case").select(
-        "country_code", "country_name", "year", "vax_code",
-        F.col("name").alias("disease_name"), "cases_sum")
-    cover = cells.where(F.col("side") == "cover").select(
-        "country_code", "year", "vax_code", F.col("name").alias("vax_name"), "vax_coverage",
-        "n_rows")
+    """The fact from the cells of all batches."""
+    cases = cells.where(F.col("side") == "case").groupBy(
+        "country_code", "country_name", "year", "vax_code", F.col("name").alias("disease_name")).agg(F.sum("cases_sum").alias("cases_sum"))
+    cover = cells.where(F.col("side") == "cover").groupBy(
+        "country_code", "year", "vax_code", F.col("name").alias("vax_name"), "vax_coverage").agg(F.sum("n_rows").alias("n_rows"))
     return fact_ops.fact_from_cells(cases, cover)
 
 
 # Buckets of (country, year) that cells and the published fact are split into;
-# a micro-batch rewrites only the buckets its rows touched.
+# a micro-batch publishes only the buckets its rows touched.
 DEFAULT_BUCKETS = 64
-CELL_KEY = ["side", "country_code", "country_name", "year", "vax_code", "name", "vax_coverage"]
 CELL_SCHEMA = ("side string, country_code string, country_name string, year bigint, "
                "vax_code string, name string, vax_coverage double, cases_sum double, "
-               "n_rows bigint, bucket int")
+               "n_rows bigint, bucket int, batch bigint")
 
 
 def cell_bucket(n_buckets: int) -> F.Column:
@@ -86,56 +63,33 @@ def cell_bucket(n_buckets: int) -> F.Column:
 
 
 class FactPublisher:
-    """foreachBatch handler: merge updated cells, republish touched buckets.
-
-    Update mode hands each batch the cells whose totals changed, with their
-    full new totals, so applying a batch twice gives the same table. The
-    touched buckets of the cell table are rebuilt (current cells minus the
-    updated keys, plus the updated cells), checkpointed, and written back;
-    the fact rows of those buckets are recomputed from them. Cells only grow,
-    so a bucket never loses all its fact rows.
-    """
+    """foreachBatch handler: keep the batch's cells, publish the touched buckets anew.
+
+    Cells only grow, so a bucket never loses all its fact rows."""
+
+    def __init__(self, spark: SparkSession, dimensions: tuple[DataFrame, DataFrame, DataFrame], cells_path: str,
+                 fact_table: str, n_buckets: int):
+        self.spark, self.dimensions, self.cells_path = spark, dimensions, cells_path
+        self.fact_table, self.n_buckets = fact_table, n_buckets
 
-    def __init__(self, spark: SparkSession, cells_path: str, fact_table: str, n_buckets: int):
-        self.spark = spark
-        self.cells_path = cells_path
-        self.fact_table = fact_table
-        self.n_buckets = n_buckets
-
-    def _current_cells(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(CELL_SCHEMA).parquet(self.cells_path)
-        except AnalysisException as error:
-            if not path_missing(error):
-                raise
-            return self.spark.createDataFrame([], CELL_SCHEMA)
-
-    def __call__(self, updated: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        upd = updated.withColumn("bucket", cell_bucket(self.n_buckets)).persist()
-        buckets = upd.select("bucket").distinct()
-        current = self._current_cells().join(buckets, "bucket", "left_semi")
-        keys = upd.select(*[F.col(k).alias(f"_k_{k}") for k in CELL_KEY])
-        kept = current.join(keys, [current[k].eqNullSafe(keys[f"_k_{k}"]) for k in CELL_KEY],
-                            "left_anti")
-        cols = [c.split(" ")[0] for c in CELL_SCHEMA.split(", ")]
-        merged = kept.select(*cols).unionByName(upd.select(*cols)).checkpoint()
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("bucket").parquet(self.cells_path)
-        fact = fact_from_state(merged).withColumn("bucket", cell_bucket(self.n_buckets))
-        overwrite_partitions(fact, self.fact_table)
-        upd.unpersist()
+    def __call__(self, observations: DataFrame, batch_id: int) -> None:
+        new = batch_cells(observations, *self.dimensions).withColumn("bucket", cell_bucket(self.n_buckets))
+        (new.withColumn("batch", F.lit(batch_id)).repartition("bucket").sortWithinPartitions("bucket").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.cells_path))
+        cells = self.spark.read.schema(CELL_SCHEMA).parquet(self.cells_path)
+        touched = [r.bucket for r in cells.where(F.col("batch") == batch_id).select("bucket").distinct().collect()]
+        fact = fact_from_state(cells.where(F.col("bucket").isin(touched))).withColumn("bucket", cell_bucket(self.n_buckets))
+        overwrite_partitions(fact.repartition("bucket"), self.fact_table)
 
 
 def start_fact_stream(spark: SparkSession, landing_dir: str, indicators: DataFrame,
                       countries: DataFrame, pairings: DataFrame, fact_table: str,
                       table_location: str, checkpoint_dir: str, available_now: bool = True,
                       n_buckets: int = DEFAULT_BUCKETS,
-                      max_files_per_trigger: int = 1) -> StreamingQuery:
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Maintain and publish the fact while bronze files land in ``landing_dir``.
 
-    ``checkpoint_dir`` holds the query checkpoint (with the aggregate state)
-    and the bucketed cell table; reuse it, with the same ``table_location``,
+    ``checkpoint_dir`` holds the query checkpoint and the cells of all batches; reuse it, with the same ``table_location``,
     to restart where the last run stopped.
     """
     root = checkpoint_dir.rstrip("/")
@@ -144,10 +98,8 @@ def start_fact_stream(spark: SparkSession, landing_dir: str, indicators: DataFra
             [], CELL_SCHEMA)).schema).withColumn("bucket", F.lit(None).cast("int"))
         replace_table(spark, empty, fact_table, table_location, partition_by=["bucket"])
     checkpoint_root(spark)
-    publisher = FactPublisher(spark, f"{root}/cells", fact_table, n_buckets)
-    state = cell_state(cell_contributions(read_bronze_stream(spark, landing_dir, max_files_per_trigger), indicators,
-                                          countries, pairings))
-    writer = (state.writeStream.outputMode("update").foreachBatch(publisher)
+    publisher = FactPublisher(spark, (indicators, countries, pairings), f"{root}/cells", fact_table, n_buckets)
+    writer = (read_observation_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(publisher)
               .option("checkpointLocation", f"{root}/query"))
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -123,6 +123,16 @@ def test_a_backlog_of_small_files_is_one_micro_batch(spark):
     assert [r.Id for r in table.read().where("indicator_code = 'A'").collect()] == [2]
 
 
+def test_streamed_fact_has_one_file_a_bucket(spark, small_tables_dir):
+    tables = [spark.read.parquet(f"{small_tables_dir}/{t}.parquet") for t in ("raw_observations", "indicators", "countries", "pairings")]
+    landing, table = fresh(spark, "bronze_land"), f"tests.fact_stream_{uuid.uuid4().hex[:8]}"
+    land(spark, landing, 0, tables[0])
+    start_fact_stream(spark, landing, *tables[1:], table, fresh(spark, "tbl"), fresh(spark, "ckpt"), n_buckets=4).awaitTermination()
+    spark.catalog.refreshTable(table)
+    assert spark.table(table).select("bucket").distinct().count() == 4
+    assert len(spark.table(table).inputFiles()) == 4
+
+
 def test_several_files_in_one_micro_batch(spark):
     landing, out = fresh(spark, "land"), fresh(spark, "hourly")
     for i in range(3):
