@@ -71,9 +71,9 @@ def choose_responses(applied: DataFrame) -> DataFrame:
              F.col("_c.run_id").alias("run_id"), F.col("_c.started_at").alias("stamp"))
 
 
-def split_records(records: DataFrame, stamp: Column) -> tuple[DataFrame, DataFrame]:
-    """Feed records as bronze rows with the ingestion time ``stamp``, and the quarantined ones."""
-    good = feeds.records_to_bronze(records.where(F.size(feeds.bad_fields()) == 0), stamp)
+def split_records(records: DataFrame, stamp: Column, *kept: str) -> tuple[DataFrame, DataFrame]:
+    """Feed records as bronze rows with the ingestion time ``stamp`` and the columns ``kept``, and the quarantined ones."""
+    good = feeds.records_to_bronze(records.where(F.size(feeds.bad_fields()) == 0), stamp, *kept)
     quarantine = feeds.bad_values(records).withColumn("reason", F.lit("non_numeric_text"))
     return good, quarantine.select("fetch_id", "ordinal", "field", "reason", "indicator_code", "raw_value")
 

@@ -14,6 +14,7 @@ from immunolake.operators.staging import stage_observations
 from immunolake.plans.runs import PublishedRuns
 from immunolake.schemas import BRONZE_COLUMNS
 
+from comparing import jobs_of
 from test_io_and_ingest import body, feed_tables, fresh, record, starting_bronze
 
 
@@ -56,6 +57,16 @@ def test_the_fact_is_rebuilt_only_after_runs_that_change_it(spark, dims):
     assert [published.withdraw_last() for _ in range(5)] == [5, 3, 2, 1, None]
 
 
+def test_more_runs_take_no_more_jobs(spark, dims):
+    def publish(n):
+        bodies, runs = feed_tables(spark, [(i, i, "A", 200, body(record(i, "A", float(i), TimeDim=2019))) for i in range(1, n + 1)],
+                                   [(i, "succeeded", ["A"]) for i in range(1, n + 1)])
+        report = PublishedRuns(starting_bronze(spark), *dims).publish(bodies, runs, fresh(spark, "quarantine"))
+        assert [r[:3] for r in report] == [(i, True, True) for i in range(1, n + 1)]
+
+    assert jobs_of(spark, lambda: publish(9)) < jobs_of(spark, lambda: publish(2)) + 7
+
+
 def test_questions_read_the_published_fact(spark, small_tables_dir, tmp_path, monkeypatch):
     tables = str(tmp_path / "tables")
     shutil.copytree(small_tables_dir, tables)
