@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import tracemalloc
 
 import pytest
 
@@ -57,3 +58,19 @@ def test_bodies_are_read_once_for_verdicts_and_records(spark, tmp_path):
 
 def test_text_of_values():
     assert [as_text(v) for v in ("a", Number("1.0"), True, None, [], {"é": Number("1e5")})] == ["a", "1.0", "true", None, "[]", '{"é":1e5}']
+
+
+def test_records_are_read_one_by_one():
+    body = json.dumps({"value": [{"Id": i, "NumericValue": i / 7, "Value": f"value {i}"} for i in range(50_000)]})
+    tracemalloc.start()
+    try:
+        assert read_body(200, body, lambda records: sum(1 for _ in records)) == (None, 50_000)
+        assert tracemalloc.get_traced_memory()[1] < len(body) / 10
+    finally:
+        tracemalloc.stop()
+
+
+def test_the_last_of_several_values_counts():
+    assert read_body(200, '{"value": [1, 2], "value": [3]}') == (None, ["3"])
+    assert read_body(200, '{"value": [1], "value": null}') == ("value_null", [])
+    assert read_body(200, ' {"a" : {} , "value" : [ 1 , [ ] ] } \n') == (None, ["1", []])
