@@ -1,16 +1,19 @@
 """Models over the yearly series: trajectory clustering and a cases forecast.
 
 Both run as grouped DataFrame operations, one model per (disease group,
-vaccine): nothing is collected per group, and every group is fitted in the
-same jobs.
+vaccine), and every group is fitted in the same jobs. The forecast collects nothing per
+group; clustering brings together one trajectory per country.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from immunolake.operators.series import SERIES_KEY
+from immunolake.session import materialize
 
 GROUP = ["disease_name", "vax_name"]
 
@@ -44,14 +47,25 @@ def coverage_trajectories(series: DataFrame) -> DataFrame:
         "disease_name", "vax_name", "country_code", "year", (F.col("_v") - mean).alias("x"))
 
 
-def _assign(points: DataFrame, centres: DataFrame) -> DataFrame:
-    """Nearest centre per (group, country): squared distance summed over years."""
-    d = points.join(centres, [*GROUP, "year"]).groupBy(*GROUP, "country_code", "cluster").agg(
-        F.sum((F.col("x") - F.col("c")) ** 2).alias("dist2"))
-    best = d.groupBy(*GROUP, "country_code").agg(
-        F.min(F.struct("dist2", "cluster")).alias("_b"))
-    return best.select(*GROUP, "country_code", F.col("_b.cluster").alias("cluster"),
-                       F.col("_b.dist2").alias("dist2"))
+def _nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per trajectory the nearest centre, the first of equally near ones, and the squared distance to it."""
+    dist2 = np.stack([((x - c) ** 2).sum(axis=1) for c in centres], axis=1)
+    cluster = np.where(np.isnan(dist2), np.inf, dist2).argmin(axis=1)
+    return cluster, dist2[np.arange(len(x)), cluster]
+
+
+def _cluster_group(countries: pd.DataFrame, k: int, max_iterations: int) -> pd.DataFrame:
+    """k-means over the countries of one disease group and vaccine."""
+    countries = countries.sort_values(["start_order", "country_code"], ignore_index=True)
+    x = np.stack(countries["xs"].to_numpy())
+    cluster, dist2 = _nearest(x, x[:k])
+    iterations, settled = 1, False
+    while iterations < max_iterations and not settled:
+        held = np.unique(cluster)  # a cluster without members has no centre any more
+        nearest, dist2 = _nearest(x, np.stack([x[cluster == c].mean(axis=0) for c in held]))
+        settled = bool((held[nearest] == cluster).all())
+        cluster, iterations = held[nearest], iterations + 1
+    return countries[[*GROUP, "country_code"]].assign(cluster=cluster, distance=np.sqrt(dist2), iterations=iterations, settled=settled)
 
 
 def country_clustering(series: DataFrame, k: int = DEFAULT_K,
@@ -60,40 +74,24 @@ def country_clustering(series: DataFrame, k: int = DEFAULT_K,
 
     Starting centres are k countries per group chosen by a hash of their
     code (repeatable). Each iteration assigns countries to the nearest centre
-    and moves centres to the mean of their members; it stops when no country
-    changes cluster or after ``max_iterations``. Iterations are checkpointed
-    so the plan does not grow with them.
+    and moves centres to the mean of their members; a group stops when none of its
+    countries changes cluster or after ``max_iterations``. Groups are independent and hold
+    one trajectory per country, so each is brought together once and iterates in its
+    task; nothing is shuffled or stored between iterations.
 
     Columns: disease_name, vax_name, country_code, cluster, distance,
-    cluster_size, iterations, settled (whether the last one moved no country).
+    cluster_size, iterations (of the group that took most), settled (whether the last one
+    moved no country in any group).
     """
-    points = coverage_trajectories(series).checkpoint()
-    countries = points.select(*GROUP, "country_code").distinct()
-    pick = Window.partitionBy(*GROUP).orderBy(F.xxhash64("country_code"), "country_code")
-    seeds = countries.withColumn("cluster", F.row_number().over(pick) - 1).where(
-        F.col("cluster") < k)
-    centres = points.join(seeds, [*GROUP, "country_code"]).select(
-        *GROUP, "cluster", "year", F.col("x").alias("c")).checkpoint()
-    assigned = _assign(points, centres).checkpoint()
-    iterations, settled = 1, False
-    while iterations < max_iterations:
-        centres = points.join(assigned.select(*GROUP, "country_code", "cluster"),
-                              [*GROUP, "country_code"]).groupBy(*GROUP, "cluster", "year").agg(
-            F.avg("x").alias("c")).checkpoint()
-        moved = _assign(points, centres).checkpoint()
-        changed = moved.alias("n").join(
-            assigned.alias("o"), [*GROUP, "country_code"]).where(
-            F.col("n.cluster") != F.col("o.cluster")).limit(1).count()
-        assigned = moved
-        iterations += 1
-        settled = changed == 0
-        if settled:
-            break
+    trajectories = coverage_trajectories(series).groupBy(*GROUP, "country_code").agg(
+        F.sort_array(F.collect_list(F.struct("year", "x")))["x"].alias("xs")).withColumn("start_order", F.xxhash64("country_code"))
+    clustered = materialize(trajectories.groupBy(*GROUP).applyInPandas(
+        lambda countries: _cluster_group(countries, k, max_iterations),
+        "disease_name string, vax_name string, country_code string, cluster int, distance double, iterations int, settled boolean"))
+    whole = clustered.agg(F.max("iterations").alias("iterations"), F.min("settled").alias("settled"))
     size = F.count(F.lit(1)).over(Window.partitionBy(*GROUP, "cluster"))
-    return assigned.select(
-        *GROUP, "country_code", F.col("cluster").cast("int").alias("cluster"),
-        F.sqrt("dist2").alias("distance"), size.alias("cluster_size"),
-        F.lit(iterations).alias("iterations"), F.lit(settled).alias("settled"))
+    return clustered.drop("iterations", "settled").withColumn("cluster_size", size).crossJoin(F.broadcast(whole)).select(
+        *GROUP, "country_code", "cluster", "distance", "cluster_size", "iterations", "settled")
 
 
 def forecast_training_pairs(series: DataFrame) -> DataFrame:

@@ -148,3 +148,16 @@ def test_exact_median_matches_numpy(spark):
     for g in ["a", "b", None, "c"]:
         vals = [v for k, v in rows if k == g and v is not None]
         assert got[g] == pytest.approx(float(np.median(vals)), rel=1e-12)
+
+
+def test_clustering_takes_few_jobs_however_often_centres_move(spark):
+    series = spark.createDataFrame(
+        [(f"C{c:02d}", "flu", "f1", 2000 + y, float((c * 37 + y * y * (c % 7)) % 100)) for c in range(40) for y in range(6)],
+        "country_code string, disease_name string, vax_name string, year long, coverage double")
+    spark.sparkContext.setJobGroup("clustering", "clustering")
+    try:
+        iterations = models.country_clustering(series).first().iterations
+        jobs_run = len(spark.sparkContext.statusTracker().getJobIdsForGroup("clustering"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert iterations > 2 and jobs_run < 20
