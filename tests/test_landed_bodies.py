@@ -5,9 +5,11 @@ from __future__ import annotations
 import json
 import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from immunolake.functions.json_bodies import Number, as_text, read_body
+from immunolake.schemas import FEED_FIELDS
 from immunolake.sources import landed
 
 BODIES = "fetch_id long, indicator_code string, http_status int, body string"
@@ -74,3 +76,14 @@ def test_the_last_of_several_values_counts():
     assert read_body(200, '{"value": [1, 2], "value": [3]}') == (None, ["3"])
     assert read_body(200, '{"value": [1], "value": null}') == ("value_null", [])
     assert read_body(200, ' {"a" : {} , "value" : [ 1 , [ ] ] } \n') == (None, ["1", []])
+
+
+def test_fields_that_are_not_asked_for_take_no_memory():
+    body = json.dumps({"value": [{"Id": i, "NumericValue": i / 7, **{f: f"{f} {i}" for f in FEED_FIELDS[5:15]}} for i in range(50_000)]})
+    responses = pa.RecordBatch.from_pydict({"fetch_id": [1], "http_status": [200], "body": [body]})
+    tracemalloc.start()
+    try:
+        assert sum(rows.num_rows for rows in landed._read(1, ["Id", "NumericValue"], False)(iter([responses]))) == 50_000
+        assert tracemalloc.get_traced_memory()[1] < 2 * len(body)
+    finally:
+        tracemalloc.stop()
