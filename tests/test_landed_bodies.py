@@ -87,3 +87,24 @@ def test_fields_that_are_not_asked_for_take_no_memory():
         assert tracemalloc.get_traced_memory()[1] < 2 * len(body)
     finally:
         tracemalloc.stop()
+
+
+def test_a_body_is_decoded_in_pieces(spark):
+    """Pieces may end anywhere, also inside a number, a word or a character."""
+    body = json.dumps({"value": [{"Id": i, "NumericValue": -i / 7e9, "Value": "é€😀" * (i % 3), "flag": True} for i in range(300)]}, ensure_ascii=False)
+    want = read_body(200, body)
+    for size in (1, 7, 1000):
+        pieces = [body[i:i + size] for i in range(0, len(body), size)]
+        assert read_body(200, pieces) == want and read_body(200, pieces[:-1])[0] == "malformed"
+
+    record = '{"Id": 1, "NumericValue": 0.5, "Value": "' + "é" * 500 + '"}'
+    body = '{"value": [' + ",".join([record] * 40_000) + "]}"
+    responses = pa.RecordBatch.from_pydict({"fetch_id": [1], "http_status": [200], "body": [body]})
+    tracemalloc.start()
+    try:
+        assert sum(rows.num_rows for rows in landed._read(1, ["Id"], False)(iter([responses]))) == 40_000
+        assert tracemalloc.get_traced_memory()[1] < len(body) / 2
+    finally:
+        tracemalloc.stop()
+    rows = spark.createDataFrame([(1, "A", 200, body), (2, "B", 200, None), (3, "C", 200, "")], BODIES)
+    assert {(r.fetch_id, r.reason, r.n_records) for r in landed.checked_bodies(rows).collect()} == {(1, None, 40_000), (2, "blank", None), (3, "blank", None)}
