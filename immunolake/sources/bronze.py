@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from immunolake.plans.sizing import broadcast_if_small, partitions_for
 from immunolake.schemas import BRONZE_SCHEMA, BRONZE_WITH_EXTRA_SCHEMA
 from immunolake.sources.files import children, filesystem
 from immunolake.sources.snapshots import SnapshotTable
@@ -87,13 +88,29 @@ def read_drifted_bronze(spark: SparkSession, root: str,
 # together and a filter passes over the row groups without them.
 SORT_COLUMN = "IndicatorCode"
 
+# A task sorts the rows that it writes. So many of one indicator are kept together, and
+# about so many are in files of this size.
+ROWS_PER_PIECE = 250_000
+BYTES_PER_PIECE = 8 * 1024 * 1024
 
-def write_bronze(df: DataFrame, root: str) -> None:
+
+def in_pieces(df: DataFrame, rows: int) -> DataFrame:
+    """Bronze rows with ``piece``: which part of its indicator a row is in, by its Id.
+
+    Indicators of up to ``rows`` rows are one piece. They are counted first, which reads one column."""
+    sizes = df.groupBy(PARTITION_COLUMN).agg(F.ceil(F.count("*") / rows).alias("pieces"))
+    return df.join(broadcast_if_small(sizes), PARTITION_COLUMN, "left").select(
+        *df.columns, F.pmod(F.xxhash64("Id"), "pieces").alias("piece"))
+
+
+def write_bronze(df: DataFrame, root: str, rows_per_piece: int = ROWS_PER_PIECE) -> None:
     """Write bronze partitioned by indicator code, replacing only the
     partitions present in ``df`` (dynamic partition overwrite).
 
-    Rows of an indicator are brought together first, so it gets few files."""
-    (df.hint("rebalance", PARTITION_COLUMN).sortWithinPartitions(PARTITION_COLUMN, SORT_COLUMN).write.mode("overwrite")
+    Rows of an indicator are brought together first, so it gets few files; a large one
+    is dealt to several tasks, so that none has to hold all of it."""
+    (in_pieces(df, rows_per_piece).hint("rebalance", partitions_for(df, BYTES_PER_PIECE), PARTITION_COLUMN, "piece").drop("piece")
+     .sortWithinPartitions(PARTITION_COLUMN, SORT_COLUMN).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION_COLUMN).parquet(root))
 
 

@@ -306,3 +306,22 @@ def test_write_bronze_replaces_only_reloaded_indicators(spark):
     bronze_io.write_bronze(rows("A", [9]), root)
     got = sorted((r.indicator_code, r.Id) for r in bronze_io.scan_bronze(spark, root).collect())
     assert got == [("A", 9), ("B", 3)]
+
+
+def test_write_bronze_deals_a_large_indicator_to_several_tasks(spark):
+    root = fresh(spark, "bronze_large")
+    ids = spark.range(0, 4010, 1, 1)  # one task reads all rows
+    rows = ids.select(*[F.col("id").alias(f.name) if f.name == "Id" else
+                        F.expr("if(id < 4000, 'A', 'B')").alias(f.name) if f.name == "indicator_code" else
+                        F.lit(None).cast(f.dataType).alias(f.name) for f in BRONZE_SCHEMA])
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"  # else pieces as small as these are put together again
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        bronze_io.write_bronze(rows, root, rows_per_piece=500)
+    finally:
+        spark.conf.set(setting, before)
+    files = bronze_io.scan_bronze(spark, root).groupBy("indicator_code", F.input_file_name()).count().collect()
+    sizes = {code: [f["count"] for f in files if f.indicator_code == code] for code in "AB"}
+    assert sum(sizes["A"]) == 4000 and max(sizes["A"]) < 3000
+    assert sizes["B"] == [10]
