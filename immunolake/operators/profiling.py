@@ -92,6 +92,11 @@ def record_instant(date_text: F.Column) -> F.Column:
     return F.convert_timezone(F.current_timezone(), F.lit("UTC"), instant.cast("timestamp_ntz"))
 
 
+# Bronze that one task picks versions from. The task sorts whole rows, which take more than ten
+# times as much memory as in the files; tasks of this size do it without spilling to disk.
+FILE_BYTES_PER_TASK = 16 * 1024 * 1024
+
+
 def latest_record_versions(bronze: DataFrame) -> DataFrame:
     """One row per Id: the latest revision by update instant, then later load,
     then larger value (NULL below NaN below numbers); unreadable dates rank
@@ -103,7 +108,7 @@ def latest_record_versions(bronze: DataFrame) -> DataFrame:
         F.col("ingestion_timestamp").alias("k3"), double_rank("NumericValue").alias("k4"))
     row = F.struct(*[F.col(c) for c in BRONZE_COLUMNS])
     # Whole rows cross the shuffle here, so its width is sized from the input.
-    by_id = bronze.repartition(partitions_for(bronze), "Id")
+    by_id = bronze.repartition(partitions_for(bronze, FILE_BYTES_PER_TASK), "Id")
     picked = by_id.groupBy("Id").agg(F.max_by(row, order).alias("_row"))
     return picked.select(*[F.col("_row")[c].alias(c) for c in BRONZE_COLUMNS])
 

@@ -9,6 +9,7 @@ import datetime as dt
 import http.client
 import json
 import os
+import re
 import uuid
 
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from immunolake.operators import fact, profiling
 from immunolake.operators.staging import stage_observations
-from immunolake.plans import ingest, merge, refresh
+from immunolake.plans import ingest, merge, refresh, sizing
 from immunolake.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, BRONZE_WITH_EXTRA_SCHEMA
 from immunolake.session import checkpoint_root
 from immunolake.sources import bronze as bronze_io
@@ -223,6 +224,13 @@ def test_incremental_refresh_equals_full_rebuild(spark):
     assert {r.reported_cases for r in got.collect()} == {3.0, 9.0}
 
 
+def test_versions_of_a_large_table_are_picked_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "estimated_bytes", lambda df: 4 * 1024 ** 3)
+    picked = profiling.latest_record_versions(spark.createDataFrame([], BRONZE_SCHEMA))
+    plan = picked._jdf.queryExecution().analyzed().toString()
+    assert int(re.search(r"RepartitionByExpression \[Id#\d+L?\], (\d+)", plan)[1]) == 256
+
+
 def test_merge_upserts_and_never_deletes(spark):
     table = merge.record_table(spark, fresh(spark, "records"))
     base = starting_bronze(spark).read().select(*BRONZE_COLUMNS)
